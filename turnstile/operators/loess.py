@@ -31,7 +31,15 @@ def loess(points: DataFrame, keys: list[str], x: str = "x", y: str = "y",
                            "lo", step.alias("step"))
     grid_df = grid_df.select(*keys, "n", F.col("idx").cast("int").alias("idx"),
                              (F.col("lo") + F.col("idx") * F.col("step")).alias("x0"))
-    pairs = grid_df.join(pts, keys).withColumn("d", F.abs(F.col("px") - F.col("x0")))
+    # Series keys may be null (a national series has no name): match them null-safely.
+    g, p = grid_df.alias("g"), pts.alias("p")
+    cond = None
+    for k in keys:
+        c = F.col(f"g.{k}").eqNullSafe(F.col(f"p.{k}"))
+        cond = c if cond is None else cond & c
+    pairs = (g.join(p, cond)
+             .select(*[F.col(f"g.{k}").alias(k) for k in keys], "n", "idx", "x0", "px", "py")
+             .withColumn("d", F.abs(F.col("px") - F.col("x0"))))
     q = F.floor(F.col("n") * F.lit(span))
     part = Window.partitionBy(*keys, "idx")
     ranked = pairs.withColumn("r", F.row_number().over(part.orderBy("d")))

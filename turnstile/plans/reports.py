@@ -177,9 +177,13 @@ def tenure_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     bounds = g.groupBy("scope", "name").agg(F.min("num_seasons").alias("lo"),
                                             F.max("num_seasons").alias("hi"))
     bins = bounds.select("scope", "name", F.explode(F.sequence("lo", "hi")).alias("num_seasons"))
-    return (bins.join(g, ["scope", "name", "num_seasons"], "left")
-            .select("scope", "name", F.col("num_seasons").cast("bigint").alias("num_seasons"),
-                    F.coalesce("players", F.lit(0)).cast("bigint").alias("players")))
+    b, c = bins.alias("b"), g.alias("c")
+    # name is null for the national row and the null-conference group: match nulls as equal
+    cond = ((F.col("b.scope") == F.col("c.scope")) & F.col("b.name").eqNullSafe(F.col("c.name"))
+            & (F.col("b.num_seasons") == F.col("c.num_seasons")))
+    return (b.join(c, cond, "left")
+            .select("b.scope", "b.name", F.col("b.num_seasons").cast("bigint").alias("num_seasons"),
+                    F.coalesce("c.players", F.lit(0)).cast("bigint").alias("players")))
 
 
 def tenure_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
