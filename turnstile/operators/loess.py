@@ -28,9 +28,10 @@ def loess(points: DataFrame, keys: list[str], x: str = "x", y: str = "y",
                                    F.max("px").alias("hi"))
     step = (F.col("hi") - F.col("lo")) / F.lit(max(grid - 1, 1))
     grid_df = stats.select(*keys, "n", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("idx"),
-                           "lo", step.alias("step"))
+                           "lo", "hi", step.alias("step"))
     grid_df = grid_df.select(*keys, "n", F.col("idx").cast("int").alias("idx"),
-                             (F.col("lo") + F.col("idx") * F.col("step")).alias("x0"))
+                             F.when(F.col("idx") == grid - 1, F.col("hi"))
+                             .otherwise(F.col("lo") + F.col("idx") * F.col("step")).alias("x0"))
     # Series keys may be null (a national series has no name): match them null-safely.
     g, p = grid_df.alias("g"), pts.alias("p")
     cond = None

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from turnstile.functions.columns import is_season_label, normalize_name, season_start
+from turnstile.functions.columns import collapse_ws, is_season_label, normalize_name
 from turnstile.operators.membership import (
     member_lists,
     members,
@@ -108,6 +108,19 @@ def merge_stat_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return current_stats(read_table(spark, tables_dir, "player_stats"))
 
 
+def upsert_current_stats(spark: SparkSession, updates: DataFrame, table_dir: str) -> DataFrame:
+    """Upsert stats rows into the current stats table kept at ``table_dir``.
+
+    The merge keeps the latest report per (team, season, player_id), so
+    applying the same updates again leaves the table unchanged. The new
+    version is written beside the one being read.
+    """
+    current = read_versioned(spark, table_dir)
+    merged = current_stats(updates if current is None else current.unionByName(updates))
+    replace_table(merged, table_dir)
+    return read_versioned(spark, table_dir)
+
+
 def build_player_tenures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seasons each player spent with each team, with the team's conference."""
     m = members(read_table(spark, tables_dir, "roster_entries"))
@@ -170,7 +183,7 @@ def tag_roster_problems(feed: DataFrame) -> DataFrame:
     counted = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     expanded = counted.select(*FEED_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
     problem = (F.when(F.col("player_id").isNull(), F.lit("missing_player_id"))
-               .when(F.col("player_name").isNull() | (F.trim(F.col("player_name")) == ""),
+               .when(F.col("player_name").isNull() | (collapse_ws("player_name") == ""),
                      F.lit("missing_name"))
                .when(~is_season_label("season"), F.lit("bad_season"))
                .when(F.col("copy") > 1, F.lit("repeat")))
@@ -219,3 +232,148 @@ def player_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("points").alias("points"))
     return g.select("player_id", F.col("first.season").alias("first_season"),
                     F.col("last.season").alias("last_season"), "seasons", "teams", "minutes", "points")
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) -------------
+
+MEMBERS_SQL = """
+SELECT DISTINCT team, season, player_id, TRY_CAST(substr(season, 1, 4) AS INTEGER) AS season_start
+FROM roster_entries WHERE player_id IS NOT NULL
+"""
+
+CURRENT_STATS_SQL = """
+SELECT team, season, player_id, minutes, points, reported_at FROM (
+  SELECT *, row_number() OVER (PARTITION BY team, season, player_id
+                               ORDER BY reported_at DESC, minutes DESC NULLS LAST,
+                                        points DESC NULLS LAST) AS rn
+  FROM player_stats WHERE player_id IS NOT NULL) WHERE rn = 1
+"""
+
+# Previous observed season by self-join (not a window), retention by a join on the
+# previous roster, experience by counting earlier seasons: a formulation independent
+# of the Spark plan.
+TEAM_SEASON_FACT_SQL = f"""
+WITH m AS ({MEMBERS_SQL}),
+ts AS (SELECT team, season, season_start, count(*) AS roster_size FROM m GROUP BY ALL),
+prev AS (SELECT a.team, a.season, max(b.season_start) AS prev_start
+         FROM ts a LEFT JOIN ts b ON a.team = b.team AND b.season_start < a.season_start GROUP BY ALL),
+prevs AS (SELECT p.team, p.season, p.prev_start, b.season AS prev_season
+          FROM prev p LEFT JOIN ts b ON b.team = p.team AND b.season_start = p.prev_start),
+ps AS (SELECT DISTINCT player_id, season_start FROM m),
+exp AS (SELECT a.player_id, a.season_start, count(*) AS n
+        FROM ps a JOIN ps b ON a.player_id = b.player_id AND b.season_start <= a.season_start GROUP BY ALL),
+kept AS (SELECT c.team, c.season, count(*) AS back
+         FROM m c JOIN prevs p ON p.team = c.team AND p.season = c.season
+         JOIN m o ON o.team = c.team AND o.season_start = p.prev_start AND o.player_id = c.player_id
+         GROUP BY ALL),
+xp AS (SELECT c.team, c.season, avg(e.n) AS experience
+       FROM m c JOIN exp e ON e.player_id = c.player_id AND e.season_start = c.season_start GROUP BY ALL),
+st AS ({CURRENT_STATS_SQL}),
+ret AS (SELECT p.team, p.season,
+               sum(s.minutes) AS min_all, sum(CASE WHEN c.player_id IS NOT NULL THEN s.minutes END) AS min_back,
+               sum(s.points) AS pts_all, sum(CASE WHEN c.player_id IS NOT NULL THEN s.points END) AS pts_back
+        FROM prevs p JOIN st s ON s.team = p.team AND s.season = p.prev_season
+        LEFT JOIN m c ON c.team = p.team AND c.season = p.season AND c.player_id = s.player_id
+        GROUP BY ALL),
+o AS (SELECT team, season, max(win_pct) AS win_pct FROM outcomes GROUP BY ALL)
+SELECT ts.team, ts.season, ts.season_start, ts.roster_size,
+       CASE WHEN p.prev_start IS NULL THEN NULL ELSE coalesce(k.back, 0) / ts.roster_size END AS retention,
+       xp.experience,
+       CASE WHEN r.min_all IS NULL OR r.min_all = 0 THEN NULL
+            ELSE coalesce(r.min_back, 0) / r.min_all END AS min_returning,
+       CASE WHEN r.pts_all IS NULL OR r.pts_all = 0 THEN NULL
+            ELSE coalesce(r.pts_back, 0) / r.pts_all END AS pts_returning,
+       o.win_pct
+FROM ts JOIN prevs p USING (team, season) LEFT JOIN kept k USING (team, season)
+LEFT JOIN xp USING (team, season) LEFT JOIN ret r USING (team, season) LEFT JOIN o USING (team, season)
+"""
+
+VALIDATE_ROSTER_FEED_SQL = """
+SELECT team, season, player_id, player_name, jersey, height, weight, class_year, loaded_at,
+  CASE WHEN player_id IS NULL THEN 'missing_player_id'
+       WHEN player_name IS NULL OR trim(regexp_replace(player_name, '\\s+', ' ', 'g')) = '' THEN 'missing_name'
+       WHEN NOT coalesce(regexp_matches(season, '^[0-9]{4}-[0-9]{2}$')
+                         AND CAST(substr(season, 6, 2) AS INTEGER)
+                             = (CAST(substr(season, 1, 4) AS INTEGER) + 1) % 100, false) THEN 'bad_season'
+       WHEN row_number() OVER (PARTITION BY team, season, player_id, player_name, jersey, height, weight,
+                                            class_year, loaded_at) > 1 THEN 'repeat'
+  END AS problem
+FROM roster_entries
+"""
+
+PLAYER_EXPERIENCE_SQL = f"""
+WITH m AS ({MEMBERS_SQL}),
+s AS (SELECT player_id, season, season_start, count(*) AS teams FROM m GROUP BY ALL)
+SELECT a.player_id, a.season, a.season_start,
+       (SELECT count(*) FROM s b WHERE b.player_id = a.player_id AND b.season_start <= a.season_start) AS experience,
+       a.teams
+FROM s a
+"""
+
+PREVIOUS_SEASON_LINKS_SQL = f"""
+WITH m AS ({MEMBERS_SQL}),
+ts AS (SELECT DISTINCT team, season, season_start FROM m),
+p AS (SELECT a.team, a.season, a.season_start, max(b.season_start) AS ps
+      FROM ts a LEFT JOIN ts b ON a.team = b.team AND b.season_start < a.season_start GROUP BY ALL)
+SELECT p.team, p.season, p.season_start, b.season AS previous_season,
+       CASE WHEN p.ps IS NULL THEN NULL ELSE p.ps <> p.season_start - 1 END AS gap
+FROM p LEFT JOIN ts b ON b.team = p.team AND b.season_start = p.ps
+"""
+
+ROSTER_CHURN_SQL = f"""
+WITH m AS ({MEMBERS_SQL}),
+ts AS (SELECT team, season, season_start, count(*) AS roster_size FROM m GROUP BY ALL),
+p AS (SELECT a.team, a.season, max(b.season_start) AS ps
+      FROM ts a LEFT JOIN ts b ON a.team = b.team AND b.season_start < a.season_start GROUP BY ALL),
+flags AS (
+  SELECT c.team, c.season,
+         EXISTS (SELECT 1 FROM m o, p WHERE p.team = c.team AND p.season = c.season
+                 AND o.team = c.team AND o.season_start = p.ps AND o.player_id = c.player_id) AS back,
+         NOT EXISTS (SELECT 1 FROM m o WHERE o.player_id = c.player_id AND o.season_start < c.season_start) AS new
+  FROM m c),
+agg AS (SELECT team, season, count(*) FILTER (WHERE back) AS returning,
+               count(*) FILTER (WHERE new) AS newcomers FROM flags GROUP BY ALL),
+prevsize AS (SELECT p.team, p.season, t.roster_size AS prev_size
+             FROM p LEFT JOIN ts t ON t.team = p.team AND t.season_start = p.ps)
+SELECT ts.team, ts.season, ts.season_start, ts.roster_size, a.returning, a.newcomers,
+       ts.roster_size - a.returning - a.newcomers AS other_arrivals,
+       coalesce(ps.prev_size - a.returning, 0) AS departed
+FROM ts JOIN agg a USING (team, season) JOIN prevsize ps USING (team, season)
+"""
+
+SHARED_NAME_PLAYERS_SQL = """
+WITH r AS (SELECT trim(regexp_replace(lower(player_name), '\\s+', ' ', 'g')) AS name_key, player_id, team
+           FROM roster_entries WHERE player_id IS NOT NULL AND player_name IS NOT NULL)
+SELECT name_key, list_sort(list(DISTINCT player_id)) AS player_ids, count(DISTINCT team) AS teams,
+       count(*) AS rows
+FROM r GROUP BY name_key HAVING count(DISTINCT player_id) >= 2
+"""
+
+STATS_ROSTER_RECONCILIATION_SQL = f"""
+WITH m AS ({MEMBERS_SQL}),
+k AS (SELECT DISTINCT team, season, player_id FROM player_stats WHERE player_id IS NOT NULL),
+keys AS (SELECT team, season FROM m UNION SELECT team, season FROM player_stats)
+SELECT keys.team, keys.season,
+  (SELECT count(*) FROM m WHERE m.team = keys.team AND m.season = keys.season) AS members,
+  (SELECT count(*) FROM m JOIN k USING (team, season, player_id)
+    WHERE m.team = keys.team AND m.season = keys.season) AS members_with_stats,
+  (SELECT count(*) FROM k WHERE k.team = keys.team AND k.season = keys.season
+     AND NOT EXISTS (SELECT 1 FROM m WHERE m.team = k.team AND m.season = k.season
+                     AND m.player_id = k.player_id)) AS stats_non_members,
+  (SELECT count(*) FROM player_stats s WHERE s.team = keys.team AND s.season = keys.season
+     AND s.player_id IS NULL) AS stats_null_id
+FROM keys
+"""
+
+PLAYER_CAREER_SUMMARY_SQL = f"""
+WITH m AS ({MEMBERS_SQL}), st AS ({CURRENT_STATS_SQL})
+SELECT m.player_id, arg_min(m.season, m.season_start) AS first_season,
+       arg_max(m.season, m.season_start) AS last_season, count(DISTINCT m.season) AS seasons,
+       count(DISTINCT m.team) AS teams, CAST(sum(st.minutes) AS BIGINT) AS minutes,
+       CAST(sum(st.points) AS BIGINT) AS points
+FROM m LEFT JOIN st USING (team, season, player_id) GROUP BY m.player_id
+"""
+
+ROSTER_SIZES_SQL = f"""
+SELECT team, season, count(*) AS roster_size FROM ({MEMBERS_SQL}) GROUP BY ALL
+"""

@@ -115,12 +115,13 @@ def win_model_stratified_split(spark: SparkSession, tables_dir: str) -> DataFram
 
 def win_share_ols_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimate, standard error, t and p of each term of the win-share regression (all rows)."""
-    return coefficients_frame(spark, model_rows(spark, tables_dir))
+    # Two passes (moments, then residuals) read the rows: checkpoint them once.
+    return coefficients_frame(spark, model_rows(spark, tables_dir).checkpoint())
 
 
 def win_share_ols_fit_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Residual quartiles, residual standard error, R squared and F test of the win-share regression."""
-    return fit_statistics_frame(spark, model_rows(spark, tables_dir))
+    return fit_statistics_frame(spark, model_rows(spark, tables_dir).checkpoint())
 
 
 def win_model_train_and_predict(spark: SparkSession, tables_dir: str,

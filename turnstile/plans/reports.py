@@ -16,7 +16,7 @@ from turnstile.functions.columns import label_era, percent_fixed, percent_trimme
 from turnstile.operators.membership import members
 from turnstile.operators.ordinal import add_ordinal
 from turnstile.plans.directory import team_conferences, team_dimension
-from turnstile.plans.fact import fact_from_tables, fact_with_conference
+from turnstile.plans.fact import TEAM_SEASON_FACT_SQL, fact_from_tables, fact_with_conference
 from turnstile.sources.tables import read_table
 
 ERA_CUTOFF = 2021
@@ -230,15 +230,23 @@ def outcome_scatter_points(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "min_returning", "pts_returning", "win_pct", percent_fixed("win_pct").alias("win_label"))
 
 
-def line_fit(df: DataFrame, x: str, y: str = "win_pct") -> DataFrame:
-    """Least-squares line of y on x overall ('all') and per conference; incomplete pairs dropped."""
+def line_fit(df: DataFrame, x: str, y: str = "win_pct", conferences: DataFrame | None = None) -> DataFrame:
+    """Least-squares line of y on x overall ('all') and per conference; incomplete pairs dropped.
+
+    ``conferences`` (one column, conference) lists the conferences that get a
+    row even without pairs; by default the conferences present in ``df``.
+    """
     pairs = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     aggs = [F.count(F.lit(1)).alias("n"), F.regr_slope(y, x).alias("slope"),
             F.regr_intercept(y, x).alias("intercept")]
     overall = pairs.agg(*aggs).select(F.lit("all").alias("scope"),
                                       F.lit(None).cast("string").alias("conference"), "n", "slope", "intercept")
-    per = (pairs.where(F.col("conference").isNotNull()).groupBy("conference").agg(*aggs)
-           .select(F.lit("conference").alias("scope"), "conference", "n", "slope", "intercept"))
+    per = pairs.where(F.col("conference").isNotNull()).groupBy("conference").agg(*aggs)
+    if conferences is None:
+        conferences = df.where(F.col("conference").isNotNull()).select("conference").distinct()
+    per = (conferences.join(per, "conference", "left")
+           .select(F.lit("conference").alias("scope"), "conference",
+                   F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "slope", "intercept"))
     # regr_* leave a constant x null; the guard keeps n < 2 null as well.
     ok = (F.col("n") >= 2)
     return overall.unionByName(per).select(
@@ -246,6 +254,11 @@ def line_fit(df: DataFrame, x: str, y: str = "win_pct") -> DataFrame:
         F.when(ok & F.col("slope").isNotNull(), F.col("intercept")).alias("intercept"))
 
 
+def _studied_conferences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return (team_conferences(read_table(spark, tables_dir, "listing_pages"))
+            .where(F.col("conference").isNotNull()).select("conference").distinct())
+
+
 def _inner_seasons(f: DataFrame) -> DataFrame:
     """Fact rows without the first and last season present (by start year)."""
     b = f.agg(F.min("season_start").alias("lo"), F.max("season_start").alias("hi"))
@@ -256,17 +269,19 @@ def _inner_seasons(f: DataFrame) -> DataFrame:
 def experience_vs_win(spark: SparkSession, tables_dir: str, first: int = 2018, last: int = 2023) -> DataFrame:
     """Win share on team experience, seasons 2018-19 to 2023-24, overall and per conference."""
     f = fact_with_conference(spark, tables_dir).where(F.col("season_start").between(first, last))
-    return line_fit(f, "experience")
+    return line_fit(f, "experience", conferences=_studied_conferences(spark, tables_dir))
 
 
 def minutes_returning_vs_win(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Win share on returning minutes share, inner seasons, overall and per conference."""
-    return line_fit(_inner_seasons(fact_with_conference(spark, tables_dir)), "min_returning")
+    return line_fit(_inner_seasons(fact_with_conference(spark, tables_dir)), "min_returning",
+                    conferences=_studied_conferences(spark, tables_dir))
 
 
 def points_returning_vs_win(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Win share on returning points share, inner seasons, overall and per conference."""
-    return line_fit(_inner_seasons(fact_with_conference(spark, tables_dir)), "pts_returning")
+    return line_fit(_inner_seasons(fact_with_conference(spark, tables_dir)), "pts_returning",
+                    conferences=_studied_conferences(spark, tables_dir))
 
 
 def conference_season_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,3 +313,33 @@ def season_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
                     (F.col("position") == 1).alias("is_default"),
                     ((F.col("position") > 1) & (F.col("position") < F.col("n"))).alias("in_trimmed"),
                     ((F.col("position") > 4) & (F.col("position") < F.col("n"))).alias("in_experience_window"))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) -------------
+
+ROSTER_SIZE_BY_SEASON_SQL = f"""
+WITH fact AS ({TEAM_SEASON_FACT_SQL})
+SELECT season, season_start, avg(roster_size) AS avg_roster_size, count(*) AS teams FROM fact GROUP BY ALL
+"""
+
+RETENTION_BY_SEASON_SQL = f"""
+WITH fact AS ({TEAM_SEASON_FACT_SQL})
+SELECT season, season_start, avg(retention) AS avg_retention, count(retention) AS teams FROM fact GROUP BY ALL
+"""
+
+RETENTION_SEASON_TEAM_GRID_SQL = f"""
+WITH fact AS ({TEAM_SEASON_FACT_SQL})
+SELECT s.season, t.team, f.retention
+FROM (SELECT DISTINCT season FROM fact) s CROSS JOIN (SELECT DISTINCT team FROM fact) t
+LEFT JOIN fact f ON f.season = s.season AND f.team = t.team
+"""
+
+SEASON_DOMAIN_SQL = f"""
+WITH fact AS ({TEAM_SEASON_FACT_SQL}),
+s AS (SELECT season, CAST(row_number() OVER (ORDER BY season) AS INTEGER) AS position,
+             count(*) OVER () AS n FROM (SELECT DISTINCT season FROM fact WHERE season IS NOT NULL))
+SELECT season, position, TRY_CAST(substr(season, 1, 4) AS INTEGER) AS season_start,
+       position = 1 AS is_default, position > 1 AND position < n AS in_trimmed,
+       position > 4 AND position < n AS in_experience_window
+FROM s
+"""
