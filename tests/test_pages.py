@@ -77,3 +77,19 @@ def test_header_rules(spark):
     names = spark.createDataFrame([("Wt.",), ("HT",), ("Yr.",), ("NO.",), ("Pos",), ("Weight",)], "h string")
     assert [r.f for r in names.select(header_field(F.col("h")).alias("f")).collect()] == \
         ["weight", "height", "class_year", "jersey", None, "weight"]
+
+
+def test_tokenizer_edge_cases():
+    # upper-case tags, '>' inside a quoted attribute, a script holding table markup
+    t = page_tables('<TABLE><TR><TH title="a>b">H</TH></TR><TR><TD>v<script>x="</table><td>";</script></TD>'
+                    "</TR></TABLE>")
+    assert t == [{"headers": ["H"], "rows": [["v"]], "links": [[]]}]
+    # an unclosed comment hides the rest of the page
+    assert page_tables("<table><tr><td>a</td></tr></table><!-- <table><tr><td>b") == \
+        [{"headers": [], "rows": [["a"]], "links": [[]]}]
+    # entities in text and attributes, links collected per row
+    t = page_tables("<table><tr><td><a href='x?a=1&amp;b=2'>A&#39;s</a> &lt;b&gt;</td></tr></table>")
+    assert t[0]["rows"] == [["A's <b>"]] and t[0]["links"] == [["x?a=1&b=2"]]
+    # rowspan reaching past a short row fills the covered column
+    t = page_tables("<table><tr><td>1<td rowspan=2>2<td>3<tr><td>4</table>")
+    assert t[0]["rows"] == [["1", "2", "3"], ["4", "2"]]

@@ -10,7 +10,7 @@ operators in :mod:`turnstile.operators.pages` call them from
 from __future__ import annotations
 
 import re
-from html.parser import HTMLParser
+from html import unescape
 
 _WS = re.compile(r"[\s\u00a0]+")
 
@@ -27,11 +27,30 @@ def clean_text(text: str | None) -> str | None:
 
 
 def _span(value: str | None) -> int:
-    try:
-        n = int(str(value).strip())
-    except (TypeError, ValueError):
+    if not value:
         return 1
-    return n if n > 1 else 1
+    value = value.strip()
+    return int(value) if value.isdigit() and int(value) > 1 else 1
+
+
+# One scan finds comments, declarations and tags; text between matches is data.
+_TOKEN = re.compile(
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(/?)([A-Za-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
+    r"|<![^>]*>|<\?[^>]*>",
+    re.S)
+_ATTR = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_RAW_END = {t: re.compile(rf"</{t}(?=[\s/>])[^>]*>", re.I) for t in _SKIPPED}
+
+
+def _attrs(text: str) -> dict[str, str | None]:
+    out: dict[str, str | None] = {}
+    for m in _ATTR.finditer(text):
+        v = m.group(2)
+        if v is None:
+            v = m.group(3) if m.group(3) is not None else m.group(4)
+        out[m.group(1).lower()] = unescape(v) if v is not None else None
+    return out
 
 
 class _Table:
@@ -48,20 +67,23 @@ class _Table:
         self.col = 0
 
 
-class _PageReader(HTMLParser):
-    """One pass over a page collecting tables, link blocks and element classes."""
+class _PageReader:
+    """One pass over a page collecting tables, link blocks and element classes.
+
+    Text inside comments, ``script`` and ``style`` is never content. Tags are
+    case-insensitive; attribute values are entity-decoded; text is decoded
+    once per run between tags.
+    """
 
     def __init__(self, block_tag: str | None = None, block_class: str | None = None,
                  class_of_id: str | None = None) -> None:
-        super().__init__(convert_charrefs=True)
         self.tables: list[_Table] = []
         self._open: list[_Table] = []
-        self._skip = 0
         self.block_tag = block_tag
         self.block_class = block_class
         self.blocks: list[list[str | None]] = []
         self._block_stack: list[int | None] = []
-        self.class_of_id = class_of_id
+        self.id_tag, self.id_value = (class_of_id.split("#", 1) if class_of_id else (None, None))
         self.id_class: str | None = None
 
     # ---- table model -------------------------------------------------
@@ -85,13 +107,13 @@ class _PageReader(HTMLParser):
         if c is None:
             return
         t.cell = None
-        text = clean_text("".join(c["text"]))
+        text = clean_text("".join(c[0]))
         while t.col in t.pending:
             self._carry(t)
-        for _ in range(c["colspan"]):
-            t.row.append((text, c["th"]))
-            if c["rowspan"] > 1:
-                t.pending[t.col] = [c["rowspan"] - 1, text]
+        for _ in range(c[2]):
+            t.row.append((text, c[1]))
+            if c[3] > 1:
+                t.pending[t.col] = [c[3] - 1, text]
             t.col += 1
 
     def _end_row(self, t: _Table) -> None:
@@ -111,18 +133,15 @@ class _PageReader(HTMLParser):
         t.row = None
         t.row_links = []
 
-    # ---- tokenizer callbacks -----------------------------------------
-    def handle_starttag(self, tag, attrs):
-        if tag in _SKIPPED:
-            self._skip += 1
-            return
-        if self._skip:
-            return
-        a = dict(attrs)
-        if self.class_of_id is not None and a.get("id") == self.class_of_id.split("#", 1)[1] \
-                and tag == self.class_of_id.split("#", 1)[0] and self.id_class is None:
-            self.id_class = a.get("class") or ""
+    # ---- events ------------------------------------------------------
+    def start(self, tag: str, attr_text: str) -> None:
+        a = None
+        if self.id_tag is not None and tag == self.id_tag and self.id_class is None and "id" in attr_text:
+            a = _attrs(attr_text)
+            if a.get("id") == self.id_value:
+                self.id_class = a.get("class") or ""
         if self.block_tag is not None and tag == self.block_tag:
+            a = a or _attrs(attr_text)
             classes = (a.get("class") or "").split()
             if self.block_class is None or self.block_class in classes:
                 self.blocks.append([])
@@ -135,34 +154,29 @@ class _PageReader(HTMLParser):
             self._open.append(t)
             return
         if tag == "a":
+            href = (a or _attrs(attr_text)).get("href") if "href" in attr_text.lower() else None
             for b in self._block_stack:
                 if b is not None:
-                    self.blocks[b].append(a.get("href"))
+                    self.blocks[b].append(href)
+            if self._open and self._open[-1].row is not None:
+                self._open[-1].row_links.append(href)
+            return
         if not self._open:
             return
         t = self._open[-1]
         if tag == "tr":
             self._start_row(t)
-        elif tag in ("td", "th"):
+        elif tag == "td" or tag == "th":
             self._end_cell(t)
             if t.row is None:
                 self._start_row(t)
-            t.cell = {"text": [], "th": tag == "th",
-                      "colspan": _span(a.get("colspan")), "rowspan": _span(a.get("rowspan"))}
-        elif tag == "a" and t.row is not None:
-            t.row_links.append(a.get("href"))
-
-    def handle_startendtag(self, tag, attrs):
-        self.handle_starttag(tag, attrs)
-        if tag in _SKIPPED:
-            self._skip = max(0, self._skip - 1)
-
-    def handle_endtag(self, tag):
-        if tag in _SKIPPED:
-            self._skip = max(0, self._skip - 1)
-            return
-        if self._skip:
-            return
+            colspan = rowspan = 1
+            if "span" in attr_text:
+                a = a or _attrs(attr_text)
+                colspan, rowspan = _span(a.get("colspan")), _span(a.get("rowspan"))
+            t.cell = ([], tag == "th", colspan, rowspan)
+
+    def end(self, tag: str) -> None:
         if self.block_tag is not None and tag == self.block_tag and self._block_stack:
             self._block_stack.pop()
         if not self._open:
@@ -173,18 +187,45 @@ class _PageReader(HTMLParser):
             self._open.pop()
         elif tag == "tr":
             self._end_row(t)
-        elif tag in ("td", "th"):
+        elif tag == "td" or tag == "th":
             self._end_cell(t)
 
-    def handle_data(self, data):
-        if self._skip:
-            return
+    def data(self, text: str) -> None:
+        decoded = None
         for t in self._open:
             if t.cell is not None:
-                t.cell["text"].append(data)
-
-    def close(self):
-        super().close()
+                if decoded is None:
+                    decoded = unescape(text) if "&" in text else text
+                t.cell[0].append(decoded)
+
+    def feed(self, html: str) -> None:
+        pos, n = 0, len(html)
+        search = _TOKEN.search
+        while pos < n:
+            m = search(html, pos)
+            if m is None:
+                self.data(html[pos:])
+                break
+            if m.start() > pos:
+                self.data(html[pos:m.start()])
+            pos = m.end()
+            name = m.group(2)
+            if name is None:
+                continue
+            tag = name.lower()
+            if m.group(1):
+                self.end(tag)
+                continue
+            attr_text = m.group(3)
+            if tag in _RAW_END:
+                if attr_text.rstrip().endswith("/"):
+                    continue
+                e = _RAW_END[tag].search(html, pos)
+                pos = e.end() if e else n
+                continue
+            self.start(tag, attr_text)
+
+    def close(self) -> None:
         while self._open:
             t = self._open.pop()
             self._end_row(t)

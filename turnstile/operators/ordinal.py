@@ -23,6 +23,9 @@ def add_ordinal(df: DataFrame, order: list[Column | str], name: str = "ordinal",
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    # Range partitioning samples its input in a job of its own; with adaptive execution
+    # that job reads the materialized output of the upstream shuffle stages instead of
+    # re-running them, and the counts reuse the same range exchange.
     ranged = df.repartitionByRange(max(1, n), *cols).sortWithinPartitions(*cols)
     tagged = (ranged
               .withColumn("__part", F.spark_partition_id())

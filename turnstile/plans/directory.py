@@ -133,10 +133,11 @@ def team_dimension(listing_pages: DataFrame, detail_pages: DataFrame, team_color
     'Sierra West'). The k-th studied team by first appearance gets the colour of
     the k-th smallest ordinal of the colour sheet.
     """
-    teams = teams_with_sites(studied_teams(listing_pages, conferences), detail_pages, base_url)
-    ranked = add_ordinal(teams, ["listing", "page_no", "row_idx", "page_id", "team"], "k")
+    ranked = add_ordinal(studied_teams(listing_pages, conferences),
+                         ["listing", "page_no", "row_idx", "page_id", "team"], "k")
     colors = add_ordinal(team_colors.select("ordinal", "hex_code"), ["ordinal"], "k")
-    out = ranked.join(colors.select("k", F.col("hex_code").alias("hex_color")), "k", "left")
+    teams = ranked.join(colors.select("k", F.col("hex_code").alias("hex_color")), "k", "left")
+    out = teams_with_sites(teams, detail_pages, base_url)
     return out.select("team", drop_last_word("conference").alias("conference"),
                       "relative_link", "website", "hex_color")
 

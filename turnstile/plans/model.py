@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from turnstile.operators.ordinal import add_ordinal
 from turnstile.operators.regression import coefficient_rows, f_upper_p, fit_ols, residual_summary
 from turnstile.plans.fact import fact_from_tables
-from turnstile.sources.tables import new_folder, replace_table
+from turnstile.sources.tables import ensure_checkpoint_dir, new_folder, replace_table
 
 PREDICTORS = ["pts_returning", "min_returning", "experience"]
 TERMS = ["intercept"] + PREDICTORS
@@ -27,6 +27,7 @@ SEED = 123
 
 def model_rows(spark: SparkSession, tables_dir: str, edge: list[str] = EDGE_SEASONS) -> DataFrame:
     """Fact rows without the edge seasons (a null season would survive, as it is not listed)."""
+    ensure_checkpoint_dir(spark)
     f = fact_from_tables(spark, tables_dir)
     return f.where(~F.coalesce(F.col("season").isin(edge), F.lit(False)))
 
@@ -132,7 +133,7 @@ def win_model_train_and_predict(spark: SparkSession, tables_dir: str,
     When ``out_dir`` is given, coefficients, fit statistics and predictions are
     written there as tables.
     """
-    split = stratified_split(model_rows(spark, tables_dir)).checkpoint()
+    split = stratified_split(model_rows(spark, tables_dir)).checkpoint()  # fit and predictions share it
     train = split.where(F.col("in_training"))
     fit = fit_ols(train, "win_pct", PREDICTORS)
     holdout = split.where(~F.col("in_training"))

@@ -37,7 +37,9 @@ ROSTER_COLUMNS = ["team", "season"] + ROSTER_FIELDS
 
 def capture_pages(captures: DataFrame, markers: list[str] = ROSTER_MARKERS) -> DataFrame:
     """One row per capture: team, season, attempt, page_id, usable, roster (chosen table or null)."""
-    parsed = parse_pages(captures, ["team", "season", "attempt", "page_id", "fetched_at"])
+    spark = captures.sparkSession
+    parsed = parse_pages(captures, ["team", "season", "attempt", "page_id", "fetched_at"],
+                         min_partitions=spark.sparkContext.defaultParallelism)
     return parsed.select("team", "season", "attempt", "page_id", "fetched_at",
                          (F.size("tables") > 0).alias("usable"),
                          roster_table(F.col("tables"), markers).alias("roster"))

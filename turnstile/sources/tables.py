@@ -129,6 +129,17 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` has a reliable folder; returns it."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    path = work_dir(spark)
+    sc.setCheckpointDir(path)
+    return path
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, never-used folder under the work dir for one run of a job."""
     return f"{work_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
