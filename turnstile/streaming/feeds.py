@@ -17,7 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from turnstile.operators.stats import current_stats
 from turnstile.plans.rosters import capture_pages, roster_rows
-from turnstile.sources.tables import SCHEMAS, nullable_schema, replace_table
+from turnstile.sources import fs
+from turnstile.sources.tables import SCHEMAS, nullable_schema, read_versioned, replace_table
 
 LOG = "log"
 
@@ -34,8 +35,54 @@ def _log_writer(table_dir: str):
     return write
 
 
-def _read_log(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.option("basePath", f"{table_dir}/{LOG}").parquet(f"{table_dir}/{LOG}/batch_id=*")
+COMPACTED = "_COMPACTED"
+
+
+def _batch_ids(spark: SparkSession, table_dir: str) -> list[int]:
+    names = fs.list_names(spark, f"{table_dir}/{LOG}")
+    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
+
+
+def _read_log(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
+    """The snapshot (if any) plus every batch after the compaction mark, up to ``upto``.
+
+    Merge rules are associative and idempotent, so snapshot rows and batch rows
+    can be reduced together; folded batches are never read again.
+    """
+    mark = fs.read_text(spark, f"{table_dir}/{COMPACTED}")
+    low = int(mark) if mark else -1
+    ids = [b for b in _batch_ids(spark, table_dir) if b > low and (upto is None or b <= upto)]
+    parts = []
+    if ids:
+        paths = [f"{table_dir}/{LOG}/batch_id={b}" for b in ids]
+        parts.append(spark.read.option("basePath", f"{table_dir}/{LOG}").parquet(*paths).drop("batch_id"))
+    if low >= 0:
+        parts.append(read_versioned(spark, f"{table_dir}/snapshot"))
+    if not parts:
+        raise FileNotFoundError(f"nothing written yet under {table_dir}")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def compact(spark: SparkSession, table_dir: str, merge) -> int:
+    """Fold every batch written so far into a new snapshot version; returns the last batch folded.
+
+    ``merge`` is the table's reduce rule (``current_stats``, ``merge_sizes`` or
+    ``merge_candidates``). Later reads start from the snapshot and skip the
+    folded batches, so read cost stops growing with the number of micro-batches.
+    No file is removed.
+    """
+    ids = _batch_ids(spark, table_dir)
+    mark = fs.read_text(spark, f"{table_dir}/{COMPACTED}")
+    done = int(mark) if mark else -1
+    if not ids or ids[-1] <= done:
+        return done
+    upto = ids[-1]
+    replace_table(merge(_read_log(spark, table_dir, upto)), f"{table_dir}/snapshot")
+    fs.write_text(spark, f"{table_dir}/{COMPACTED}", str(upto))
+    return upto
 
 
 def _run(stream_writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
@@ -59,7 +106,7 @@ def start_stats_upsert(spark: SparkSession, source_dir: str, table_dir: str, che
 
 def read_current_stats(spark: SparkSession, table_dir: str) -> DataFrame:
     """The current stats table: latest report per (team, season, player_id) over every batch."""
-    return current_stats(_read_log(spark, table_dir).drop("batch_id"))
+    return current_stats(_read_log(spark, table_dir))
 
 
 # ---- roster feed: team-season sizes -------------------------------------------------------
@@ -81,10 +128,13 @@ def start_roster_sizes(spark: SparkSession, source_dir: str, table_dir: str, che
                 checkpoint_dir, available_now)
 
 
-def read_roster_sizes(spark: SparkSession, table_dir: str) -> DataFrame:
+def merge_sizes(log: DataFrame) -> DataFrame:
     """Latest size per team-season (sizes only grow, so the largest is the latest)."""
-    return (_read_log(spark, table_dir).groupBy("team", "season")
-            .agg(F.max("roster_size").alias("roster_size")))
+    return log.groupBy("team", "season").agg(F.max("roster_size").alias("roster_size"))
+
+
+def read_roster_sizes(spark: SparkSession, table_dir: str) -> DataFrame:
+    return merge_sizes(_read_log(spark, table_dir))
 
 
 # ---- roster page captures: rosters ---------------------------------------------------------
@@ -108,14 +158,17 @@ def start_capture_rosters(spark: SparkSession, source_dir: str, state_dir: str,
     return _run(stream.writeStream.foreachBatch(step), checkpoint_dir, available_now)
 
 
+def merge_candidates(log: DataFrame) -> DataFrame:
+    """Lowest usable attempt per team-season over all candidates."""
+    return log.groupBy("team", "season").agg(F.min("c").alias("c"))
+
+
 def chosen_from_log(spark: SparkSession, state_dir: str) -> DataFrame:
-    log = _read_log(spark, state_dir)
-    best = log.groupBy("team", "season").agg(F.min("c").alias("c"))
+    best = merge_candidates(_read_log(spark, state_dir))
     return best.select("team", "season", F.col("c.roster").alias("roster"))
 
 
 def publish_rosters(spark: SparkSession, state_dir: str, table_dir: str) -> DataFrame:
     """Write the rosters table from the merged candidates; returns the published table."""
     replace_table(roster_rows(chosen_from_log(spark, state_dir)), table_dir)
-    from turnstile.sources.tables import read_versioned
     return read_versioned(spark, table_dir)
