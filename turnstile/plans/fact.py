@@ -159,7 +159,7 @@ def shared_name_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = (r.withColumn("name_key", normalize_name("player_name"))
          .groupBy("name_key")
          .agg(F.sort_array(F.collect_set("player_id")).alias("player_ids"),
-              F.count_distinct("team").alias("teams"),
+              F.size(F.collect_set("team")).cast("bigint").alias("teams"),
               F.count(F.lit(1)).alias("rows")))
     return g.where(F.size("player_ids") >= 2)
 
@@ -226,8 +226,9 @@ def player_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = joined.groupBy("player_id").agg(
         F.min(F.struct("season_start", "season")).alias("first"),
         F.max(F.struct("season_start", "season")).alias("last"),
-        F.count_distinct("season").alias("seasons"),
-        F.count_distinct("team").alias("teams"),
+        # member rows are distinct, so these sets hold one player's seasons and teams only
+        F.size(F.collect_set("season")).cast("bigint").alias("seasons"),
+        F.size(F.collect_set("team")).cast("bigint").alias("teams"),
         F.sum("minutes").alias("minutes"),
         F.sum("points").alias("points"))
     return g.select("player_id", F.col("first.season").alias("first_season"),

@@ -61,8 +61,8 @@ def transfer_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
                "from_team", "left")
          .join(conf.select(F.col("team").alias("to_team"), F.col("conference").alias("to_conference")),
                "to_team", "left"))
-    return (t.groupBy("from_conference", "to_conference", "season", "season_start")
-            .agg(F.count_distinct("player_id").alias("players")))
+    keys = ["from_conference", "to_conference", "season", "season_start"]
+    return t.select(*keys, "player_id").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("players"))
 
 
 def class_code(c) -> F.Column:

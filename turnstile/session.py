@@ -7,6 +7,7 @@
 - Captured pages are large rows, so Arrow batches handed to the page parser
   are bounded by count and bytes.
 - Time is UTC, as the feeds are.
+- Streaming state is kept in RocksDB so exact distinct counts can grow past memory.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ DEFAULTS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.ui.showConsoleProgress": "false",
+    # streaming state (distinct members per team-season) lives on local disk, not the heap
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
