@@ -67,3 +67,18 @@ def test_attach_retention_keeps_rows_and_columns(spark):
     omega = fixed.where("team = 'Omega'").first()
     assert omega.retention is None and omega.roster_size == 5
     assert rows_of(fixed.where("team != 'Omega'")) == rows_of(fact)
+
+
+def test_pivot_then_unpivot_keeps_every_cell(spark):
+    from turnstile.operators.reshape import pivot_metric, union_by_name, unpivot_metric
+    r, s, o = tables(spark)
+    fact = team_season_fact(r, s, o)
+    wide = pivot_metric(fact, "season", "team", "retention")
+    assert wide.count() == 4 and len(wide.columns) == 5
+    long = unpivot_metric(wide, "season", "team", "retention")
+    assert long.count() == 16 and long.where("retention IS NOT NULL").count() == 8
+    got = {(x.season, x.team): x.retention for x in long.collect() if x.retention is not None}
+    want = {(x.season, x.team): x.retention for x in fact.collect() if x.retention is not None}
+    assert got == want
+    u = union_by_name([fact.select("team", "season"), fact.select("season", "roster_size")])
+    assert u.columns == ["team", "season", "roster_size"] and u.count() == 24

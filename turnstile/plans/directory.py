@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.columns import drop_last_word, normalize_site
-from turnstile.operators.ordinal import add_ordinal
+from turnstile.operators.ordinal import attach_by_position
 from turnstile.operators.pages import nth_block_link, parse_pages
 from turnstile.sources.tables import read_table
 
@@ -133,10 +133,9 @@ def team_dimension(listing_pages: DataFrame, detail_pages: DataFrame, team_color
     'Sierra West'). The k-th studied team by first appearance gets the colour of
     the k-th smallest ordinal of the colour sheet.
     """
-    ranked = add_ordinal(studied_teams(listing_pages, conferences),
-                         ["listing", "page_no", "row_idx", "page_id", "team"], "k")
-    colors = add_ordinal(team_colors.select("ordinal", "hex_code"), ["ordinal"], "k")
-    teams = ranked.join(colors.select("k", F.col("hex_code").alias("hex_color")), "k", "left")
+    teams = attach_by_position(
+        studied_teams(listing_pages, conferences), ["listing", "page_no", "row_idx", "page_id", "team"],
+        team_colors.select("ordinal", F.col("hex_code").alias("hex_color")), ["ordinal"], "k")
     out = teams_with_sites(teams, detail_pages, base_url)
     return out.select("team", drop_last_word("conference").alias("conference"),
                       "relative_link", "website", "hex_color")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from turnstile.functions.columns import label_era, percent_fixed, percent_trimmed, round_metric
 from turnstile.operators.membership import members
 from turnstile.operators.ordinal import add_ordinal
+from turnstile.operators.reshape import pivot_metric
 from turnstile.plans.directory import team_conferences, team_dimension
 from turnstile.plans.fact import TEAM_SEASON_FACT_SQL, fact_from_tables, fact_with_conference
 from turnstile.sources.tables import read_table
@@ -133,7 +134,7 @@ def retention_matrix_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
     the long form is ``retention_season_team_grid``.
     """
     f = fact_from_tables(spark, tables_dir)
-    return f.groupBy("season").pivot("team").agg(F.first("retention")).orderBy("season")
+    return pivot_metric(f, "season", "team", "retention").orderBy("season")
 
 
 def top_retention_teams_by_conference(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
