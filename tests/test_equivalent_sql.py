@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run by DuckDB over the same tables at sf0.01."""
+"""Each job against an independent SQL statement of its result, run by DuckDB over the same tables."""
 
 import os
 
@@ -39,7 +39,7 @@ def _norm(v):
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_equals_reference_sql(spark, data_root, name, job, sql, folder):
+def test_job_equals_its_sql(spark, data_root, name, job, sql, folder):
     tables_dir = os.path.join(data_root, folder)
     df = job(spark, tables_dir)
     con = duckdb.connect()

@@ -235,7 +235,7 @@ def player_career_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("last.season").alias("last_season"), "seasons", "teams", "minutes", "points")
 
 
-# ---- reference SQL (DuckDB, tables registered as views under their names) -------------
+# ---- the same results stated in SQL (DuckDB, tables registered as views under their names) ----
 
 MEMBERS_SQL = """
 SELECT DISTINCT team, season, player_id, TRY_CAST(substr(season, 1, 4) AS INTEGER) AS season_start

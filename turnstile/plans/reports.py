@@ -316,7 +316,7 @@ def season_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
                     ((F.col("position") > 4) & (F.col("position") < F.col("n"))).alias("in_experience_window"))
 
 
-# ---- reference SQL (DuckDB, tables registered as views under their names) -------------
+# ---- the same results stated in SQL (DuckDB, tables registered as views under their names) ----
 
 ROSTER_SIZE_BY_SEASON_SQL = f"""
 WITH fact AS ({TEAM_SEASON_FACT_SQL})
