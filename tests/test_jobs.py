@@ -122,3 +122,17 @@ def test_trend_curves_cover_every_series(spark, league_dir):
     assert c.where("series_kind = 'national'").count() == 80
     r = curves.roster_size_trend_curve(spark, league_dir).collect()
     assert len(r) == 80 and r[0].x == 2019.0 and r[-1].x == 2022.0 if r[0].idx == 0 else True
+
+
+def test_build_all_tables_twice_gives_the_same_tables(spark, league_dir):
+    from turnstile.plans.tables_job import TABLES, build_all_tables, read_built
+    out = tempfile.mkdtemp(prefix="built-")
+    build_all_tables(spark, league_dir, out)
+    first = {t: rows_of(read_built(spark, out, t)) for t in TABLES}
+    build_all_tables(spark, league_dir, out)
+    second = {t: rows_of(read_built(spark, out, t)) for t in TABLES}
+    assert first == second
+    assert len(first["fact"]) == 12 and len(first["teams"]) == 3
+    assert len(first["roster_feed"]) + len(first["quarantine"]) == 31
+    assert [r[-1] for r in first["quarantine"]] == ["repeat"]
+    assert read_built(spark, out, "roster_feed").columns[:3] == ["team", "season", "player_id"]

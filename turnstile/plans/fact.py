@@ -190,10 +190,12 @@ def tag_roster_problems(feed: DataFrame) -> DataFrame:
     return expanded.select(*FEED_COLUMNS, problem.alias("problem"))
 
 
-def write_validated_feed(tagged: DataFrame, rosters_dir: str, quarantine_dir: str) -> None:
-    """Clean rows go to the roster table, problem rows to the quarantine table."""
-    replace_table(tagged.where(F.col("problem").isNull()).drop("problem"), rosters_dir)
-    replace_table(tagged.where(F.col("problem").isNotNull()), quarantine_dir)
+def write_validated_feed(tagged: DataFrame, rosters_dir: str, quarantine_dir: str) -> tuple[str, str]:
+    """Clean rows go to the roster table, problem rows to the quarantine table; returns both versions."""
+    clean = replace_table(tagged.where(F.col("problem").isNull()).drop("problem"), rosters_dir,
+                          partition_by=["season"])
+    bad = replace_table(tagged.where(F.col("problem").isNotNull()), quarantine_dir)
+    return clean, bad
 
 
 def stats_roster_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

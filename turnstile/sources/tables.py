@@ -165,7 +165,8 @@ def read_versioned(spark: SparkSession, table_dir: str,
     return reader.parquet(f"{table_dir}/{v}")
 
 
-def replace_table(df: DataFrame, table_dir: str, version: str | None = None) -> str:
+def replace_table(df: DataFrame, table_dir: str, version: str | None = None,
+                  partition_by: list[str] | None = None) -> str:
     """Create or replace a table: write a new version, then repoint the table to it.
 
     Readers of the old version are never disturbed, so a table can be replaced
@@ -173,7 +174,10 @@ def replace_table(df: DataFrame, table_dir: str, version: str | None = None) ->
     """
     spark = df.sparkSession
     version = version or f"v-{uuid.uuid4().hex[:12]}"
-    df.write.mode("overwrite").parquet(f"{table_dir}/{version}")
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{table_dir}/{version}")
     fs.write_text(spark, f"{table_dir}/{_POINTER}", version)
     return version
 
