@@ -36,3 +36,34 @@ def test_stats_upsert_survives_restart_and_compaction(spark):
     want = current_stats(spark.createDataFrame(first + late, SCHEMA))
     assert rows_of(got) == rows_of(want)
     assert {(r.player_id, r.minutes) for r in got.collect()} == {(1, 120), (2, 50), (3, 70)}
+
+
+CAPTURES = ("page_id bigint, team string, season string, attempt int, url string, fetched_at timestamp, "
+            "html string")
+
+
+def _page(names):
+    rows = "".join(f"<tr><td>{n}</td><td>6-1</td></tr>" for n in names)
+    return f"<table><tr><th>Name</th><th>Ht.</th></tr>{rows}</table>"
+
+
+def test_capture_stream_prefers_the_lowest_usable_attempt(spark):
+    from turnstile.plans.rosters import rosters_from_captures
+    base = tempfile.mkdtemp(prefix="capstream-")
+    landing, state, ckpt, table = (os.path.join(base, p) for p in ("landing", "state", "ckpt", "table"))
+    later = [(1, "A", "2020-21", 3, "u", T0, _page(["Third Try"])),
+             (2, "B", "2020-21", 1, "u", T0, None)]
+    earlier = [(3, "A", "2020-21", 2, "u", T0 + dt.timedelta(days=1), _page(["Second Try", "Other"])),
+               (4, "A", "2020-21", 1, "u", T0 + dt.timedelta(days=2), "<p>no table</p>"),
+               (5, "B", "2020-21", 2, "u", T0 + dt.timedelta(days=2), _page(["Bo"]))]
+    spark.createDataFrame(later, CAPTURES).coalesce(1).write.mode("append").parquet(landing)
+    feeds.start_capture_rosters(spark, landing, state, ckpt).awaitTermination()
+    first = feeds.publish_rosters(spark, state, table)
+    assert [r.player_name for r in first.collect()] == ["Third Try"]
+    feeds.compact(spark, state, feeds.merge_candidates)
+    spark.createDataFrame(earlier, CAPTURES).coalesce(1).write.mode("append").parquet(landing)
+    feeds.start_capture_rosters(spark, landing, state, ckpt).awaitTermination()
+    final = feeds.publish_rosters(spark, state, table)
+    batch = rosters_from_captures(spark.createDataFrame(later + earlier, CAPTURES))
+    assert rows_of(final) == rows_of(batch)
+    assert sorted(r.player_name for r in final.collect()) == ["Bo", "Other", "Second Try"]
