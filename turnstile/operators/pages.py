@@ -9,8 +9,9 @@ the html go into Python; select before parsing so Catalyst prunes the rest.
 
 from __future__ import annotations
 
+import io
 import os
-import tempfile
+import uuid
 import zipfile
 
 import pyarrow as pa
@@ -18,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from turnstile.sources import fs
+from turnstile.sources.tables import work_dir
+
 TABLE_TYPE = T.StructType([
     T.StructField("table_idx", T.IntegerType()),
     T.StructField("headers", T.ArrayType(T.StringType())),
@@ -30,20 +34,25 @@ _PAGES_PER_BATCH = 256
 
 
 def ensure_workers_can_import(spark: SparkSession) -> None:
-    """Ship this package to the Python workers once per application."""
+    """Ship this package to the Python workers once per application.
+
+    The zip is built in memory and written to the session's shared work folder,
+    from where Spark distributes it to every executor.
+    """
     sc = spark.sparkContext
     key = "turnstile.shipped." + sc.applicationId
     if spark.conf.get(key, None):
         return
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    folder = tempfile.mkdtemp(prefix="turnstile-py-")
-    path = os.path.join(folder, "turnstile.zip")
-    with zipfile.ZipFile(path, "w") as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as zf:
         for base, _, files in os.walk(root):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith(".py"):
                     full = os.path.join(base, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    path = f"{work_dir(spark).rstrip('/')}/turnstile-py-{uuid.uuid4().hex[:12]}.zip"
+    fs.write_bytes(spark, path, buf.getvalue())
     sc.addPyFile(path)
     spark.conf.set(key, "1")
 
