@@ -66,35 +66,29 @@ def previous_season_links(m: DataFrame) -> DataFrame:
                                       F.col("previous_start") != F.col("season_start") - 1)))
 
 
-def roster_measures(m: DataFrame) -> DataFrame:
+def roster_measures(m: DataFrame, links: DataFrame | None = None) -> DataFrame:
     """Roster size, retention, experience and churn per team-season.
 
     retention = members also on the team's previous observed roster / members,
-    null in a team's first season. Everything derives from one pass of member
-    rows partitioned by player (``player_history``): returning players are
-    counted per (team-season, player's previous season on the team), so the
-    member rows are never joined to the team-season table; only
-    team-season-sized tables meet in the joins.
+    null in a team's first season. ``links`` (from :func:`previous_season_links`
+    of the same members) may be passed in so that other measures share it.
+    Returning players are counted per (team-season, player's previous season on
+    the team) from the player-partitioned member rows, so member rows are never
+    joined to the team-season table; only team-season-sized tables meet in joins.
     """
+    links = previous_season_links(m) if links is None else links
     hist = player_history(m)
-    per_ts = hist.groupBy(TEAM, SEASON, "season_start").agg(
-        F.count(F.lit(1)).alias("roster_size"),
+    per_ts = hist.groupBy(TEAM, SEASON).agg(
         F.avg("experience").alias("experience"),
         F.count(F.when(F.col("experience") == 1, True)).cast("bigint").alias("newcomers"))
-    w = Window.partitionBy(TEAM).orderBy("season_start")
-    links = (per_ts
-             .withColumn("previous_season", F.lag(SEASON).over(w))
-             .withColumn("previous_start", F.lag("season_start").over(w))
-             .withColumn("previous_size", F.lag("roster_size").over(w))
-             .withColumn("gap", F.when(F.col("previous_start").isNotNull(),
-                                       F.col("previous_start") != F.col("season_start") - 1)))
     per_prev = (hist.where(F.col("prev_on_team").isNotNull())
                 .groupBy(TEAM, SEASON, "prev_on_team").agg(F.count(F.lit(1)).alias("n")))
     returning = (links.select(TEAM, SEASON, "previous_start")
                  .join(per_prev, [TEAM, SEASON], "inner")
                  .where(F.col("prev_on_team") == F.col("previous_start"))
                  .select(TEAM, SEASON, F.col("n").alias("returning")))
-    out = (links.join(returning, [TEAM, SEASON], "left")
+    out = (links.join(per_ts, [TEAM, SEASON], "left")
+           .join(returning, [TEAM, SEASON], "left")
            .withColumn("returning", F.coalesce("returning", F.lit(0)).cast("bigint")))
     return out.select(
         TEAM, SEASON, "season_start", "roster_size", "previous_season", "previous_start", "gap",

@@ -43,9 +43,9 @@ def team_season_fact(roster_entries: DataFrame, player_stats: DataFrame,
     """The fact table; joins meet at team-season grain except the stats-to-members join,
     which is keyed on the full (team, season, player_id)."""
     m = members(roster_entries)
-    measures = roster_measures(m)
-    shares = returning_shares(m, measures.select("team", "season", "previous_season"),
-                              current_stats(player_stats))
+    links = links_of(m)
+    measures = roster_measures(m, links)
+    shares = returning_shares(m, links, current_stats(player_stats))
     return (measures.join(shares, ["team", "season"], "left")
             .join(team_outcomes(outcomes), ["team", "season"], "left")
             .select(*FACT_COLUMNS))
