@@ -43,12 +43,12 @@ def stratified_split(df: DataFrame, y: str = "win_pct", p: float = TRAIN_SHARE,
     Positions within a bin come from a distributed ordinal, not a per-bin window.
     """
     breaks = df.agg(F.array_sort(F.array_distinct(
-        F.percentile(F.col(y), [0.0, 0.25, 0.5, 0.75, 1.0]))).alias("breaks"))
-    inner = F.slice(F.col("breaks"), 2, F.greatest(F.size("breaks") - 1, F.lit(1)))
-    with_bin = (df.crossJoin(F.broadcast(breaks))
-                .withColumn("bin", F.when(F.col(y).isNotNull(),
-                                          (F.size(F.filter(inner, lambda b: b < F.col(y))) + 1).cast("int")))
-                .drop("breaks"))
+        F.percentile(F.col(y), [0.0, 0.25, 0.5, 0.75, 1.0])))).scalar()
+    # bin = 1 + number of inner breaks (all but the first and last, at most three) below y
+    below = [F.when((F.lit(j) < F.size(breaks) - 1) & (F.get(breaks, j) < F.col(y)), 1).otherwise(0)
+             for j in (1, 2, 3)]
+    with_bin = df.withColumn("bin", F.when(F.col(y).isNotNull(),
+                                           (F.lit(1) + below[0] + below[1] + below[2]).cast("int")))
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
     binned = with_bin.where(F.col("bin").isNotNull()).withColumn("__h", h)
     pos = add_ordinal(binned, ["bin", "__h", *keys], "__pos")

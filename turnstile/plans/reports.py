@@ -117,13 +117,13 @@ def retention_by_era(spark: SparkSession, tables_dir: str, cutoff: int = ERA_CUT
 def retention_season_team_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every (season, team) pair of the fact with its retention (null where absent).
 
-    The grid is the result itself: the season domain (a handful of labels) is
-    broadcast against the distinct teams.
+    The grid is the result itself: each distinct team is expanded over the
+    season domain (a handful of labels).
     """
     f = fact_from_tables(spark, tables_dir).select("team", "season", "retention")
-    seasons = f.select("season").distinct()
-    teams = f.select("team").distinct()
-    grid = teams.crossJoin(F.broadcast(seasons))
+    # the season domain is a handful of labels: one scalar array, exploded per team
+    seasons = f.select(F.array_sort(F.collect_set("season"))).scalar()
+    grid = f.select("team").distinct().withColumn("season", F.explode(seasons))
     return grid.join(f, ["team", "season"], "left").select("season", "team", "retention")
 
 
@@ -262,9 +262,9 @@ def _studied_conferences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _inner_seasons(f: DataFrame) -> DataFrame:
     """Fact rows without the first and last season present (by start year)."""
-    b = f.agg(F.min("season_start").alias("lo"), F.max("season_start").alias("hi"))
-    return f.crossJoin(F.broadcast(b)).where(
-        (F.col("season_start") > F.col("lo")) & (F.col("season_start") < F.col("hi"))).drop("lo", "hi")
+    lo = f.agg(F.min("season_start")).scalar()
+    hi = f.agg(F.max("season_start")).scalar()
+    return f.where((F.col("season_start") > lo) & (F.col("season_start") < hi))
 
 
 def experience_vs_win(spark: SparkSession, tables_dir: str, first: int = 2018, last: int = 2023) -> DataFrame:

@@ -77,15 +77,15 @@ def with_name_keys(rosters: DataFrame) -> DataFrame:
     return rosters.withColumn("player_key", name_key("player_name"))
 
 
-def seasons_frame(spark: SparkSession, first: int = FIRST_SEASON, last: int = LAST_SEASON) -> DataFrame:
-    """The season labels first-(first+1) to last-(last+1)."""
-    return spark.range(first, last + 1).select(season_label(F.col("id")).alias("season"))
+def season_labels(first: int = FIRST_SEASON, last: int = LAST_SEASON):
+    """Array column of the season labels first-(first+1) to last-(last+1)."""
+    return F.transform(F.sequence(F.lit(first), F.lit(last)), lambda y: season_label(y))
 
 
-def roster_url_manifest(teams: DataFrame, seasons: DataFrame, overrides: DataFrame,
-                        path: str = ROSTER_PATH) -> DataFrame:
+def roster_url_manifest(teams: DataFrame, overrides: DataFrame, first: int = FIRST_SEASON,
+                        last: int = LAST_SEASON, path: str = ROSTER_PATH) -> DataFrame:
     """One roster URL per team and season: the team's template if it has one, else site + path + season."""
-    grid = teams.select("team", "website").crossJoin(F.broadcast(seasons))
+    grid = teams.select("team", "website", F.explode(season_labels(first, last)).alias("season"))
     o = overrides.select("team", "template", "prefix", "season_style")
     joined = grid.join(o, "team", "left")
     custom = fill_template("template", format_season("season", "season_style"), "prefix")
@@ -119,7 +119,7 @@ def capture_status(pages: DataFrame, rules=FIELD_RULES) -> DataFrame:
 def _manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     teams = teams_with_sites(studied_teams(read_table(spark, tables_dir, "listing_pages")),
                              read_table(spark, tables_dir, "detail_pages"))
-    return roster_url_manifest(teams, seasons_frame(spark), read_table(spark, tables_dir, "url_overrides"))
+    return roster_url_manifest(teams, read_table(spark, tables_dir, "url_overrides"))
 
 
 def build_roster_url_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
