@@ -124,3 +124,18 @@ def test_loess_reproduces_a_quadratic(spark):
     df = spark.createDataFrame([(1, float(a), float(b)) for a, b in zip(xs, ys)], "s int, x double, y double")
     for r in loess(df, ["s"]).collect():
         assert abs(r.fitted - (3.0 + 0.5 * (r.x - 2015) - 0.02 * (r.x - 2015) ** 2)) < 1e-8
+
+
+def test_fit_statistics_equal_numpy(spark, sf):
+    rows = model.model_rows(spark, sf)
+    stats = model.fit_statistics_frame(spark, rows).first()
+    f = rows.toPandas().dropna(subset=["win_pct", "pts_returning", "min_returning", "experience"])
+    X = np.column_stack([np.ones(len(f)), f.pts_returning, f.min_returning, f.experience])
+    beta, *_ = np.linalg.lstsq(X, f.win_pct.to_numpy(), rcond=None)
+    e = f.win_pct.to_numpy() - X @ beta
+    q = np.quantile(e, [0, 0.25, 0.5, 0.75, 1])
+    got = [stats.resid_min, stats.resid_q1, stats.resid_median, stats.resid_q3, stats.resid_max]
+    assert np.allclose(got, q, atol=1e-9)
+    sse, sst = float(e @ e), float(((f.win_pct - f.win_pct.mean()) ** 2).sum())
+    assert stats.n == len(f) and abs(stats.r2 - (1 - sse / sst)) < 1e-9
+    assert abs(stats.residual_se - math.sqrt(sse / (len(f) - 4))) < 1e-9

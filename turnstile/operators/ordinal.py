@@ -49,3 +49,25 @@ def attach_by_position(left: DataFrame, left_order: list, right: DataFrame, righ
     lpos = add_ordinal(left, left_order, name)
     rpos = add_ordinal(right, right_order, name)
     return lpos.join(rpos, name, "left")
+
+
+def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
+    """Exact quantiles of a column with linear interpolation between order statistics.
+
+    Values are ranked with :func:`add_ordinal` (range-partitioned, so no task
+    holds the whole column) and only the two order statistics around each
+    requested position come back to the driver.
+    """
+    vals = df.where(F.col(col).isNotNull()).select(F.col(col).cast("double").alias("v"))
+    n = vals.count()
+    if n == 0:
+        return [None] * len(probs)
+    spots = []
+    for p in probs:
+        h = (n - 1) * p
+        lo = int(h)
+        spots.append((lo + 1, min(lo + 2, n), h - lo))
+    needed = sorted({r for lo, hi, _ in spots for r in (lo, hi)})
+    ranked = add_ordinal(vals, ["v"], "__rank")
+    got = {r["__rank"]: r["v"] for r in ranked.where(F.col("__rank").isin(needed)).collect()}
+    return [got[lo] + frac * (got[hi] - got[lo]) for lo, hi, frac in spots]

@@ -15,6 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from turnstile.operators.ordinal import exact_quantiles
+
 
 # ---- distributions ---------------------------------------------------------------
 
@@ -146,16 +148,17 @@ def coefficient_rows(fit: OlsFit, sse: float | None, names: list[str]) -> list[t
     return out
 
 
-def residual_summary(df: DataFrame, fit: OlsFit, y: str) -> dict:
-    """SSE, SST and residual quantiles (linear interpolation) in one pass over the complete rows."""
+def residual_summary(df: DataFrame, fit: OlsFit, y: str, want_quantiles: bool = True) -> dict:
+    """SSE and SST in one pass over the complete rows, and exact residual quantiles
+    (linear interpolation) from a distributed ranking."""
     complete = df.where(F.col(y).isNotNull())
     for x in fit.xs:
         complete = complete.where(F.col(x).isNotNull())
     r = complete.select(F.col(y).cast("double").alias("y"), (F.col(y) - fit.prediction()).alias("e"))
     row = r.agg(F.sum(F.col("e") * F.col("e")).alias("sse"),
                 F.var_pop("y").alias("var_y"),
-                F.count(F.lit(1)).alias("n"),
-                F.percentile("e", [0.0, 0.25, 0.5, 0.75, 1.0]).alias("q")).first()
+                F.count(F.lit(1)).alias("n")).first()
     n = int(row["n"])
     sst = row["var_y"] * n if n else None
-    return {"sse": row["sse"], "sst": sst, "n": n, "q": row["q"]}
+    q = exact_quantiles(r, "e", [0.0, 0.25, 0.5, 0.75, 1.0]) if want_quantiles else None
+    return {"sse": row["sse"], "sst": sst, "n": n, "q": q}

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnstile.operators.ordinal import add_ordinal
+from turnstile.operators.ordinal import add_ordinal, exact_quantiles
 from turnstile.operators.regression import coefficient_rows, f_upper_p, fit_ols, residual_summary
 from turnstile.plans.fact import fact_from_tables
 from turnstile.sources.tables import ensure_checkpoint_dir, new_folder, replace_table
@@ -37,18 +37,18 @@ def stratified_split(df: DataFrame, y: str = "win_pct", p: float = TRAIN_SHARE,
     """Add ``bin`` (quartile interval of y, from 1) and ``in_training``.
 
     Breaks are the distinct values among min, quartiles and max (linear
-    interpolation); intervals are right-closed and the first includes the
-    minimum. Each bin trains exactly ceil(p * size) rows, chosen by a seeded
+    interpolation, exact, from a distributed ranking); intervals are
+    right-closed and the first includes the minimum. Each bin trains exactly ceil(p * size) rows, chosen by a seeded
     hash of the keys, so the same input and seed always give the same split.
     Positions within a bin come from a distributed ordinal, not a per-bin window.
     """
-    breaks = df.agg(F.array_sort(F.array_distinct(
-        F.percentile(F.col(y), [0.0, 0.25, 0.5, 0.75, 1.0])))).scalar()
-    # bin = 1 + number of inner breaks (all but the first and last, at most three) below y
-    below = [F.when((F.lit(j) < F.size(breaks) - 1) & (F.get(breaks, j) < F.col(y)), 1).otherwise(0)
-             for j in (1, 2, 3)]
-    with_bin = df.withColumn("bin", F.when(F.col(y).isNotNull(),
-                                           (F.lit(1) + below[0] + below[1] + below[2]).cast("int")))
+    qs = exact_quantiles(df, y, [0.0, 0.25, 0.5, 0.75, 1.0])
+    breaks = sorted({q for q in qs if q is not None})
+    # bin = 1 + number of inner breaks (all but the first and last) below y
+    below = F.lit(1)
+    for b in breaks[1:-1]:
+        below = below + F.when(F.col(y) > F.lit(b), 1).otherwise(0)
+    with_bin = df.withColumn("bin", F.when(F.col(y).isNotNull(), below.cast("int")))
     h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys])
     binned = with_bin.where(F.col("bin").isNotNull()).withColumn("__h", h)
     pos = add_ordinal(binned, ["bin", "__h", *keys], "__pos")
@@ -72,7 +72,7 @@ def __bin_window():
 
 def coefficients_frame(spark: SparkSession, rows: DataFrame, y: str = "win_pct") -> DataFrame:
     fit = fit_ols(rows, y, PREDICTORS)
-    sse = residual_summary(rows, fit, y)["sse"] if fit.ok else None
+    sse = residual_summary(rows, fit, y, want_quantiles=False)["sse"] if fit.ok else None
     schema = T.StructType([T.StructField("term", T.StringType()), T.StructField("estimate", T.DoubleType()),
                            T.StructField("std_error", T.DoubleType()), T.StructField("t_value", T.DoubleType()),
                            T.StructField("p_value", T.DoubleType())])
