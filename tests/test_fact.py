@@ -82,3 +82,13 @@ def test_pivot_then_unpivot_keeps_every_cell(spark):
     assert got == want
     u = union_by_name([fact.select("team", "season"), fact.select("season", "roster_size")])
     assert u.columns == ["team", "season", "roster_size"] and u.count() == 24
+
+
+def test_expand_copies_splits_hot_groups(spark):
+    from turnstile.plans.fact import expand_copies
+    counted = spark.createDataFrame([("hot", 10_000), ("a", 1), ("b", 3)], "k string, copies bigint")
+    out = expand_copies(counted, ["k"], chunk=1000)
+    got = {r.k: sorted(x.copy for x in out.where(F.col("k") == r.k).collect()) for r in counted.collect()}
+    assert got["hot"] == list(range(1, 10_001)) and got["a"] == [1] and got["b"] == [1, 2, 3]
+    spread = out.where("k = 'hot'").groupBy(F.spark_partition_id().alias("p")).count().count()
+    assert spread > 1

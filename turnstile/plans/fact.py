@@ -172,16 +172,39 @@ def validate_roster_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 FEED_COLUMNS = [f.name for f in SCHEMAS["roster_entries"].fields]
 
 
+COPY_CHUNK = 4096
+
+
+def expand_copies(counted: DataFrame, cols: list[str], copies: str = "copies",
+                  chunk: int = COPY_CHUNK) -> DataFrame:
+    """Re-expand (row, copies) into one row per copy with its number ``copy`` from 1.
+
+    Groups up to ``chunk`` copies expand where they are. A larger group (a row
+    repeated a huge number of times) is first cut into chunk rows, which are
+    spread round-robin over the cluster, and each chunk expands in its own task,
+    so no single task emits a hot group's copies.
+    """
+    small = counted.where(F.col(copies) <= chunk).select(
+        *cols, F.explode(F.sequence(F.lit(1), F.col(copies).cast("int"))).alias("copy"))
+    big = counted.where(F.col(copies) > chunk).select(
+        *cols, copies, F.explode(F.sequence(F.lit(0), ((F.col(copies) - 1) / chunk).cast("int"))).alias("part"))
+    start = F.col("part") * chunk + 1
+    end = F.least((F.col("part") + 1) * chunk, F.col(copies)).cast("int")
+    n = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = big.repartition(n).select(*cols, F.explode(F.sequence(start.cast("int"), end)).alias("copy"))
+    return small.unionByName(spread)
+
+
 def tag_roster_problems(feed: DataFrame) -> DataFrame:
     """Tag each row: missing_player_id, missing_name, bad_season, repeat (copies beyond the first).
 
     Copies of a row are identical, so numbering them only needs a count per
-    distinct row: the aggregate keeps one row per distinct value with its
-    multiplicity and re-expands it, which never gathers a hot key's rows in a
-    window partition.
+    distinct row: a map-side combined aggregate keeps one row per distinct
+    value with its multiplicity, which is then expanded back (in chunks for a
+    hot group), never gathering a repeated row's copies in a window partition.
     """
     counted = feed.groupBy(*FEED_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
-    expanded = counted.select(*FEED_COLUMNS, F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
+    expanded = expand_copies(counted, FEED_COLUMNS)
     problem = (F.when(F.col("player_id").isNull(), F.lit("missing_player_id"))
                .when(F.col("player_name").isNull() | (collapse_ws("player_name") == ""),
                      F.lit("missing_name"))
