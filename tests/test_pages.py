@@ -1,5 +1,7 @@
 """HTML readers and the page operators built on them."""
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from turnstile.functions.html import element_class, link_blocks, page_tables
@@ -93,3 +95,20 @@ def test_tokenizer_edge_cases():
     # rowspan reaching past a short row fills the covered column
     t = page_tables("<table><tr><td>1<td rowspan=2>2<td>3<tr><td>4</table>")
     assert t[0]["rows"] == [["1", "2", "3"], ["4", "2"]]
+
+FRAGMENTS = ["<table>", "</table>", "<tr>", "</tr>", "<td>", "</td>", "<th>", "</th>", "<td colspan=2>",
+             "<td rowspan=3>", "<!--", "-->", "<script>", "</script>", "<a href='x'>", "</a>",
+             "<div class='list-group'>", "</div>", "&amp;", "&nbsp;", "&#x41;", " ", "x", "<", ">", "\"", "'"]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=60) | st.text(max_size=200))
+def test_reader_never_raises_on_mangled_markup(doc):
+    html = "".join(doc) if isinstance(doc, list) else doc
+    tables = page_tables(html)
+    for t in tables:
+        assert len(t["rows"]) == len(t["links"])
+        for row in t["rows"]:
+            assert all(c is None or (c == c.strip() and c) for c in row)
+    link_blocks(html, "div", "list-group")
+    element_class(html, "a#dirTable_next")
