@@ -22,6 +22,8 @@ DEFAULTS = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 * 1024 * 1024),
     "spark.ui.showConsoleProgress": "false",
+    # no web server unless the caller asks for one
+    "spark.ui.enabled": "false",
     # streaming state (distinct members per team-season) lives on local disk, not the heap
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
