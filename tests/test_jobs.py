@@ -136,3 +136,16 @@ def test_build_all_tables_twice_gives_the_same_tables(spark, league_dir):
     assert len(first["roster_feed"]) + len(first["quarantine"]) == 31
     assert [r[-1] for r in first["quarantine"]] == ["repeat"]
     assert read_built(spark, out, "roster_feed").columns[:3] == ["team", "season", "player_id"]
+
+
+def test_reports_from_stored_tables_equal_direct_reports(spark, league_dir):
+    from turnstile.plans.tables_job import REPORT_JOBS, build_all_tables, build_report_tables
+    from turnstile.sources.tables import read_versioned
+    out = tempfile.mkdtemp(prefix="built-")
+    build_all_tables(spark, league_dir, out)
+    build_report_tables(spark, league_dir, out)
+    for name in ("retention_by_era", "roster_size_by_team", "outcome_scatter_points", "experience_vs_win",
+                 "conference_season_report", "retention_season_team_grid"):
+        stored = read_versioned(spark, f"{out}/reports/{name}")
+        direct = REPORT_JOBS[name](spark, league_dir)
+        assert rows_of(stored, direct.columns) == rows_of(direct), name

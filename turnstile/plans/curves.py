@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from turnstile.operators.loess import loess
-from turnstile.plans.fact import fact_from_tables, fact_with_conference
+from turnstile.plans.fact import fact_source, fact_with_conference
 
 
 def retention_series(fact: DataFrame) -> DataFrame:
@@ -23,15 +23,17 @@ def retention_series(fact: DataFrame) -> DataFrame:
     return national.unionByName(conference).unionByName(team)
 
 
-def retention_trend_curves(spark: SparkSession, tables_dir: str) -> DataFrame:
+def retention_trend_curves(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Smoothed retention trends: national, per conference and per team (80 points each)."""
-    pts = retention_series(fact_with_conference(spark, tables_dir))
+    pts = retention_series(fact_with_conference(spark, tables_dir, fact, teams))
     return loess(pts, ["series_kind", "series"]).select("series_kind", "series", "idx", "x", "fitted")
 
 
-def roster_size_trend_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+def roster_size_trend_curve(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Smoothed trend of national average roster size by season."""
-    f = fact_from_tables(spark, tables_dir)
+    f = fact_source(spark, tables_dir, fact)
     pts = f.groupBy("season_start").agg(F.avg("roster_size").alias("y")).select(
         F.lit(1).alias("series"), F.col("season_start").alias("x"), "y")
     return loess(pts, ["series"]).select("idx", "x", "fitted")

@@ -57,10 +57,22 @@ def fact_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
                             read_table(spark, tables_dir, "outcomes"))
 
 
-def fact_with_conference(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fact_source(spark: SparkSession, tables_dir: str, fact: DataFrame | None = None) -> DataFrame:
+    """A stored fact table when one is given, else the fact built from the input tables."""
+    return fact.select(*FACT_COLUMNS) if fact is not None else fact_from_tables(spark, tables_dir)
+
+
+def conference_source(spark: SparkSession, tables_dir: str, teams: DataFrame | None = None) -> DataFrame:
+    """(team, conference) from a stored team dimension when given, else from the directory pages."""
+    if teams is not None:
+        return teams.select("team", "conference")
+    return team_conferences(read_table(spark, tables_dir, "listing_pages"))
+
+
+def fact_with_conference(spark: SparkSession, tables_dir: str, fact: DataFrame | None = None,
+                         teams: DataFrame | None = None) -> DataFrame:
     """Fact rows with the team's studied conference (null outside the team dimension)."""
-    conf = team_conferences(read_table(spark, tables_dir, "listing_pages"))
-    return fact_from_tables(spark, tables_dir).join(conf, "team", "left")
+    return fact_source(spark, tables_dir, fact).join(conference_source(spark, tables_dir, teams), "team", "left")
 
 
 def write_fact(fact: DataFrame, table_dir: str) -> str:

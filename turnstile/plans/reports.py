@@ -16,8 +16,13 @@ from turnstile.functions.columns import label_era, percent_fixed, percent_trimme
 from turnstile.operators.membership import members
 from turnstile.operators.ordinal import add_ordinal
 from turnstile.operators.reshape import pivot_metric
-from turnstile.plans.directory import team_conferences, team_dimension
-from turnstile.plans.fact import TEAM_SEASON_FACT_SQL, fact_from_tables, fact_with_conference
+from turnstile.plans.directory import team_dimension
+from turnstile.plans.fact import (
+    TEAM_SEASON_FACT_SQL,
+    conference_source,
+    fact_source,
+    fact_with_conference,
+)
 from turnstile.sources.tables import read_table
 
 ERA_CUTOFF = 2021
@@ -58,24 +63,27 @@ def scoped(df: DataFrame, aggs: list[Column], levels=("national", "conference",
 
 # ---- roster size -----------------------------------------------------------------
 
-def roster_size_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+def roster_size_by_season(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """National average roster size per season (unweighted over team-seasons)."""
-    f = fact_from_tables(spark, tables_dir)
+    f = fact_source(spark, tables_dir, fact)
     return f.groupBy("season", "season_start").agg(
         F.avg("roster_size").alias("avg_roster_size"), F.count(F.lit(1)).alias("teams"))
 
 
-def roster_size_by_conference(spark: SparkSession, tables_dir: str) -> DataFrame:
+def roster_size_by_conference(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Average roster size per conference and season; teams outside the dimension form a null group."""
-    f = fact_with_conference(spark, tables_dir)
+    f = fact_with_conference(spark, tables_dir, fact, teams)
     return f.groupBy("conference", "season", "season_start").agg(
         F.avg("roster_size").alias("avg_roster_size"), F.count(F.lit(1)).alias("teams"))
 
 
-def roster_size_by_team(spark: SparkSession, tables_dir: str) -> DataFrame:
+def roster_size_by_team(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Average roster size of each studied team over all seasons, ranked within its conference."""
-    conf = team_conferences(read_table(spark, tables_dir, "listing_pages"))
-    f = fact_from_tables(spark, tables_dir).join(conf, "team", "inner")
+    conf = conference_source(spark, tables_dir, teams)
+    f = fact_source(spark, tables_dir, fact).join(conf, "team", "inner")
     per = f.groupBy("conference", "team").agg(F.avg("roster_size").alias("avg_roster_size"))
     w = Window.partitionBy("conference").orderBy(F.desc("avg_roster_size"), "team")
     return per.select("conference", "team", "avg_roster_size",
@@ -84,29 +92,33 @@ def roster_size_by_team(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---- retention -------------------------------------------------------------------
 
-def retention_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+def retention_by_season(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """National mean retention per season; first seasons (null) are skipped."""
-    f = fact_from_tables(spark, tables_dir)
+    f = fact_source(spark, tables_dir, fact)
     return f.groupBy("season", "season_start").agg(
         F.avg("retention").alias("avg_retention"), F.count("retention").alias("teams"))
 
 
-def retention_by_conference_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+def retention_by_conference_season(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Mean retention per conference and season."""
-    f = fact_with_conference(spark, tables_dir)
+    f = fact_with_conference(spark, tables_dir, fact, teams)
     return f.groupBy("conference", "season", "season_start").agg(
         F.avg("retention").alias("avg_retention"), F.count("retention").alias("teams"))
 
 
-def retention_by_team_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+def retention_by_team_season(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Each team's retention series with its conference."""
-    f = fact_with_conference(spark, tables_dir)
+    f = fact_with_conference(spark, tables_dir, fact, teams)
     return f.select("team", "conference", "season", "season_start", "retention")
 
 
-def retention_by_era(spark: SparkSession, tables_dir: str, cutoff: int = ERA_CUTOFF) -> DataFrame:
+def retention_by_era(spark: SparkSession, tables_dir: str, cutoff: int = ERA_CUTOFF,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Mean retention before and after the cutoff, nationally, per conference and per team."""
-    f = fact_with_conference(spark, tables_dir).withColumn("era", label_era("season_start", cutoff))
+    f = fact_with_conference(spark, tables_dir, fact, teams).withColumn("era", label_era("season_start", cutoff))
     out = scoped(f, [F.avg(F.when(F.col("era") == "pre", F.col("retention"))).alias("pre_retention"),
                      F.avg(F.when(F.col("era") == "post", F.col("retention"))).alias("post_retention")])
     return out.select("scope", "name", "pre_retention", "post_retention",
@@ -114,33 +126,36 @@ def retention_by_era(spark: SparkSession, tables_dir: str, cutoff: int = ERA_CUT
                       percent_trimmed("post_retention").alias("post_label"))
 
 
-def retention_season_team_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
+def retention_season_team_grid(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Every (season, team) pair of the fact with its retention (null where absent).
 
     The grid is the result itself: each distinct team is expanded over the
     season domain (a handful of labels).
     """
-    f = fact_from_tables(spark, tables_dir).select("team", "season", "retention")
+    f = fact_source(spark, tables_dir, fact).select("team", "season", "retention")
     # the season domain is a handful of labels: one scalar array, exploded per team
     seasons = f.select(F.array_sort(F.collect_set("season"))).scalar()
     grid = f.select("team").distinct().withColumn("season", F.explode(seasons))
     return grid.join(f, ["team", "season"], "left").select("season", "team", "retention")
 
 
-def retention_matrix_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
+def retention_matrix_wide(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Season-by-team retention matrix: one row per season, one column per team.
 
     One output column per team, so it is meant for a dashboard-sized league;
     the long form is ``retention_season_team_grid``.
     """
-    f = fact_from_tables(spark, tables_dir)
+    f = fact_source(spark, tables_dir, fact)
     return pivot_metric(f, "season", "team", "retention").orderBy("season")
 
 
-def top_retention_teams_by_conference(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+def top_retention_teams_by_conference(spark: SparkSession, tables_dir: str, k: int = 5,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """The k studied teams with the highest mean retention in each conference."""
-    conf = team_conferences(read_table(spark, tables_dir, "listing_pages"))
-    f = fact_from_tables(spark, tables_dir).join(conf, "team", "inner")
+    conf = conference_source(spark, tables_dir, teams)
+    f = fact_source(spark, tables_dir, fact).join(conf, "team", "inner")
     per = (f.groupBy("conference", "team").agg(F.avg("retention").alias("avg_retention"))
            .where(F.col("avg_retention").isNotNull()))
     w = Window.partitionBy("conference").orderBy(F.desc("avg_retention"), "team")
@@ -148,9 +163,10 @@ def top_retention_teams_by_conference(spark: SparkSession, tables_dir: str, k: i
     return ranked.where(F.col("rank") <= k).select("conference", "rank", "team", "avg_retention")
 
 
-def retention_change_by_team(spark: SparkSession, tables_dir: str, cutoff: int = ERA_CUTOFF) -> DataFrame:
+def retention_change_by_team(spark: SparkSession, tables_dir: str, cutoff: int = ERA_CUTOFF,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Per team: mean retention before and after the cutoff, the change, and its national rank."""
-    f = fact_with_conference(spark, tables_dir)
+    f = fact_with_conference(spark, tables_dir, fact, teams)
     per = f.groupBy("team", "conference").agg(
         F.avg(F.when(F.col("season_start") < cutoff, F.col("retention"))).alias("pre"),
         F.avg(F.when(F.col("season_start") >= cutoff, F.col("retention"))).alias("post"))
@@ -164,16 +180,18 @@ def retention_change_by_team(spark: SparkSession, tables_dir: str, cutoff: int =
 
 # ---- tenure ----------------------------------------------------------------------
 
-def tenures_with_conference(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tenures_with_conference(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     from turnstile.operators.membership import player_tenures
     m = members(read_table(spark, tables_dir, "roster_entries"))
-    conf = team_conferences(read_table(spark, tables_dir, "listing_pages"))
+    conf = conference_source(spark, tables_dir, teams)
     return player_tenures(m).join(conf, "team", "left")
 
 
-def tenure_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tenure_histogram(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Players per number of seasons with one team, at every scope; empty inner bins count 0."""
-    t = tenures_with_conference(spark, tables_dir)
+    t = tenures_with_conference(spark, tables_dir, teams=teams)
     g = scoped(t, [F.count(F.lit(1)).alias("players")], extra=["num_seasons"])
     bounds = g.groupBy("scope", "name").agg(F.min("num_seasons").alias("lo"),
                                             F.max("num_seasons").alias("hi"))
@@ -187,23 +205,26 @@ def tenure_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("c.players", F.lit(0)).cast("bigint").alias("players")))
 
 
-def tenure_mean(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tenure_mean(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Mean tenure per scope, rounded half to even to three decimals."""
-    t = tenures_with_conference(spark, tables_dir)
+    t = tenures_with_conference(spark, tables_dir, teams=teams)
     out = scoped(t, [F.avg("num_seasons").alias("mean"), F.count(F.lit(1)).alias("rows")])
     return out.select("scope", "name", round_metric("mean", 3).alias("mean_tenure"), "rows")
 
 
-def tenure_median(spark: SparkSession, tables_dir: str) -> DataFrame:
+def tenure_median(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Exact median tenure per scope (the mean of the middle pair for an even count)."""
-    t = tenures_with_conference(spark, tables_dir)
+    t = tenures_with_conference(spark, tables_dir, teams=teams)
     out = scoped(t, [F.median("num_seasons").alias("median_tenure")])
     return out.select("scope", "name", F.col("median_tenure").cast("double").alias("median_tenure"))
 
 
-def approx_tenure_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_tenure_quantiles(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Approximate tenure quartiles and 90th percentile nationally and per conference."""
-    t = tenures_with_conference(spark, tables_dir)
+    t = tenures_with_conference(spark, tables_dir, teams=teams)
     out = scoped(t, [F.count(F.lit(1)).alias("n"),
                      F.percentile_approx("num_seasons", [0.25, 0.5, 0.75, 0.9], 10000).alias("q")],
                  levels=("national", "conference"))
@@ -211,22 +232,26 @@ def approx_tenure_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
                       *[F.col("q")[i].cast("bigint").alias(c) for i, c in enumerate(["q25", "q50", "q75", "q90"])])
 
 
-def approx_players_by_conference_season(spark: SparkSession, tables_dir: str) -> DataFrame:
+def approx_players_by_conference_season(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Approximate distinct players per conference and season (HyperLogLog++, mergeable partials)."""
     m = members(read_table(spark, tables_dir, "roster_entries"))
-    conf = team_conferences(read_table(spark, tables_dir, "listing_pages"))
+    conf = conference_source(spark, tables_dir, teams)
     return (m.join(conf, "team", "left").groupBy("conference", "season")
             .agg(F.approx_count_distinct("player_id", 0.01).alias("players")))
 
 
 # ---- outcomes ----------------------------------------------------------------------
 
-def outcome_scatter_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+def outcome_scatter_points(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Team-season points of experience and returning shares against win share, with colour and label."""
-    dim = team_dimension(read_table(spark, tables_dir, "listing_pages"),
-                         read_table(spark, tables_dir, "detail_pages"),
-                         read_table(spark, tables_dir, "team_colors")).select("team", "conference", "hex_color")
-    f = fact_from_tables(spark, tables_dir).join(dim, "team", "left")
+    if teams is None:
+        teams = team_dimension(read_table(spark, tables_dir, "listing_pages"),
+                               read_table(spark, tables_dir, "detail_pages"),
+                               read_table(spark, tables_dir, "team_colors"))
+    dim = teams.select("team", "conference", "hex_color")
+    f = fact_source(spark, tables_dir, fact).join(dim, "team", "left")
     return f.select("team", "season", "season_start", "conference", "hex_color", "experience",
                     "min_returning", "pts_returning", "win_pct", percent_fixed("win_pct").alias("win_label"))
 
@@ -255,8 +280,8 @@ def line_fit(df: DataFrame, x: str, y: str = "win_pct", conferences: DataFrame |
         F.when(ok & F.col("slope").isNotNull(), F.col("intercept")).alias("intercept"))
 
 
-def _studied_conferences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return (team_conferences(read_table(spark, tables_dir, "listing_pages"))
+def _studied_conferences(spark: SparkSession, tables_dir: str, teams: DataFrame | None = None) -> DataFrame:
+    return (conference_source(spark, tables_dir, teams)
             .where(F.col("conference").isNotNull()).select("conference").distinct())
 
 
@@ -267,44 +292,50 @@ def _inner_seasons(f: DataFrame) -> DataFrame:
     return f.where((F.col("season_start") > lo) & (F.col("season_start") < hi))
 
 
-def experience_vs_win(spark: SparkSession, tables_dir: str, first: int = 2018, last: int = 2023) -> DataFrame:
+def experience_vs_win(spark: SparkSession, tables_dir: str, first: int = 2018, last: int = 2023,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Win share on team experience, seasons 2018-19 to 2023-24, overall and per conference."""
-    f = fact_with_conference(spark, tables_dir).where(F.col("season_start").between(first, last))
-    return line_fit(f, "experience", conferences=_studied_conferences(spark, tables_dir))
+    f = fact_with_conference(spark, tables_dir, fact, teams).where(F.col("season_start").between(first, last))
+    return line_fit(f, "experience", conferences=_studied_conferences(spark, tables_dir, teams))
 
 
-def minutes_returning_vs_win(spark: SparkSession, tables_dir: str) -> DataFrame:
+def minutes_returning_vs_win(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Win share on returning minutes share, inner seasons, overall and per conference."""
-    return line_fit(_inner_seasons(fact_with_conference(spark, tables_dir)), "min_returning",
-                    conferences=_studied_conferences(spark, tables_dir))
+    return line_fit(_inner_seasons(fact_with_conference(spark, tables_dir, fact, teams)), "min_returning",
+                    conferences=_studied_conferences(spark, tables_dir, teams))
 
 
-def points_returning_vs_win(spark: SparkSession, tables_dir: str) -> DataFrame:
+def points_returning_vs_win(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Win share on returning points share, inner seasons, overall and per conference."""
-    return line_fit(_inner_seasons(fact_with_conference(spark, tables_dir)), "pts_returning",
-                    conferences=_studied_conferences(spark, tables_dir))
+    return line_fit(_inner_seasons(fact_with_conference(spark, tables_dir, fact, teams)), "pts_returning",
+                    conferences=_studied_conferences(spark, tables_dir, teams))
 
 
-def conference_season_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def conference_season_report(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Every measure averaged over a conference's teams, per season."""
-    f = fact_with_conference(spark, tables_dir)
+    f = fact_with_conference(spark, tables_dir, fact, teams)
     return f.groupBy("conference", "season", "season_start").agg(
         F.count(F.lit(1)).alias("team_seasons"),
         *[F.avg(m).alias(m) for m in MEASURES])
 
 
-def era_comparison_by_conference(spark: SparkSession, tables_dir: str, cutoff: int = ERA_CUTOFF) -> DataFrame:
+def era_comparison_by_conference(spark: SparkSession, tables_dir: str, cutoff: int = ERA_CUTOFF,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Every measure before and after the cutoff, nationally and per conference."""
-    f = fact_with_conference(spark, tables_dir).withColumn(
+    f = fact_with_conference(spark, tables_dir, fact, teams).withColumn(
         "era", F.when(F.col("season_start") < cutoff, "pre").otherwise("post"))
     g = scoped(f, [F.count(F.lit(1)).alias("team_seasons"), *[F.avg(m).alias(m) for m in MEASURES]],
                levels=("national", "conference"), extra=["era"])
     return g.select("scope", F.col("name").alias("conference"), "era", "team_seasons", *MEASURES)
 
 
-def season_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
+def season_domain(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Sorted season choices with the default and the trimmed windows the reports use."""
-    f = fact_from_tables(spark, tables_dir).where(F.col("season").isNotNull())
+    f = fact_source(spark, tables_dir, fact).where(F.col("season").isNotNull())
     seasons = f.select("season").distinct()
     # The domain is the set of season labels (bounded by the calendar), so one window is bounded.
     w = Window.orderBy("season")

@@ -6,6 +6,9 @@ measures without adding rows or columns. Large outputs are partitioned by
 season so season filters prune files.
 
     python -m turnstile.plans.tables_job --tables <input folder> --out <output folder>
+
+After the core tables, the report tables are written from the stored fact and
+team tables, so each report reads a small team-season table.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from turnstile.plans import directory, fact, rosters
+from turnstile.plans import curves, directory, fact, reports, rosters
 from turnstile.sources.tables import read_table, read_versioned, replace_table
 
 TABLES = ["teams", "rosters", "failed_captures", "roster_feed", "quarantine",
@@ -50,6 +53,44 @@ def read_built(spark: SparkSession, out_dir: str, name: str):
     return df.select(*COLUMN_ORDER[name]) if name in COLUMN_ORDER else df
 
 
+# Reports written from the stored fact and team tables. The wide matrix (one column per
+# team) is a display shape and is not stored; its long form is.
+REPORT_JOBS = {
+    "roster_size_by_season": reports.roster_size_by_season,
+    "roster_size_by_conference": reports.roster_size_by_conference,
+    "roster_size_by_team": reports.roster_size_by_team,
+    "retention_by_era": reports.retention_by_era,
+    "retention_by_season": reports.retention_by_season,
+    "retention_by_conference_season": reports.retention_by_conference_season,
+    "retention_by_team_season": reports.retention_by_team_season,
+    "retention_season_team_grid": reports.retention_season_team_grid,
+    "top_retention_teams_by_conference": reports.top_retention_teams_by_conference,
+    "retention_change_by_team": reports.retention_change_by_team,
+    "outcome_scatter_points": reports.outcome_scatter_points,
+    "experience_vs_win": reports.experience_vs_win,
+    "minutes_returning_vs_win": reports.minutes_returning_vs_win,
+    "points_returning_vs_win": reports.points_returning_vs_win,
+    "conference_season_report": reports.conference_season_report,
+    "era_comparison_by_conference": reports.era_comparison_by_conference,
+    "season_domain": reports.season_domain,
+    "retention_trend_curves": curves.retention_trend_curves,
+    "roster_size_trend_curve": curves.roster_size_trend_curve,
+}
+
+
+def build_report_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> list[str]:
+    """Write every report table from the stored fact and team tables (built first).
+
+    Reports then read a team-season table instead of recomputing membership
+    measures from the feeds and re-parsing directory pages for each report.
+    """
+    stored_fact = read_built(spark, out_dir, "fact")
+    stored_teams = read_built(spark, out_dir, "teams")
+    for name, job in REPORT_JOBS.items():
+        replace_table(job(spark, tables_dir, fact=stored_fact, teams=stored_teams), f"{out_dir}/reports/{name}")
+    return list(REPORT_JOBS)
+
+
 def main(argv: list[str] | None = None) -> None:
     from turnstile.session import build_session
 
@@ -60,6 +101,8 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session("turnstile-tables")
     for name, version in build_all_tables(spark, args.tables, args.out).items():
         print(f"{name}: {version}")
+    for name in build_report_tables(spark, args.tables, args.out):
+        print(f"report {name}: written")
 
 
 if __name__ == "__main__":
