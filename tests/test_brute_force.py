@@ -139,3 +139,16 @@ def test_fit_statistics_equal_numpy(spark, sf):
     sse, sst = float(e @ e), float(((f.win_pct - f.win_pct.mean()) ** 2).sum())
     assert stats.n == len(f) and abs(stats.r2 - (1 - sse / sst)) < 1e-9
     assert abs(stats.residual_se - math.sqrt(sse / (len(f) - 4))) < 1e-9
+
+
+def test_member_lists_equal_python_ordering(spark, sf):
+    import pyarrow.parquet as pq
+    r = pq.read_table(os.path.join(sf, "roster_entries.parquet")).to_pandas()
+    r = r[r.player_id.notna()]
+    want = {}
+    for (team, season), g in r.groupby(["team", "season"]):
+        keyed = sorted((n is None, n or "", int(p)) for n, p in zip(g.player_name, g.player_id))
+        want.setdefault(team, {})[season] = [k[2] for k in keyed]
+    got = {row.team: {k: list(v) for k, v in row.members.items()}
+           for row in fact.team_member_lists(spark, sf).collect()}
+    assert got == want
