@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from turnstile.operators.ordinal import add_ordinal, exact_quantiles
 from turnstile.operators.regression import coefficient_rows, f_upper_p, fit_ols, residual_summary
-from turnstile.plans.fact import fact_from_tables
+from turnstile.plans.fact import fact_source
 from turnstile.sources.tables import ensure_checkpoint_dir, new_folder, replace_table
 
 PREDICTORS = ["pts_returning", "min_returning", "experience"]
@@ -25,10 +25,11 @@ TRAIN_SHARE = 0.9
 SEED = 123
 
 
-def model_rows(spark: SparkSession, tables_dir: str, edge: list[str] = EDGE_SEASONS) -> DataFrame:
+def model_rows(spark: SparkSession, tables_dir: str, edge: list[str] = EDGE_SEASONS,
+               fact: DataFrame | None = None) -> DataFrame:
     """Fact rows without the edge seasons (a null season would survive, as it is not listed)."""
     ensure_checkpoint_dir(spark)
-    f = fact_from_tables(spark, tables_dir)
+    f = fact_source(spark, tables_dir, fact)
     return f.where(~F.coalesce(F.col("season").isin(edge), F.lit(False)))
 
 
@@ -109,20 +110,23 @@ def fit_statistics_frame(spark: SparkSession, rows: DataFrame, y: str = "win_pct
 
 # ---- jobs over a folder of tables ------------------------------------------------
 
-def win_model_stratified_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+def win_model_stratified_split(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Seeded 90/10 train-holdout split of team-seasons by win-share quartile bins."""
-    return stratified_split(model_rows(spark, tables_dir)).select("team", "season", "bin", "in_training")
+    return stratified_split(model_rows(spark, tables_dir, fact=fact)).select("team", "season", "bin", "in_training")
 
 
-def win_share_ols_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+def win_share_ols_coefficients(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Estimate, standard error, t and p of each term of the win-share regression (all rows)."""
     # Two passes (moments, then residuals) read the rows: checkpoint them once.
-    return coefficients_frame(spark, model_rows(spark, tables_dir).checkpoint())
+    return coefficients_frame(spark, model_rows(spark, tables_dir, fact=fact).checkpoint())
 
 
-def win_share_ols_fit_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def win_share_ols_fit_statistics(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Residual quartiles, residual standard error, R squared and F test of the win-share regression."""
-    return fit_statistics_frame(spark, model_rows(spark, tables_dir).checkpoint())
+    return fit_statistics_frame(spark, model_rows(spark, tables_dir, fact=fact).checkpoint())
 
 
 def win_model_train_and_predict(spark: SparkSession, tables_dir: str,
