@@ -152,3 +152,62 @@ def test_member_lists_equal_python_ordering(spark, sf):
     got = {row.team: {k: list(v) for k, v in row.members.items()}
            for row in fact.team_member_lists(spark, sf).collect()}
     assert got == want
+
+
+def test_transfer_flows_equal_python(spark, sf):
+    import pyarrow.parquet as pq
+
+    from turnstile.plans import movement
+    from turnstile.plans.directory import team_conferences
+    from turnstile.sources.tables import read_table
+    conf = {r.team: r.conference for r in team_conferences(read_table(spark, sf, "listing_pages")).collect()}
+    r = pq.read_table(os.path.join(sf, "roster_entries.parquet")).to_pandas()
+    r = r[r.player_id.notna()]
+    teams_of = {}
+    for pid, season, team in zip(r.player_id.astype("int64"), r.season, r.team):
+        teams_of.setdefault(pid, {}).setdefault(season, set()).add(team)
+    flows = {}
+    for pid, by_season in teams_of.items():
+        seasons = sorted(by_season, key=lambda s: int(s[:4]))
+        for prev, cur in zip(seasons, seasons[1:]):
+            for a in by_season[prev] - by_season[cur]:
+                for b in by_season[cur] - by_season[prev]:
+                    flows.setdefault((conf.get(a), conf.get(b), cur), set()).add(pid)
+    want = {k: len(v) for k, v in flows.items()}
+    got = {(x.from_conference, x.to_conference, x.season): x.players
+           for x in movement.transfer_flows(spark, sf).collect()}
+    assert got == want
+
+
+def test_class_mix_equal_python(spark, sf):
+    import re
+
+    import pyarrow.parquet as pq
+
+    from turnstile.plans import movement
+    codes = movement.CLASS_CODES
+    r = pq.read_table(os.path.join(sf, "roster_entries.parquet")).to_pandas()
+    r = r[r.player_id.notna()]
+    per = {}
+    for team, season, pid, c in zip(r.team, r.season, r.player_id, r.class_year):
+        raw = re.sub(r"[.\s]", "", c.strip()).lower() if c is not None else None
+        base = re.sub(r"^(r-|rs-|rs|r)(?=[a-z])", "", raw) if raw is not None else None
+        code = codes.get(base) if base is not None else None
+        rs = bool(raw) and re.match(r"^(r-|rs-|rs|r)(fr|so|jr|sr|gr|freshman|sophomore|junior|senior|graduate)",
+                                    raw) is not None
+        old = per.get((team, season, pid), (None, False))
+        best = min([x for x in (old[0], code) if x is not None], default=None)
+        per[(team, season, pid)] = (best, old[1] or rs)
+    want = {}
+    for (team, season, _), (code, rs) in per.items():
+        w = want.setdefault((team, season), {"members": 0, "unknown": 0, "redshirt": 0,
+                                             **{k.lower(): 0 for k in movement.CLASSES}})
+        w["members"] += 1
+        w["redshirt"] += rs
+        if code is None:
+            w["unknown"] += 1
+        else:
+            w[code.lower()] += 1
+    got = {(x.team, x.season): {k: x[k] for k in want[(x.team, x.season)]}
+           for x in movement.roster_class_mix(spark, sf).collect()}
+    assert got == want
