@@ -4,7 +4,6 @@ import os
 
 import duckdb
 import pytest
-from conftest import rows_of
 
 from turnstile.plans import fact, reports
 

@@ -56,7 +56,7 @@ def stratified_split(df: DataFrame, y: str = "win_pct", p: float = TRAIN_SHARE,
     sizes = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("__size"))
     starts = sizes.select("bin", "__size",
                           F.coalesce(F.sum("__size").over(
-                              __bin_window()), F.lit(0)).alias("__start"))
+                              _preceding_bins()), F.lit(0)).alias("__start"))
     train = (pos.join(F.broadcast(starts), "bin")
              .withColumn("in_training",
                          (F.col("__pos") - F.col("__start")) <= F.ceil(F.col("__size") * F.lit(p)))
@@ -65,7 +65,7 @@ def stratified_split(df: DataFrame, y: str = "win_pct", p: float = TRAIN_SHARE,
     return train.unionByName(unbinned)
 
 
-def __bin_window():
+def _preceding_bins():
     from pyspark.sql import Window
     # One row per bin (at most four): a single ordered window here is bounded.
     return Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
