@@ -92,3 +92,16 @@ def test_expand_copies_splits_hot_groups(spark):
     assert got["hot"] == list(range(1, 10_001)) and got["a"] == [1] and got["b"] == [1, 2, 3]
     spread = out.where("k = 'hot'").groupBy(F.spark_partition_id().alias("p")).count().count()
     assert spread > 1
+
+
+def test_measures_for_any_membership_table(spark):
+    # staff per department and quarter, invented for the test
+    rows = [("ops", "2024Q1", "e1"), ("ops", "2024Q1", "e2"), ("ops", "2024Q2", "e1"), ("ops", "2024Q2", "e3"),
+            ("ops", "2024Q4", "e3"), ("hr", "2024Q2", "e2"), ("hr", "2024Q2", None)]
+    df = spark.createDataFrame(rows, "dept string, quarter string, employee string")
+    order = (F.substring("quarter", 1, 4).cast("int") * 4 + F.substring("quarter", 6, 1).cast("int"))
+    m = members(df, group="dept", period="quarter", member="employee", period_order=order)
+    got = {(r.team, r.season): (r.roster_size, r.retention, r.experience)
+           for r in roster_measures(m).collect()}
+    assert got == {("ops", "2024Q1"): (2, None, 1.0), ("ops", "2024Q2"): (2, 0.5, 1.5),
+                   ("ops", "2024Q4"): (1, 1.0, 2.0), ("hr", "2024Q2"): (1, None, 2.0)}

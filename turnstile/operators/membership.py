@@ -21,17 +21,25 @@ from turnstile.functions.columns import season_start
 TEAM, SEASON, PLAYER = "team", "season", "player_id"
 
 
-def members(roster_entries: DataFrame) -> DataFrame:
+def members(roster_entries: DataFrame, group: str = TEAM, period: str = SEASON, member: str = PLAYER,
+            period_order=None) -> DataFrame:
     """Distinct (team, season, player_id) with a known player, plus ``season_start``.
 
     Repeated rows and a player listed twice in one team-season count once.
     Deduplication runs as a map-side partial aggregate before the shuffle.
+
+    Any membership table works: name its group, period and member columns
+    (departments, quarters and employees, say) and give ``period_order``, an
+    integer column expression that orders the periods; by default the start
+    year of a 'YYYY-YY' season label. Output columns always use the names
+    team, season, player_id and season_start, so every measure here applies.
     """
+    order = season_start(F.col(period)) if period_order is None else period_order
     return (roster_entries
-            .where(F.col(PLAYER).isNotNull())
-            .select(TEAM, SEASON, PLAYER)
-            .distinct()
-            .withColumn("season_start", season_start(SEASON)))
+            .where(F.col(member).isNotNull())
+            .select(F.col(group).alias(TEAM), F.col(period).alias(SEASON), F.col(member).alias(PLAYER),
+                    order.alias("season_start"))
+            .distinct())
 
 
 def player_history(m: DataFrame) -> DataFrame:
