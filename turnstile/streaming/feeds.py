@@ -168,6 +168,16 @@ def chosen_from_log(spark: SparkSession, state_dir: str) -> DataFrame:
     return best.select("team", "season", F.col("c.roster").alias("roster"))
 
 
+def publish(spark: SparkSession, log_dir: str, merge, table_dir: str) -> DataFrame:
+    """Write the merged log as a new version of a plain table; returns the published table.
+
+    ``merge`` is the table's reduce rule (``current_stats`` or ``merge_sizes``).
+    Readers of the published table see whole versions only.
+    """
+    replace_table(merge(_read_log(spark, log_dir)), table_dir)
+    return read_versioned(spark, table_dir)
+
+
 def publish_rosters(spark: SparkSession, state_dir: str, table_dir: str) -> DataFrame:
     """Write the rosters table from the merged candidates; returns the published table."""
     replace_table(roster_rows(chosen_from_log(spark, state_dir)), table_dir)
