@@ -58,3 +58,14 @@ def test_truncate_label(spark):
 def test_name_key_ignores_case_and_spacing(spark):
     keys = _col(spark, ["Zödar  Osley", " zödar osley ", "ZÖDAR OSLEY", "Other Name", None], name_key)
     assert keys[0] == keys[1] == keys[2] and keys[3] != keys[0] and keys[4] is None
+
+
+def test_row_label_and_era(spark):
+    from turnstile.functions.columns import label_era, round_metric, row_label
+    df = spark.createDataFrame([("Alpha", 2020, 14.125), ("Beta", 2021, None), (None, None, 1.0)],
+                               "team string, y int, v double")
+    out = df.select(row_label([("Team", "team"), ("Size", "v")]).alias("l"), label_era("y").alias("e"),
+                    round_metric("v", 2).alias("r")).collect()
+    assert [r.l for r in out] == ["Team: Alpha\nSize: 14.125", "Team: Beta\nSize: NA", "Team: NA\nSize: 1.0"]
+    assert [r.e for r in out] == ["pre", "post", None]
+    assert [r.r for r in out] == [14.12, None, 1.0]  # half to even
