@@ -139,7 +139,7 @@ def test_build_all_tables_twice_gives_the_same_tables(spark, league_dir):
 
 
 def test_reports_from_stored_tables_equal_direct_reports(spark, league_dir):
-    from turnstile.plans.tables_job import REPORT_JOBS, build_all_tables, build_report_tables
+    from turnstile.plans.tables_job import REPORT_JOBS, TENURE_REPORT_JOBS, build_all_tables, build_report_tables
     from turnstile.sources.tables import read_versioned
     out = tempfile.mkdtemp(prefix="built-")
     build_all_tables(spark, league_dir, out)
@@ -149,3 +149,7 @@ def test_reports_from_stored_tables_equal_direct_reports(spark, league_dir):
         stored = read_versioned(spark, f"{out}/reports/{name}")
         direct = REPORT_JOBS[name](spark, league_dir)
         assert rows_of(stored, direct.columns) == rows_of(direct), name
+    for name, job in TENURE_REPORT_JOBS.items():
+        stored = read_versioned(spark, f"{out}/reports/{name}")
+        direct = job(spark, league_dir)
+        assert rows_of(stored, direct.columns) == rows_of(direct), name

@@ -180,8 +180,12 @@ def retention_change_by_team(spark: SparkSession, tables_dir: str, cutoff: int =
 
 # ---- tenure ----------------------------------------------------------------------
 
-def tenures_with_conference(spark: SparkSession, tables_dir: str,
-        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
+def tenures_with_conference(spark: SparkSession, tables_dir: str, teams: DataFrame | None = None,
+                            tenures: DataFrame | None = None) -> DataFrame:
+    """(player_id, team, num_seasons, conference): a stored tenure table when given
+    (it already carries the conference), else built from the roster feed."""
+    if tenures is not None:
+        return tenures.select("player_id", "team", "num_seasons", "conference")
     from turnstile.operators.membership import player_tenures
     m = members(read_table(spark, tables_dir, "roster_entries"))
     conf = conference_source(spark, tables_dir, teams)
@@ -189,9 +193,10 @@ def tenures_with_conference(spark: SparkSession, tables_dir: str,
 
 
 def tenure_histogram(spark: SparkSession, tables_dir: str,
-        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
+        fact: DataFrame | None = None, teams: DataFrame | None = None,
+        tenures: DataFrame | None = None) -> DataFrame:
     """Players per number of seasons with one team, at every scope; empty inner bins count 0."""
-    t = tenures_with_conference(spark, tables_dir, teams=teams)
+    t = tenures_with_conference(spark, tables_dir, teams, tenures)
     g = scoped(t, [F.count(F.lit(1)).alias("players")], extra=["num_seasons"])
     bounds = g.groupBy("scope", "name").agg(F.min("num_seasons").alias("lo"),
                                             F.max("num_seasons").alias("hi"))
@@ -206,25 +211,28 @@ def tenure_histogram(spark: SparkSession, tables_dir: str,
 
 
 def tenure_mean(spark: SparkSession, tables_dir: str,
-        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
+        fact: DataFrame | None = None, teams: DataFrame | None = None,
+        tenures: DataFrame | None = None) -> DataFrame:
     """Mean tenure per scope, rounded half to even to three decimals."""
-    t = tenures_with_conference(spark, tables_dir, teams=teams)
+    t = tenures_with_conference(spark, tables_dir, teams, tenures)
     out = scoped(t, [F.avg("num_seasons").alias("mean"), F.count(F.lit(1)).alias("rows")])
     return out.select("scope", "name", round_metric("mean", 3).alias("mean_tenure"), "rows")
 
 
 def tenure_median(spark: SparkSession, tables_dir: str,
-        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
+        fact: DataFrame | None = None, teams: DataFrame | None = None,
+        tenures: DataFrame | None = None) -> DataFrame:
     """Exact median tenure per scope (the mean of the middle pair for an even count)."""
-    t = tenures_with_conference(spark, tables_dir, teams=teams)
+    t = tenures_with_conference(spark, tables_dir, teams, tenures)
     out = scoped(t, [F.median("num_seasons").alias("median_tenure")])
     return out.select("scope", "name", F.col("median_tenure").cast("double").alias("median_tenure"))
 
 
 def approx_tenure_quantiles(spark: SparkSession, tables_dir: str,
-        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
+        fact: DataFrame | None = None, teams: DataFrame | None = None,
+        tenures: DataFrame | None = None) -> DataFrame:
     """Approximate tenure quartiles and 90th percentile nationally and per conference."""
-    t = tenures_with_conference(spark, tables_dir, teams=teams)
+    t = tenures_with_conference(spark, tables_dir, teams, tenures)
     out = scoped(t, [F.count(F.lit(1)).alias("n"),
                      F.percentile_approx("num_seasons", [0.25, 0.5, 0.75, 0.9], 10000).alias("q")],
                  levels=("national", "conference"))

@@ -81,17 +81,28 @@ REPORT_JOBS = {
 }
 
 
+TENURE_REPORT_JOBS = {
+    "tenure_histogram": reports.tenure_histogram,
+    "tenure_mean": reports.tenure_mean,
+    "tenure_median": reports.tenure_median,
+    "approx_tenure_quantiles": reports.approx_tenure_quantiles,
+}
+
+
 def build_report_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> list[str]:
-    """Write every report table from the stored fact and team tables (built first).
+    """Write every report table from the stored fact, team and tenure tables (built first).
 
-    Reports then read a team-season table instead of recomputing membership
+    Reports then read small stored tables instead of recomputing membership
     measures from the feeds and re-parsing directory pages for each report.
     """
     stored_fact = read_built(spark, out_dir, "fact")
     stored_teams = read_built(spark, out_dir, "teams")
+    stored_tenures = read_built(spark, out_dir, "tenures")
     for name, job in REPORT_JOBS.items():
         replace_table(job(spark, tables_dir, fact=stored_fact, teams=stored_teams), f"{out_dir}/reports/{name}")
-    return list(REPORT_JOBS)
+    for name, job in TENURE_REPORT_JOBS.items():
+        replace_table(job(spark, tables_dir, tenures=stored_tenures), f"{out_dir}/reports/{name}")
+    return list(REPORT_JOBS) + list(TENURE_REPORT_JOBS)
 
 
 def main(argv: list[str] | None = None) -> None:
