@@ -105,3 +105,12 @@ def test_measures_for_any_membership_table(spark):
            for r in roster_measures(m).collect()}
     assert got == {("ops", "2024Q1"): (2, None, 1.0), ("ops", "2024Q2"): (2, 0.5, 1.5),
                    ("ops", "2024Q4"): (1, 1.0, 2.0), ("hr", "2024Q2"): (1, None, 2.0)}
+
+
+def test_loess_matches_hand_computed_series(spark):
+    from turnstile.operators.loess import loess
+    xs = list(range(2014, 2025))
+    ys = [14, 14.5, 14.25, 15, 14.75, 15, 15.5, 16, 15.25, 15.5, 16.5]
+    df = spark.createDataFrame([(1, float(a), float(b)) for a, b in zip(xs, ys)], "s int, x double, y double")
+    got = {r.idx: r.fitted for r in loess(df, ["s"]).collect()}
+    assert round(got[0], 6) == 14.057180 and round(got[79], 6) == 16.234050

@@ -44,3 +44,36 @@ def test_page_parse_reads_only_key_columns_and_html(spark, sf):
     schemas = [line.strip() for line in text.splitlines() if "ReadSchema" in line]
     assert schemas == ["ReadSchema: struct<page_id:bigint,team:string,season:string,attempt:int,"
                        "fetched_at:timestamp,html:string>"]
+
+
+JOB_NAMES = {
+    "directory": ["build_team_dimension", "assemble_directory_job", "resolve_team_websites", "conference_palette",
+                  "team_picker_labels"],
+    "rosters": ["build_roster_url_manifest", "build_rosters", "extract_page_tables", "report_failed_captures",
+                "roster_header_inventory", "capture_coverage_by_team", "assign_name_player_ids",
+                "retention_from_captures"],
+    "fact": ["build_team_season_fact", "merge_stat_corrections", "build_player_tenures", "player_experience",
+             "team_member_lists", "roster_churn_by_team_season", "previous_season_links", "shared_name_players",
+             "validate_roster_feed", "stats_roster_reconciliation", "player_career_summary"],
+    "reports": ["roster_size_by_season", "roster_size_by_conference", "roster_size_by_team", "retention_by_season",
+                "retention_by_conference_season", "retention_by_team_season", "retention_by_era",
+                "retention_season_team_grid", "retention_matrix_wide", "top_retention_teams_by_conference",
+                "retention_change_by_team", "tenure_histogram", "tenure_mean", "tenure_median",
+                "approx_tenure_quantiles", "approx_players_by_conference_season", "outcome_scatter_points",
+                "experience_vs_win", "minutes_returning_vs_win", "points_returning_vs_win",
+                "conference_season_report", "era_comparison_by_conference", "season_domain"],
+    "curves": ["retention_trend_curves", "roster_size_trend_curve"],
+    "model": ["win_model_stratified_split"],
+    "movement": ["transfer_flows", "roster_class_mix"],
+}
+
+
+def test_no_pairs_joins_or_row_python_in_any_job(spark, data_root):
+    import importlib
+    tables_dir = os.path.join(data_root, "sf0.001")
+    for module, names in JOB_NAMES.items():
+        mod = importlib.import_module(f"turnstile.plans.{module}")
+        for name in names:
+            plan = _plan(getattr(mod, name)(spark, tables_dir))
+            for banned in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+                assert banned not in plan, (name, banned)

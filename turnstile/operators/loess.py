@@ -1,8 +1,8 @@
 """Local quadratic regression (LOESS) trend curves as a Spark job.
 
 For each series, a grid of evaluation points x0 spans its range. Every
-point is paired with the series' grid (a fixed number of grid points, so
-the pairing grows linearly with the points), distances are ranked per
+point row is expanded over the series' grid (a fixed number of grid points,
+so the rows grow linearly with the points), distances are ranked per
 (series, x0) to find the bandwidth h = q-th smallest distance with
 q = floor(span * n), tricube weights (1 - (d/h)^3)^3 apply for d < h, and
 the weighted least-squares quadratic in (x - x0) is solved from eight
@@ -24,22 +24,20 @@ def loess(points: DataFrame, keys: list[str], x: str = "x", y: str = "y",
     """Smoothed curve per series: keys, idx (0..grid-1), x (the grid value), fitted."""
     pts = (points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
            .select(*keys, F.col(x).cast("double").alias("px"), F.col(y).cast("double").alias("py")))
-    stats = pts.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.min("px").alias("lo"),
-                                   F.max("px").alias("hi"))
+    # Series size and range come from a window over the series, and every point row
+    # is expanded over the grid positions: no join, so a single (constant-key)
+    # series never turns into a cross product.
+    series = Window.partitionBy(*keys)
+    stats = (pts.withColumn("n", F.count(F.lit(1)).over(series))
+             .withColumn("lo", F.min("px").over(series))
+             .withColumn("hi", F.max("px").over(series)))
     step = (F.col("hi") - F.col("lo")) / F.lit(max(grid - 1, 1))
-    grid_df = stats.select(*keys, "n", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("idx"),
-                           "lo", "hi", step.alias("step"))
-    grid_df = grid_df.select(*keys, "n", F.col("idx").cast("int").alias("idx"),
-                             F.when(F.col("idx") == grid - 1, F.col("hi"))
-                             .otherwise(F.col("lo") + F.col("idx") * F.col("step")).alias("x0"))
-    # Series keys may be null (a national series has no name): match them null-safely.
-    g, p = grid_df.alias("g"), pts.alias("p")
-    cond = None
-    for k in keys:
-        c = F.col(f"g.{k}").eqNullSafe(F.col(f"p.{k}"))
-        cond = c if cond is None else cond & c
-    pairs = (g.join(p, cond)
-             .select(*[F.col(f"g.{k}").alias(k) for k in keys], "n", "idx", "x0", "px", "py")
+    expanded = stats.select(*keys, "n", "px", "py", "lo", "hi",
+                            F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("idx"))
+    pairs = (expanded
+             .select(*keys, "n", F.col("idx").cast("int").alias("idx"), "px", "py",
+                     F.when(F.col("idx") == grid - 1, F.col("hi"))
+                     .otherwise(F.col("lo") + F.col("idx") * step).alias("x0"))
              .withColumn("d", F.abs(F.col("px") - F.col("x0"))))
     q = F.floor(F.col("n") * F.lit(span))
     part = Window.partitionBy(*keys, "idx")
@@ -56,7 +54,7 @@ def loess(points: DataFrame, keys: list[str], x: str = "x", y: str = "y",
         F.sum(wu * F.col("u") * F.col("u") * F.col("u")).alias("s4"),
         F.sum(F.col("w") * F.col("py")).alias("t0"), F.sum(wu * F.col("py")).alias("t1"),
         F.sum(wu * F.col("u") * F.col("py")).alias("t2"),
-        F.count_distinct(F.when(F.col("w") > 0, F.col("px"))).alias("nd"))
+        F.size(F.collect_set(F.when(F.col("w") > 0, F.col("px")))).alias("nd"))
     s0, s1, s2, s3, s4 = (F.col(c) for c in ("s0", "s1", "s2", "s3", "s4"))
     t0, t1, t2 = (F.col(c) for c in ("t0", "t1", "t2"))
     quad = F.try_divide(_det3(t0, s1, s2, t1, s2, s3, t2, s3, s4), _det3(s0, s1, s2, s1, s2, s3, s2, s3, s4))
