@@ -295,9 +295,8 @@ def _studied_conferences(spark: SparkSession, tables_dir: str, teams: DataFrame
 
 def _inner_seasons(f: DataFrame) -> DataFrame:
     """Fact rows without the first and last season present (by start year)."""
-    lo = f.agg(F.min("season_start")).scalar()
-    hi = f.agg(F.max("season_start")).scalar()
-    return f.where((F.col("season_start") > lo) & (F.col("season_start") < hi))
+    bounds = f.agg(F.struct(F.min("season_start").alias("lo"), F.max("season_start").alias("hi"))).scalar()
+    return f.where((F.col("season_start") > bounds["lo"]) & (F.col("season_start") < bounds["hi"]))
 
 
 def experience_vs_win(spark: SparkSession, tables_dir: str, first: int = 2018, last: int = 2023,
