@@ -211,3 +211,14 @@ def test_class_mix_equal_python(spark, sf):
     got = {(x.team, x.season): {k: x[k] for k in want[(x.team, x.season)]}
            for x in movement.roster_class_mix(spark, sf).collect()}
     assert got == want
+
+
+def test_returning_lines_use_inner_seasons(spark, sf):
+    f = fact.fact_with_conference(spark, sf).toPandas()
+    inner = f[(f.season_start > f.season_start.min()) & (f.season_start < f.season_start.max())]
+    for x, job in (("min_returning", reports.minutes_returning_vs_win), ("pts_returning", reports.points_returning_vs_win)):
+        pairs = inner.dropna(subset=[x, "win_pct"])
+        slope, icpt = np.polyfit(pairs[x], pairs.win_pct, 1)
+        got = {(r.scope, r.conference): r for r in job(spark, sf).collect()}
+        assert got[("all", None)].n == len(pairs)
+        assert abs(got[("all", None)].slope - slope) < 1e-9 and abs(got[("all", None)].intercept - icpt) < 1e-9
