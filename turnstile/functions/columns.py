@@ -84,6 +84,7 @@ def drop_last_word(c: ColumnOrName) -> Column:
 
 
 def blank_to_null(c: ColumnOrName) -> Column:
+    """Null for empty or space-only strings, the value otherwise."""
     c = _c(c)
     return F.when(F.trim(c) != "", c)
 
@@ -96,6 +97,7 @@ def force_https(c: ColumnOrName) -> Column:
 
 
 def ensure_trailing_slash(c: ColumnOrName) -> Column:
+    """Append '/' unless the value already ends with one."""
     c = _c(c)
     return F.when(c.endswith("/"), c).otherwise(F.concat(c, F.lit("/")))
 

@@ -26,6 +26,7 @@ ROSTER_FIELDS = [f for f, _, _ in FIELD_RULES]
 
 
 def header_matches(h: Column, include: list[str], exclude: list[str]) -> Column:
+    """True when the lower-cased header contains one of ``include`` and none of ``exclude``."""
     low = F.lower(h)
     cond = F.lit(False)
     for k in include:
@@ -59,4 +60,5 @@ def field_value(headers: Column, cells: Column, include: list[str], exclude: lis
 
 
 def harmonized_fields(headers: Column, cells: Column, rules=FIELD_RULES) -> list[Column]:
+    """One column per roster field, each the first matching non-null cell of the row."""
     return [field_value(headers, cells, inc, exc).alias(field) for field, inc, exc in rules]

@@ -52,6 +52,7 @@ def team_season_fact(roster_entries: DataFrame, player_stats: DataFrame,
 
 
 def fact_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The team-season fact built from the roster feed, the stats feed and the outcomes of ``tables_dir``."""
     return team_season_fact(read_table(spark, tables_dir, "roster_entries"),
                             read_table(spark, tables_dir, "player_stats"),
                             read_table(spark, tables_dir, "outcomes"))

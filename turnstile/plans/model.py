@@ -72,6 +72,7 @@ def _preceding_bins():
 
 
 def coefficients_frame(spark: SparkSession, rows: DataFrame, y: str = "win_pct") -> DataFrame:
+    """Coefficient table (term, estimate, std_error, t_value, p_value) of win share on the three roster measures."""
     fit = fit_ols(rows, y, PREDICTORS)
     sse = residual_summary(rows, fit, y, want_quantiles=False)["sse"] if fit.ok else None
     schema = T.StructType([T.StructField("term", T.StringType()), T.StructField("estimate", T.DoubleType()),
@@ -81,6 +82,7 @@ def coefficients_frame(spark: SparkSession, rows: DataFrame, y: str = "win_pct")
 
 
 def fit_statistics_frame(spark: SparkSession, rows: DataFrame, y: str = "win_pct") -> DataFrame:
+    """One-row fit summary: n, df, R squared, adjusted R squared, residual standard error, F test and residual quartiles."""
     fit = fit_ols(rows, y, PREDICTORS)
     k = len(PREDICTORS)
     n, df = fit.n, fit.n - k - 1

@@ -74,6 +74,7 @@ def class_code(c) -> F.Column:
 
 
 def is_redshirt(c) -> F.Column:
+    """True for class spellings with a redshirt prefix ('R-Fr.', 'RS Sr.'); false for other spellings and for null."""
     raw = F.lower(F.regexp_replace(F.trim(c), r"[.\s]", ""))
     return F.coalesce(raw.rlike(r"^(r-|rs-|rs|r)(fr|so|jr|sr|gr|freshman|sophomore|junior|senior|graduate)"),
                       F.lit(False))

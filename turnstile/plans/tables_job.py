@@ -106,6 +106,7 @@ def build_report_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> l
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Command line: build the core tables, then the report tables."""
     from turnstile.session import build_session
 
     p = argparse.ArgumentParser(description=__doc__.splitlines()[0])

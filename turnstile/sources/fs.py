@@ -17,6 +17,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the file system that holds it."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -42,6 +43,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:
+    """Contents of a small text file, or None if it does not exist."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return None
@@ -60,6 +62,7 @@ def read_text(spark: SparkSession, path: str) -> str | None:
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Sorted names of the entries of a folder; empty if the folder does not exist."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []

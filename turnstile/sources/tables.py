@@ -80,12 +80,14 @@ SCHEMAS: dict[str, T.StructType] = {
 
 
 def nullable_schema(schema: T.StructType) -> T.StructType:
+    """The same schema with every field nullable, as Parquet readers report it."""
     # Parquet readers report every column as nullable; keep the types fixed
     # and let the promises about nulls be checked by the jobs that rely on them.
     return T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
 
 
 def table_path(base_dir: str, name: str) -> str:
+    """Path of a named table in a folder of tables: <folder>/<name>.parquet."""
     return os.path.join(base_dir, f"{name}.parquet")
 
 
@@ -151,6 +153,7 @@ _POINTER = "_CURRENT"
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
+    """Name of the version a table currently points to, or None if it was never written."""
     text = fs.read_text(spark, f"{table_dir}/{_POINTER}")
     return text.strip() if text else None
 

@@ -134,6 +134,7 @@ def merge_sizes(log: DataFrame) -> DataFrame:
 
 
 def read_roster_sizes(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Current roster size per team-season from the stream log."""
     return merge_sizes(_read_log(spark, table_dir))
 
 
@@ -164,6 +165,7 @@ def merge_candidates(log: DataFrame) -> DataFrame:
 
 
 def chosen_from_log(spark: SparkSession, state_dir: str) -> DataFrame:
+    """The chosen roster table of each team-season from the capture log."""
     best = merge_candidates(_read_log(spark, state_dir))
     return best.select("team", "season", F.col("c.roster").alias("roster"))
 
