@@ -222,3 +222,40 @@ def test_returning_lines_use_inner_seasons(spark, sf):
         got = {(r.scope, r.conference): r for r in job(spark, sf).collect()}
         assert got[("all", None)].n == len(pairs)
         assert abs(got[("all", None)].slope - slope) < 1e-9 and abs(got[("all", None)].intercept - icpt) < 1e-9
+
+
+def test_transfer_share_by_era_equals_python(spark, sf):
+    import pyarrow.parquet as pq
+
+    from turnstile.plans import movement
+    from turnstile.plans.directory import team_conferences
+    from turnstile.sources.tables import read_table
+    conf = {r.team: r.conference for r in team_conferences(read_table(spark, sf, "listing_pages")).collect()}
+    r = pq.read_table(os.path.join(sf, "roster_entries.parquet")).to_pandas()
+    r = r[r.player_id.notna()]
+    by_player, roster = {}, {}
+    for pid, season, team in zip(r.player_id.astype("int64"), r.season, r.team):
+        by_player.setdefault(pid, {}).setdefault(season, set()).add(team)
+        roster.setdefault((team, season), set()).add(pid)
+    incoming = {}
+    for pid, seasons in by_player.items():
+        order = sorted(seasons, key=lambda s: int(s[:4]))
+        for prev, cur in zip(order, order[1:]):
+            if seasons[prev] - seasons[cur]:
+                for b in seasons[cur] - seasons[prev]:
+                    incoming.setdefault((b, cur), set()).add(pid)
+    first = min(int(s[:4]) for _, s in roster)
+    groups = {}
+    for (team, season), players in roster.items():
+        y = int(season[:4])
+        if y <= first:
+            continue
+        era = "pre" if y < 2021 else "post"
+        share = len(incoming.get((team, season), ())) / len(players)
+        for key in (("national", None, era), ("conference", conf.get(team), era)):
+            groups.setdefault(key, []).append(share)
+    got = {(x.scope, x.conference, x.era): (x.team_seasons, x.transfer_share)
+           for x in movement.transfer_share_by_era(spark, sf).collect()}
+    assert set(got) == set(groups)
+    for k, v in groups.items():
+        assert got[k][0] == len(v) and abs(got[k][1] - sum(v) / len(v)) < 1e-12

@@ -64,7 +64,7 @@ JOB_NAMES = {
                 "conference_season_report", "era_comparison_by_conference", "season_domain"],
     "curves": ["retention_trend_curves", "roster_size_trend_curve"],
     "model": ["win_model_stratified_split"],
-    "movement": ["transfer_flows", "roster_class_mix"],
+    "movement": ["transfer_flows", "roster_class_mix", "transfer_share_by_era"],
 }
 
 

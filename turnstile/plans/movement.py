@@ -96,3 +96,32 @@ def roster_class_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count(F.when(F.col("cls").isNull(), True)).alias("unknown"),
                  F.count(F.when(F.col("rs"), True)).alias("redshirt"))
             .withColumn("season_start", F.substring("season", 1, 4).try_cast("int")))
+
+
+def transfer_share_by_era(spark: SparkSession, tables_dir: str, cutoff: int = 2021) -> DataFrame:
+    """Share of each roster that arrived from another team, before and after the rule change.
+
+    Per team-season: players who joined the team from another team since their
+    previous observed season, divided by the roster size. The first season of
+    the feed is left out (nobody has a previous season there yet). Unweighted
+    means over team-seasons per era, nationally and per conference (teams
+    outside the dimension form a null group).
+    Columns: scope, conference, era, team_seasons, transfer_share.
+    """
+    from turnstile.operators.membership import previous_season_links
+    from turnstile.plans.reports import scoped
+
+    m = members(read_table(spark, tables_dir, "roster_entries"))
+    sizes = previous_season_links(m).select("team", "season", "season_start", "roster_size")
+    first = m.agg(F.min("season_start")).scalar()
+    incoming = (transfers(m).select(F.col("to_team").alias("team"), "season", "player_id").distinct()
+                .groupBy("team", "season").agg(F.count(F.lit(1)).alias("incoming")))
+    conf = team_conferences(read_table(spark, tables_dir, "listing_pages"))
+    per_ts = (sizes.where(F.col("season_start") > first)
+              .join(incoming, ["team", "season"], "left")
+              .join(conf, "team", "left")
+              .withColumn("share", F.coalesce("incoming", F.lit(0)) / F.col("roster_size"))
+              .withColumn("era", F.when(F.col("season_start") < cutoff, "pre").otherwise("post")))
+    out = scoped(per_ts, [F.count(F.lit(1)).alias("team_seasons"), F.avg("share").alias("transfer_share")],
+                 levels=("national", "conference"), extra=["era"])
+    return out.select("scope", F.col("name").alias("conference"), "era", "team_seasons", "transfer_share")
