@@ -153,3 +153,13 @@ def test_reports_from_stored_tables_equal_direct_reports(spark, league_dir):
         stored = read_versioned(spark, f"{out}/reports/{name}")
         direct = job(spark, league_dir)
         assert rows_of(stored, direct.columns) == rows_of(direct), name
+
+
+def test_table_job_command_line(spark, league_dir, capsys):
+    from turnstile.plans.tables_job import main
+    from turnstile.sources.tables import read_versioned
+    out = tempfile.mkdtemp(prefix="cli-")
+    main(["--tables", league_dir, "--out", out])
+    printed = capsys.readouterr().out
+    assert "fact:" in printed and "report retention_by_era: written" in printed
+    assert read_versioned(spark, f"{out}/fact").count() == 12
