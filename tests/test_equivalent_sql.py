@@ -5,7 +5,7 @@ import os
 import duckdb
 import pytest
 
-from turnstile.plans import fact, reports
+from turnstile.plans import fact, movement, reports
 
 TABLES = ["roster_entries", "player_stats", "outcomes"]
 
@@ -23,6 +23,7 @@ CASES = [
     ("retention_by_season", reports.retention_by_season, reports.RETENTION_BY_SEASON_SQL),
     ("retention_season_team_grid", reports.retention_season_team_grid, reports.RETENTION_SEASON_TEAM_GRID_SQL),
     ("season_domain", reports.season_domain, reports.SEASON_DOMAIN_SQL),
+    ("roster_class_mix", movement.roster_class_mix, movement.ROSTER_CLASS_MIX_SQL),
 ]
 
 

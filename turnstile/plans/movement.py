@@ -125,3 +125,30 @@ def transfer_share_by_era(spark: SparkSession, tables_dir: str, cutoff: int = 20
     out = scoped(per_ts, [F.count(F.lit(1)).alias("team_seasons"), F.avg("share").alias("transfer_share")],
                  levels=("national", "conference"), extra=["era"])
     return out.select("scope", F.col("name").alias("conference"), "era", "team_seasons", "transfer_share")
+
+
+# ---- the same result stated in SQL (DuckDB, tables registered as views under their names) ----
+
+ROSTER_CLASS_MIX_SQL = """
+WITH r AS (
+  SELECT team, season, player_id, lower(regexp_replace(trim(class_year), '[.\\s]', '', 'g')) AS raw
+  FROM roster_entries WHERE player_id IS NOT NULL),
+c AS (
+  SELECT team, season, player_id,
+         CASE regexp_replace(raw, '^(r-|rs-|rs|r)([a-z])', '\\2')
+           WHEN 'fr' THEN 'FR' WHEN 'freshman' THEN 'FR'
+           WHEN 'so' THEN 'SO' WHEN 'soph' THEN 'SO' WHEN 'sophomore' THEN 'SO'
+           WHEN 'jr' THEN 'JR' WHEN 'junior' THEN 'JR'
+           WHEN 'sr' THEN 'SR' WHEN 'senior' THEN 'SR'
+           WHEN 'gr' THEN 'GR' WHEN 'grad' THEN 'GR' WHEN 'graduate' THEN 'GR' END AS code,
+         coalesce(regexp_matches(raw, '^(r-|rs-|rs|r)(fr|so|jr|sr|gr|freshman|sophomore|junior|senior|graduate)'),
+                  false) AS rs
+  FROM r),
+m AS (SELECT team, season, player_id, min(code) AS code, bool_or(rs) AS rs FROM c GROUP BY ALL)
+SELECT team, season, count(*) AS members,
+       count(*) FILTER (WHERE code = 'FR') AS fr, count(*) FILTER (WHERE code = 'SO') AS so,
+       count(*) FILTER (WHERE code = 'JR') AS jr, count(*) FILTER (WHERE code = 'SR') AS sr,
+       count(*) FILTER (WHERE code = 'GR') AS gr, count(*) FILTER (WHERE code IS NULL) AS unknown,
+       count(*) FILTER (WHERE rs) AS redshirt, TRY_CAST(substr(season, 1, 4) AS INTEGER) AS season_start
+FROM m GROUP BY team, season
+"""
