@@ -59,8 +59,16 @@ class Words:
     word; ``first[i]:first[i + 1]``: the words of text i; ``codes``: fingerprints.
     """
 
-    def __init__(self, data, starts, ends, first, codes):
-        self.data, self.starts, self.ends, self.first, self.codes = data, starts, ends, first, codes
+    def __init__(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: np.ndarray):
+        self.data, self.starts, self.ends, self.first = data, starts, ends, first
+        power, self._inverse = _power(len(data) + 1)
+        self._total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_CODE[data] * power[:len(data)], out=self._total[1:])
+        self.codes = self.fingerprints(starts, ends)
+
+    def fingerprints(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Fingerprints of byte ranges."""
+        return mix((self._total[ends] - self._total[starts]) * self._inverse[starts])
 
     @property
     def counts(self) -> np.ndarray:
@@ -108,11 +116,7 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = ALPHANUMERIC, lower: b
     last = at[1:][filled] - 1
     end[last] |= inside[last]
     starts, ends = np.flatnonzero(begin), np.flatnonzero(end) + 1
-    power, inverse = _power(len(data) + 1)
-    total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODE[data] * power[:len(data)], out=total[1:])
-    codes = mix((total[ends] - total[starts]) * inverse[starts])
-    return Words(data, starts, ends, np.searchsorted(starts, at), codes)
+    return Words(data, starts, ends, np.searchsorted(starts, at))
 
 
 def shingles(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
