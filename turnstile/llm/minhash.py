@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-_ODD = np.random.default_rng(97).integers(1, 1 << 62, 1024, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+ODD = np.random.default_rng(97).integers(1, 1 << 62, 1024, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def signatures(shingles: np.ndarray, first: np.ndarray, size: int) -> np.ndarray:
@@ -14,5 +14,5 @@ def signatures(shingles: np.ndarray, first: np.ndarray, size: int) -> np.ndarray
     if len(filled):
         at = first[:-1][filled]
         for k in range(size):
-            out[filled, k] = np.minimum.reduceat(((shingles * _ODD[k]) >> np.uint64(32)).astype(np.uint32), at)
+            out[filled, k] = np.minimum.reduceat(((shingles * ODD[k]) >> np.uint64(32)).astype(np.uint32), at)
     return out
