@@ -75,7 +75,11 @@ class SubwordEncoder:
         return np.concatenate(ids)[ragged(starts, lengths)], lengths
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All ids; where each word's ids begin; the first word of each text (both with a final end)."""
+        """All ids; where each word's ids begin; the first word of each text (both with a final end).
+
+        The words are left in ``words``, their distinct fingerprints in ``keys``, and in ``which`` each word's
+        position among those.
+        """
         special = any(t.encode() in text_bytes(texts)[0].tobytes() for t in self.special)
         words = split_words(texts, NOT_SPACE, self.lower, punctuation=self.punctuation and not special)
         distinct = pa.array(words.codes).dictionary_encode()
@@ -94,5 +98,6 @@ class SubwordEncoder:
             self.length = np.concatenate((self.length, lengths))
             self.ids = np.concatenate((self.ids, found))
         slot = slots[which]
+        self.words, self.keys, self.which = words, keys, which
         lengths = self.length[slot]
         return self.ids[ragged(self.start[slot], lengths)], np.concatenate(([0], np.cumsum(lengths))), words.first
