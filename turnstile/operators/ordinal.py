@@ -2,7 +2,7 @@
 
 ``Window.orderBy(...)`` with no partition runs the whole table through one
 task. Here the table is range-partitioned on the order, each partition
-numbers its own rows, and a per-partition count table (one row per
+numbers its own rows and writes them, and a per-partition count table (one row per
 partition, so its size is bounded by the partition count) supplies the
 offsets through a broadcast join.
 """
@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from turnstile.sources.tables import new_folder
+
 
 def add_ordinal(df: DataFrame, order: list[Column | str], name: str = "ordinal",
                 partitions: int | None = None) -> DataFrame:
@@ -23,14 +25,14 @@ def add_ordinal(df: DataFrame, order: list[Column | str], name: str = "ordinal",
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    # Range partitioning samples its input in a job of its own; with adaptive execution
-    # that job reads the materialized output of the upstream shuffle stages instead of
-    # re-running them, and the counts reuse the same range exchange.
     ranged = df.repartitionByRange(max(1, n), *cols).sortWithinPartitions(*cols)
-    tagged = (ranged
-              .withColumn("__part", F.spark_partition_id())
-              .withColumn("__local", F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("long"), 33)))
+    # Range partitioning samples its input, so a second shuffle of the same rows may cut them elsewhere.
+    # The numbered rows are written once, and both the counts and the offsets refer to that copy.
+    path = new_folder(spark, "ordinal")
+    (ranged.withColumn("__part", F.spark_partition_id())
+     .withColumn("__local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
+     .write.parquet(path))
+    tagged = spark.read.parquet(path)
     counts = tagged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
     # One row per partition: a single-task window here is bounded by the partition count.
     offsets = counts.select(
