@@ -135,7 +135,10 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, vec_id: str = "vec
     asked = filed.where("is_query").select(F.explode("asked").alias("bucket"), "vec_id", "vector")
 
     def merged(found: DataFrame) -> DataFrame:
-        return found.groupBy("query_id").agg(F.slice(F.array_sort(F.array_distinct(F.flatten(F.collect_list("found")))), 1, k).alias("found"))
+        # the same vector, found in several tables, has the same score each time and so stands side by side
+        ranked = found.groupBy("query_id").agg(F.array_sort(F.flatten(F.collect_list("found"))).alias("found"))
+        once = F.filter("found", lambda x, i: (i == 0) | (x["vec_id"] != F.get("found", i - 1)["vec_id"]))
+        return ranked.select("query_id", F.slice(once, 1, k).alias("found"))
 
     near = stored(merged(_search(filed, asked, k, size)), "neighbours")
     short = filed.where("is_query").join(near.where(F.size("found") >= k), F.col("vec_id") == F.col("query_id"), "left_anti")
