@@ -30,7 +30,7 @@ def training_features(docs: DataFrame, labels: DataFrame, label: str, most: int,
     """Labels, features and where each document's begin, for at most ``most`` labelled documents.
 
     The documents are those whose ids have the smallest hashes. A document with several labels has
-    the commoner one, and is left out if they balance. Repeated rows of ``docs`` all count.
+    the commoner one, and is left out if they balance. Repeated rows of ``docs`` count, up to twice ``most`` in all.
     """
     chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg((2 * F.avg(label) - 1).alias("y")).where("y <> 0")

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from turnstile.llm.subwords import SubwordEncoder, tokenizer_json
-from turnstile.llm.words import column, text_blocks
+from turnstile.llm.words import BLOCK_BYTES, column, text_blocks
 from turnstile.sources.tables import read_table
 
 #: Tokens that a task gathers before it packs them.
@@ -130,7 +130,7 @@ def pack_documents(docs: DataFrame, text: str = "text", keep: list[str] | None =
             held = sum(len(p[4]) for p in pieces)
 
         for batch in batches:
-            for part in text_blocks(batch, "__text"):
+            for part in text_blocks(batch, "__text", 4 * BLOCK_BYTES):
                 ids, at, first = encoder.encode(part.column("__text"))
                 bounds = at[first]
                 rows.append(pa.Table.from_batches([part]).select(keep))
