@@ -189,14 +189,15 @@ def test_class_mix_equal_python(spark, sf):
     r = pq.read_table(os.path.join(sf, "roster_entries.parquet")).to_pandas()
     r = r[r.player_id.notna()]
     per = {}
-    for team, season, pid, c in zip(r.team, r.season, r.player_id, r.class_year):
+    for team, season, pid, c, at in zip(r.team, r.season, r.player_id, r.class_year, r.loaded_at):
         raw = re.sub(r"[.\s]", "", c.strip()).lower() if c is not None else None
         base = re.sub(r"^(r-|rs-|rs|r)(?=[a-z])", "", raw) if raw is not None else None
         code = codes.get(base) if base is not None else None
         rs = bool(raw) and re.match(r"^(r-|rs-|rs|r)(fr|so|jr|sr|gr|freshman|sophomore|junior|senior|graduate)",
                                     raw) is not None
         old = per.get((team, season, pid), (None, False))
-        best = min([x for x in (old[0], code) if x is not None], default=None)
+        new = (at, movement.CLASSES.index(code), code) if code is not None else None
+        best = max([x for x in (old[0], new) if x is not None], default=None)
         per[(team, season, pid)] = (best, old[1] or rs)
     want = {}
     for (team, season, _), (code, rs) in per.items():
@@ -207,7 +208,7 @@ def test_class_mix_equal_python(spark, sf):
         if code is None:
             w["unknown"] += 1
         else:
-            w[code.lower()] += 1
+            w[code[-1].lower()] += 1
     got = {(x.team, x.season): {k: x[k] for k in want[(x.team, x.season)]}
            for x in movement.roster_class_mix(spark, sf).collect()}
     assert got == want

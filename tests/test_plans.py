@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from turnstile.operators.membership import members
 from turnstile.plans import fact, reports, rosters
+from turnstile.sources.tables import read_table
 
 
 def _plan(df) -> str:
@@ -21,7 +23,14 @@ def test_fact_runs_without_python_and_prunes_columns(spark, sf):
     text = df._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "PythonUDF" not in text and "MapInArrow" not in text and "BatchEvalPython" not in text
-    # the roster feed is read for three columns only, with the null filter pushed to the scan
+    # the roster feed was read once, for the written member table
+    assert "roster_entries" not in text
+
+
+def test_member_table_prunes_columns_and_pushes_filters(spark, sf):
+    df = members(read_table(spark, sf, "roster_entries"))
+    text = df._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "ReadSchema: struct<team:string,season:string,player_id:bigint>" in text
     assert "IsNotNull(player_id)" in text
 

@@ -65,7 +65,7 @@ def _arrow_type(dt: T.DataType) -> pa.DataType:
 def parse_pages(pages: DataFrame, keep: list[str], html_col: str = "html", *,
                 tables: bool = True, row_links: bool = False,
                 block: tuple[str, str | None] | None = None,
-                class_of: str | None = None, min_partitions: int | None = None) -> DataFrame:
+                class_of: str | None = None) -> DataFrame:
     """Parse each page once.
 
     Output: the ``keep`` columns plus, as requested,
@@ -73,14 +73,12 @@ def parse_pages(pages: DataFrame, keep: list[str], html_col: str = "html", *,
     (array of link arrays, one per ``block=(tag, css_class)`` element) and
     ``id_class`` (class attribute of the ``tag#id`` element named by
     ``class_of``). Null html gives empty arrays and a null class.
-    ``min_partitions``: spread an input that arrives in fewer splits over this
-    many tasks before the CPU-bound parse (a large table already has enough).
+    Pages are parsed where they are read, so raw html is never shuffled; the
+    number of tasks follows from the splits of the stored table.
     """
     spark = pages.sparkSession
     ensure_workers_can_import(spark)
     src = pages.select(*keep, F.col(html_col).alias("__html"))
-    if min_partitions and not src.isStreaming and src.rdd.getNumPartitions() < min_partitions:
-        src = src.repartition(min_partitions)
     fields = [src.schema[c] for c in keep]
     out_fields = list(fields)
     if tables:
@@ -141,8 +139,7 @@ def page_table_rows(pages: DataFrame, key: str = "page_id") -> DataFrame:
     row); cells covered by colspan or rowspan repeat the value; pages without
     tables give nothing.
     """
-    parsed = parse_pages(pages.where(F.col("html").isNotNull()), [key],
-                         min_partitions=pages.sparkSession.sparkContext.defaultParallelism)
+    parsed = parse_pages(pages.where(F.col("html").isNotNull()), [key])
     return table_rows(parsed, [key]).select(key, "table_idx", "row_idx", "headers", "cells")
 
 

@@ -20,6 +20,15 @@ def pivot_metric(df: DataFrame, index: str, column: str, value: str,
     return g.agg(F.first(value))
 
 
+def metric_maps(df: DataFrame, index: str, column: str, value: str) -> DataFrame:
+    """A wide matrix of any width: one row per ``index`` value with a map from ``column`` values to ``value``.
+
+    Keys are in ascending order; cells with a null value stay, rows without a key have no cell.
+    """
+    cells = F.sort_array(F.collect_list(F.struct(column, value)))
+    return df.where(F.col(column).isNotNull()).groupBy(index).agg(F.map_from_entries(cells).alias(value))
+
+
 def unpivot_metric(wide: DataFrame, index: str, key_name: str, value_name: str) -> DataFrame:
     """Long form of a wide matrix: one row per (index, column), nulls kept."""
     cols = [c for c in wide.columns if c != index]

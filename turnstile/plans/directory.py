@@ -51,12 +51,12 @@ def directory_rows(listing_pages: DataFrame) -> DataFrame:
     'disabled'; stale pages after it never contribute (all pages if none is last).
     Columns: listing, page_no, page_id, row_idx, the directory columns, relative_link.
     """
-    parsed = parse_pages(listing_pages, ["page_id", "listing", "page_no"], row_links=True,
-                         class_of="a#dirTable_next")
-    w = Window.partitionBy("listing")
-    is_last = F.coalesce(F.col("id_class").contains("disabled"), F.lit(False))
-    pages = (parsed
-             .withColumn("last_page", F.min(F.when(is_last, F.col("page_no"))).over(w))
+    # The last page comes from page numbers and link classes alone, as one small row per listing,
+    # so the parsed tables of a listing are never gathered.
+    marks = parse_pages(listing_pages, ["listing", "page_no"], tables=False, class_of="a#dirTable_next")
+    last = marks.where(F.col("id_class").contains("disabled")).groupBy("listing").agg(F.min("page_no").alias("last_page"))
+    parsed = parse_pages(listing_pages, ["page_id", "listing", "page_no"], row_links=True)
+    pages = (parsed.join(last, "listing", "left")
              .where(F.col("last_page").isNull() | (F.col("page_no") <= F.col("last_page")))
              .select("page_id", "listing", "page_no", F.get("tables", 0).alias("t"))
              .where(F.col("t").isNotNull()))

@@ -27,6 +27,7 @@ from turnstile.sources.tables import (
     read_table,
     read_versioned,
     replace_table,
+    written,
 )
 
 FACT_COLUMNS = ["team", "season", "season_start", "roster_size", "retention", "experience",
@@ -41,8 +42,12 @@ def team_outcomes(outcomes: DataFrame) -> DataFrame:
 def team_season_fact(roster_entries: DataFrame, player_stats: DataFrame,
                      outcomes: DataFrame) -> DataFrame:
     """The fact table; joins meet at team-season grain except the stats-to-members join,
-    which is keyed on the full (team, season, player_id)."""
-    m = members(roster_entries)
+    which is keyed on the full (team, season, player_id).
+
+    The distinct members are written once: the roster feed is read and shuffled a single
+    time, and every measure starts from the much smaller member table.
+    """
+    m = written(members(roster_entries), "members")
     links = links_of(m)
     measures = roster_measures(m, links)
     shares = returning_shares(m, links, current_stats(player_stats))
@@ -185,6 +190,7 @@ def validate_roster_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 FEED_COLUMNS = [f.name for f in SCHEMAS["roster_entries"].fields]
 
 
+#: Copies of a repeated row that one task expands at a time.
 COPY_CHUNK = 4096
 
 
@@ -192,20 +198,15 @@ def expand_copies(counted: DataFrame, cols: list[str], copies: str = "copies",
                   chunk: int = COPY_CHUNK) -> DataFrame:
     """Re-expand (row, copies) into one row per copy with its number ``copy`` from 1.
 
-    Groups up to ``chunk`` copies expand where they are. A larger group (a row
-    repeated a huge number of times) is first cut into chunk rows, which are
-    spread round-robin over the cluster, and each chunk expands in its own task,
-    so no single task emits a hot group's copies.
+    Every group is cut into parts of at most ``chunk`` copies. Parts are dealt over the
+    cluster by a hash of the row and the part number, and expand there, so no single
+    task emits all copies of a row that is repeated a huge number of times.
     """
-    small = counted.where(F.col(copies) <= chunk).select(
-        *cols, F.explode(F.sequence(F.lit(1), F.col(copies).cast("int"))).alias("copy"))
-    big = counted.where(F.col(copies) > chunk).select(
-        *cols, copies, F.explode(F.sequence(F.lit(0), ((F.col(copies) - 1) / chunk).cast("int"))).alias("part"))
-    start = F.col("part") * chunk + 1
-    end = F.least((F.col("part") + 1) * chunk, F.col(copies)).cast("int")
+    parts = counted.select(*cols, copies, F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col(copies) - 1) / chunk))).alias("part"))
     n = int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = big.repartition(n).select(*cols, F.explode(F.sequence(start.cast("int"), end)).alias("copy"))
-    return small.unionByName(spread)
+    end = F.least((F.col("part") + 1) * chunk, F.col(copies))
+    return (parts.repartition(n, *cols, "part")
+            .select(*cols, F.explode(F.sequence(F.col("part") * chunk + 1, end)).alias("copy")))
 
 
 def tag_roster_problems(feed: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from turnstile.operators.ordinal import add_ordinal, exact_quantiles
 from turnstile.operators.regression import coefficient_rows, f_upper_p, fit_ols, residual_summary
 from turnstile.plans.fact import fact_source
-from turnstile.sources.tables import ensure_checkpoint_dir, new_folder, replace_table
+from turnstile.sources.tables import ensure_checkpoint_dir, replace_table
 
 PREDICTORS = ["pts_returning", "min_returning", "experience"]
 TERMS = ["intercept"] + PREDICTORS
@@ -115,7 +115,7 @@ def fit_statistics_frame(spark: SparkSession, rows: DataFrame, y: str = "win_pct
 def win_model_stratified_split(spark: SparkSession, tables_dir: str,
         fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Seeded 90/10 train-holdout split of team-seasons by win-share quartile bins."""
-    return stratified_split(model_rows(spark, tables_dir, fact=fact)).select("team", "season", "bin", "in_training")
+    return stratified_split(model_rows(spark, tables_dir, fact=fact).checkpoint()).select("team", "season", "bin", "in_training")
 
 
 def win_share_ols_coefficients(spark: SparkSession, tables_dir: str,
@@ -139,7 +139,7 @@ def win_model_train_and_predict(spark: SparkSession, tables_dir: str,
     When ``out_dir`` is given, coefficients, fit statistics and predictions are
     written there as tables.
     """
-    split = stratified_split(model_rows(spark, tables_dir)).checkpoint()  # fit and predictions share it
+    split = stratified_split(model_rows(spark, tables_dir).checkpoint()).checkpoint()  # fit and predictions share it
     train = split.where(F.col("in_training"))
     fit = fit_ols(train, "win_pct", PREDICTORS)
     holdout = split.where(~F.col("in_training"))
@@ -149,10 +149,3 @@ def win_model_train_and_predict(spark: SparkSession, tables_dir: str,
         replace_table(fit_statistics_frame(spark, train), f"{out_dir}/fit_statistics")
         replace_table(pred, f"{out_dir}/predictions")
     return pred
-
-
-def run_win_model(spark: SparkSession, tables_dir: str) -> str:
-    """Run the model script and return the folder holding its three result tables."""
-    out = new_folder(spark, "win-model")
-    win_model_train_and_predict(spark, tables_dir, out)
-    return out

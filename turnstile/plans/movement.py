@@ -84,11 +84,14 @@ def roster_class_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per team-season: members and how many are freshmen, sophomores, juniors, seniors,
     graduates, of unknown class, and redshirts, after normalising class spellings.
 
-    A player listed twice in a team-season counts once, with the smallest known class code.
+    A player listed twice in a team-season counts once, with the known class that was loaded last (the higher
+    one if both came at once).
     """
     r = read_table(spark, tables_dir, "roster_entries").where(F.col("player_id").isNotNull())
+    code = class_code(F.col("class_year"))
+    order = F.array_position(F.array(*[F.lit(k) for k in CLASSES]), code)
     per_member = (r.groupBy("team", "season", "player_id")
-                  .agg(F.min(class_code(F.col("class_year"))).alias("cls"),
+                  .agg(F.max(F.when(code.isNotNull(), F.struct("loaded_at", order.alias("order"), code.alias("cls"))))["cls"].alias("cls"),
                        F.max(is_redshirt(F.col("class_year"))).alias("rs")))
     counts = [F.count(F.when(F.col("cls") == k, True)).alias(k.lower()) for k in CLASSES]
     return (per_member.groupBy("team", "season")
@@ -131,10 +134,10 @@ def transfer_share_by_era(spark: SparkSession, tables_dir: str, cutoff: int = 20
 
 ROSTER_CLASS_MIX_SQL = """
 WITH r AS (
-  SELECT team, season, player_id, lower(regexp_replace(trim(class_year), '[.\\s]', '', 'g')) AS raw
+  SELECT team, season, player_id, loaded_at, lower(regexp_replace(trim(class_year), '[.\\s]', '', 'g')) AS raw
   FROM roster_entries WHERE player_id IS NOT NULL),
 c AS (
-  SELECT team, season, player_id,
+  SELECT team, season, player_id, loaded_at,
          CASE regexp_replace(raw, '^(r-|rs-|rs|r)([a-z])', '\\2')
            WHEN 'fr' THEN 'FR' WHEN 'freshman' THEN 'FR'
            WHEN 'so' THEN 'SO' WHEN 'soph' THEN 'SO' WHEN 'sophomore' THEN 'SO'
@@ -144,7 +147,9 @@ c AS (
          coalesce(regexp_matches(raw, '^(r-|rs-|rs|r)(fr|so|jr|sr|gr|freshman|sophomore|junior|senior|graduate)'),
                   false) AS rs
   FROM r),
-m AS (SELECT team, season, player_id, min(code) AS code, bool_or(rs) AS rs FROM c GROUP BY ALL)
+m AS (SELECT team, season, player_id, bool_or(rs) AS rs,
+             arg_max(code, epoch_us(loaded_at) * 8 + list_position(['FR', 'SO', 'JR', 'SR', 'GR'], code)) AS code
+      FROM c GROUP BY team, season, player_id)
 SELECT team, season, count(*) AS members,
        count(*) FILTER (WHERE code = 'FR') AS fr, count(*) FILTER (WHERE code = 'SO') AS so,
        count(*) FILTER (WHERE code = 'JR') AS jr, count(*) FILTER (WHERE code = 'SR') AS sr,

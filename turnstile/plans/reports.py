@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from turnstile.functions.columns import label_era, percent_fixed, percent_trimmed, round_metric
+from turnstile.functions.columns import label_era, percent_fixed, percent_trimmed, round_metric, row_label
 from turnstile.operators.membership import members
 from turnstile.operators.ordinal import add_ordinal
-from turnstile.operators.reshape import pivot_metric
+from turnstile.operators.reshape import metric_maps
 from turnstile.plans.directory import team_dimension
 from turnstile.plans.fact import (
     TEAM_SEASON_FACT_SQL,
@@ -80,10 +80,11 @@ def roster_size_by_conference(spark: SparkSession, tables_dir: str,
 
 
 def roster_size_by_team(spark: SparkSession, tables_dir: str,
-        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
-    """Average roster size of each studied team over all seasons, ranked within its conference."""
+        fact: DataFrame | None = None, teams: DataFrame | None = None,
+        seasons: list[str] | None = None) -> DataFrame:
+    """Average roster size of each studied team over all (or the given) seasons, ranked within its conference."""
     conf = conference_source(spark, tables_dir, teams)
-    f = fact_source(spark, tables_dir, fact).join(conf, "team", "inner")
+    f = in_seasons(fact_source(spark, tables_dir, fact), seasons).join(conf, "team", "inner")
     per = f.groupBy("conference", "team").agg(F.avg("roster_size").alias("avg_roster_size"))
     w = Window.partitionBy("conference").orderBy(F.desc("avg_roster_size"), "team")
     return per.select("conference", "team", "avg_roster_size",
@@ -142,13 +143,12 @@ def retention_season_team_grid(spark: SparkSession, tables_dir: str,
 
 def retention_matrix_wide(spark: SparkSession, tables_dir: str,
         fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
-    """Season-by-team retention matrix: one row per season, one column per team.
+    """Season-by-team retention matrix: one row per season, holding a map from team to retention.
 
-    One output column per team, so it is meant for a dashboard-sized league;
-    the long form is ``retention_season_team_grid``.
+    A map has no limit on the number of teams, as columns would. ``pivot_metric`` makes columns of chosen
+    teams; the long form is ``retention_season_team_grid``.
     """
-    f = fact_source(spark, tables_dir, fact)
-    return pivot_metric(f, "season", "team", "retention").orderBy("season")
+    return metric_maps(fact_source(spark, tables_dir, fact), "season", "team", "retention").orderBy("season")
 
 
 def top_retention_teams_by_conference(spark: SparkSession, tables_dir: str, k: int = 5,
@@ -242,11 +242,14 @@ def approx_tenure_quantiles(spark: SparkSession, tables_dir: str,
 
 def approx_players_by_conference_season(spark: SparkSession, tables_dir: str,
         fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
-    """Approximate distinct players per conference and season (HyperLogLog++, mergeable partials)."""
-    m = members(read_table(spark, tables_dir, "roster_entries"))
-    conf = conference_source(spark, tables_dir, teams)
-    return (m.join(conf, "team", "left").groupBy("conference", "season")
-            .agg(F.approx_count_distinct("player_id", 0.01).alias("players")))
+    """Approximate distinct players per conference and season.
+
+    The feed is sketched per team and season as it is read; only sketches are shuffled, joined and merged.
+    """
+    feed = read_table(spark, tables_dir, "roster_entries").where(F.col("player_id").isNotNull())
+    sketches = feed.groupBy("team", "season").agg(F.hll_sketch_agg("player_id", 14).alias("players"))
+    return (sketches.join(conference_source(spark, tables_dir, teams), "team", "left").groupBy("conference", "season")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("players")).alias("players")))
 
 
 # ---- outcomes ----------------------------------------------------------------------
@@ -264,6 +267,15 @@ def outcome_scatter_points(spark: SparkSession, tables_dir: str,
                     "min_returning", "pts_returning", "win_pct", percent_fixed("win_pct").alias("win_label"))
 
 
+def team_season_labels(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
+    """Text to show beside each team-season's point in a chart: who and when, roster size, retention and win share."""
+    f = fact_with_conference(spark, tables_dir, fact, teams)
+    label = row_label([("Team", "team"), ("Conference", "conference"), ("Season", "season"), ("Roster size", "roster_size"),
+                       ("Retention", percent_trimmed("retention")), ("Win share", percent_fixed("win_pct"))])
+    return f.select("team", "season", label.alias("label"))
+
+
 def line_fit(df: DataFrame, x: str, y: str = "win_pct", conferences: DataFrame | None = None) -> DataFrame:
     """Least-squares line of y on x overall ('all') and per conference; incomplete pairs dropped.
 
@@ -293,30 +305,41 @@ def _studied_conferences(spark: SparkSession, tables_dir: str, teams: DataFrame
             .where(F.col("conference").isNotNull()).select("conference").distinct())
 
 
-def _inner_seasons(f: DataFrame) -> DataFrame:
-    """Fact rows without the first and last season present (by start year)."""
+def in_seasons(f: DataFrame, seasons: list[str] | None) -> DataFrame:
+    """Rows of the given season labels; all rows if there is no choice."""
+    return f if seasons is None else f.where(F.col("season").isin(seasons))
+
+
+def _inner_seasons(f: DataFrame, seasons: list[str] | None = None) -> DataFrame:
+    """Fact rows of the given seasons, by default all but the first and last season present (by start year)."""
+    if seasons is not None:
+        return in_seasons(f, seasons)
     bounds = f.agg(F.struct(F.min("season_start").alias("lo"), F.max("season_start").alias("hi"))).scalar()
     return f.where((F.col("season_start") > bounds["lo"]) & (F.col("season_start") < bounds["hi"]))
 
 
 def experience_vs_win(spark: SparkSession, tables_dir: str, first: int = 2018, last: int = 2023,
-        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
-    """Win share on team experience, seasons 2018-19 to 2023-24, overall and per conference."""
-    f = fact_with_conference(spark, tables_dir, fact, teams).where(F.col("season_start").between(first, last))
+        fact: DataFrame | None = None, teams: DataFrame | None = None,
+        seasons: list[str] | None = None) -> DataFrame:
+    """Win share on team experience, overall and per conference, in the given seasons (default: 2018-19 to 2023-24)."""
+    f = fact_with_conference(spark, tables_dir, fact, teams)
+    f = f.where(F.col("season_start").between(first, last)) if seasons is None else in_seasons(f, seasons)
     return line_fit(f, "experience", conferences=_studied_conferences(spark, tables_dir, teams))
 
 
 def minutes_returning_vs_win(spark: SparkSession, tables_dir: str,
-        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
-    """Win share on returning minutes share, inner seasons, overall and per conference."""
-    return line_fit(_inner_seasons(fact_with_conference(spark, tables_dir, fact, teams)), "min_returning",
+        fact: DataFrame | None = None, teams: DataFrame | None = None,
+        seasons: list[str] | None = None) -> DataFrame:
+    """Win share on returning minutes share, overall and per conference, in the given seasons (default: inner ones)."""
+    return line_fit(_inner_seasons(fact_with_conference(spark, tables_dir, fact, teams), seasons), "min_returning",
                     conferences=_studied_conferences(spark, tables_dir, teams))
 
 
 def points_returning_vs_win(spark: SparkSession, tables_dir: str,
-        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
-    """Win share on returning points share, inner seasons, overall and per conference."""
-    return line_fit(_inner_seasons(fact_with_conference(spark, tables_dir, fact, teams)), "pts_returning",
+        fact: DataFrame | None = None, teams: DataFrame | None = None,
+        seasons: list[str] | None = None) -> DataFrame:
+    """Win share on returning points share, overall and per conference, in the given seasons (default: inner ones)."""
+    return line_fit(_inner_seasons(fact_with_conference(spark, tables_dir, fact, teams), seasons), "pts_returning",
                     conferences=_studied_conferences(spark, tables_dir, teams))
 
 

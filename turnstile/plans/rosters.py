@@ -37,9 +37,7 @@ ROSTER_COLUMNS = ["team", "season"] + ROSTER_FIELDS
 
 def capture_pages(captures: DataFrame, markers: list[str] = ROSTER_MARKERS) -> DataFrame:
     """One row per capture: team, season, attempt, page_id, usable, roster (chosen table or null)."""
-    spark = captures.sparkSession
-    parsed = parse_pages(captures, ["team", "season", "attempt", "page_id", "fetched_at"],
-                         min_partitions=spark.sparkContext.defaultParallelism)
+    parsed = parse_pages(captures, ["team", "season", "attempt", "page_id", "fetched_at"])
     return parsed.select("team", "season", "attempt", "page_id", "fetched_at",
                          (F.size("tables") > 0).alias("usable"),
                          roster_table(F.col("tables"), markers).alias("roster"))
@@ -67,6 +65,13 @@ def roster_rows(chosen: DataFrame, rules=FIELD_RULES) -> DataFrame:
     return out.where(F.col("player_name").isNotNull())
 
 
+def manifest_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The roster URL manifest of all studied teams, from the directory pages and the override rules."""
+    teams = teams_with_sites(studied_teams(read_table(spark, tables_dir, "listing_pages")),
+                             read_table(spark, tables_dir, "detail_pages"))
+    return roster_url_manifest(teams, read_table(spark, tables_dir, "url_overrides"))
+
+
 def rosters_from_captures(captures: DataFrame) -> DataFrame:
     """team, season, player_name, jersey, height, weight, class_year; repeats stay."""
     return roster_rows(chosen_captures(capture_pages(captures)))
@@ -116,15 +121,9 @@ def capture_status(pages: DataFrame, rules=FIELD_RULES) -> DataFrame:
 
 # ---- jobs over a folder of tables ------------------------------------------------
 
-def _manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    teams = teams_with_sites(studied_teams(read_table(spark, tables_dir, "listing_pages")),
-                             read_table(spark, tables_dir, "detail_pages"))
-    return roster_url_manifest(teams, read_table(spark, tables_dir, "url_overrides"))
-
-
 def build_roster_url_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Roster page URL of every studied team and season 2014-15 to 2024-25."""
-    return _manifest(spark, tables_dir)
+    return manifest_from_tables(spark, tables_dir)
 
 
 def build_rosters(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,8 +138,11 @@ def extract_page_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_failed_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Manifest team-seasons for which no fetch attempt gave a usable page."""
-    manifest = _manifest(spark, tables_dir)
-    pages = capture_pages(read_table(spark, tables_dir, "captures"))
+    return failed_captures(manifest_from_tables(spark, tables_dir), capture_pages(read_table(spark, tables_dir, "captures")))
+
+
+def failed_captures(manifest: DataFrame, pages: DataFrame) -> DataFrame:
+    """Rows of the manifest without a usable page among the parsed captures, and how often they were tried."""
     status = pages.groupBy("team", "season").agg(F.count(F.lit(1)).alias("attempts"),
                                                  F.max(F.col("usable").cast("int")).alias("ok"))
     return (manifest.join(status, ["team", "season"], "left")
@@ -151,7 +153,7 @@ def report_failed_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def capture_coverage_by_team(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per studied team: manifest seasons, fetched, usable, with a roster table, with players, attempts."""
-    manifest = _manifest(spark, tables_dir).select("team", "season", F.lit(True).alias("listed"))
+    manifest = manifest_from_tables(spark, tables_dir).select("team", "season", F.lit(True).alias("listed"))
     status = capture_status(capture_pages(read_table(spark, tables_dir, "captures")))
     both = manifest.join(status, ["team", "season"], "full")
     listed = F.coalesce(F.col("listed"), F.lit(False))

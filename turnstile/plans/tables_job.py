@@ -15,32 +15,77 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from turnstile.plans import curves, directory, fact, model, reports, rosters
-from turnstile.sources.tables import read_table, read_versioned, replace_table
+from turnstile.sources.tables import current_version, new_folder, read_table, read_versioned, replace_table, written
 
 TABLES = ["teams", "rosters", "failed_captures", "roster_feed", "quarantine",
           "current_stats", "fact", "tenures"]
 
 
+def _store(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace one table under ``out_dir`` (by default a new folder of the work dir); returns the stored table."""
+    out_dir = out_dir or new_folder(spark, "tables")
+    replace_table(df, f"{out_dir}/{name}", partition_by=partition_by)
+    return read_built(spark, out_dir, name)
+
+
+def store_teams(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write the team dimension."""
+    return _store(spark, directory.build_team_dimension(spark, tables_dir), "teams", out_dir)
+
+
+def store_rosters(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the harmonised rosters, and beside them the team-seasons without a usable capture.
+
+    Captured pages are parsed once; both tables come from the written result.
+    """
+    out_dir = out_dir or new_folder(spark, "tables")
+    pages = written(rosters.capture_pages(read_table(spark, tables_dir, "captures")), "parsed-captures")
+    failed = rosters.failed_captures(rosters.manifest_from_tables(spark, tables_dir), pages)
+    _store(spark, failed, "failed_captures", out_dir)
+    return _store(spark, rosters.roster_rows(rosters.chosen_captures(pages)), "rosters", out_dir, ["season"])
+
+
+def store_roster_feed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write clean feed rows and quarantined ones to their tables; returns all of them with their problem."""
+    out_dir = out_dir or new_folder(spark, "tables")
+    tagged = written(fact.validate_roster_feed(spark, tables_dir), "tagged-feed")
+    fact.write_validated_feed(tagged, f"{out_dir}/roster_feed", f"{out_dir}/quarantine")
+    clean = read_built(spark, out_dir, "roster_feed").withColumn("problem", F.lit(None).cast("string"))
+    return clean.unionByName(read_built(spark, out_dir, "quarantine"))
+
+
+def store_current_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert the stats feed into the table of current season totals."""
+    out_dir = out_dir or new_folder(spark, "tables")
+    return fact.upsert_current_stats(spark, read_table(spark, tables_dir, "player_stats"), f"{out_dir}/current_stats")
+
+
+def store_fact(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write the team-season fact."""
+    return _store(spark, fact.build_team_season_fact(spark, tables_dir), "fact", out_dir)
+
+
+def store_tenures(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build and write the seasons that each player spent with each team."""
+    return _store(spark, fact.build_player_tenures(spark, tables_dir), "tenures", out_dir)
+
+
+def store_win_model(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the win-share model and write coefficients, fit statistics and holdout predictions; returns the predictions."""
+    out_dir = out_dir or new_folder(spark, "win-model")
+    model.win_model_train_and_predict(spark, tables_dir, out_dir)
+    return read_versioned(spark, f"{out_dir}/predictions")
+
+
 def build_all_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
     """Write the core tables under ``out_dir``; returns table name -> version written."""
-    out: dict[str, str] = {}
-    out["teams"] = replace_table(directory.build_team_dimension(spark, tables_dir), f"{out_dir}/teams")
-    out["rosters"] = replace_table(rosters.build_rosters(spark, tables_dir), f"{out_dir}/rosters",
-                                   partition_by=["season"])
-    out["failed_captures"] = replace_table(rosters.report_failed_captures(spark, tables_dir),
-                                           f"{out_dir}/failed_captures")
-    tagged = fact.validate_roster_feed(spark, tables_dir)
-    out["roster_feed"], out["quarantine"] = fact.write_validated_feed(
-        tagged, f"{out_dir}/roster_feed", f"{out_dir}/quarantine")
-    stats = read_table(spark, tables_dir, "player_stats")
-    fact.upsert_current_stats(spark, stats, f"{out_dir}/current_stats")
-    out["current_stats"] = "upserted"
-    out["fact"] = fact.write_fact(fact.build_team_season_fact(spark, tables_dir), f"{out_dir}/fact")
-    out["tenures"] = replace_table(fact.build_player_tenures(spark, tables_dir), f"{out_dir}/tenures")
-    return out
+    for store in (store_teams, store_rosters, store_roster_feed, store_current_stats, store_fact, store_tenures):
+        store(spark, tables_dir, out_dir)
+    return {name: current_version(spark, f"{out_dir}/{name}") for name in TABLES}
 
 
 # Column order of the tables stored partitioned by season (partition columns read back last).

@@ -147,6 +147,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows written once to a new folder of the work dir, and read from there by every later step."""
+    path = new_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(nullable_schema(df.schema)).parquet(path)
+
+
 # ---- versioned tables ------------------------------------------------------
 
 _POINTER = "_CURRENT"

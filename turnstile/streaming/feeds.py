@@ -21,6 +21,8 @@ from turnstile.sources import fs
 from turnstile.sources.tables import SCHEMAS, nullable_schema, read_versioned, replace_table
 
 LOG = "log"
+#: New files that one micro-batch takes at most, so a backlog is read by many tasks at once.
+FILES_PER_BATCH = 1000
 
 
 def _file_stream(spark: SparkSession, source_dir: str, table: str, files_per_batch: int) -> DataFrame:
@@ -94,7 +96,7 @@ def _run(stream_writer, checkpoint_dir: str, available_now: bool) -> StreamingQu
 # ---- stats feed: upsert of season totals ----------------------------------------------
 
 def start_stats_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                       available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                       available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Upsert the stats feed into the current stats table, batch by batch."""
     stream = _file_stream(spark, source_dir, "player_stats", files_per_batch)
 
@@ -112,7 +114,7 @@ def read_current_stats(spark: SparkSession, table_dir: str) -> DataFrame:
 # ---- roster feed: team-season sizes -------------------------------------------------------
 
 def start_roster_sizes(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                       available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                       available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Distinct known players per team-season, updated as (late) feed rows arrive.
 
     Membership is deduplicated in the state store (no watermark: a late load
@@ -141,7 +143,7 @@ def read_roster_sizes(spark: SparkSession, table_dir: str) -> DataFrame:
 # ---- roster page captures: rosters ---------------------------------------------------------
 
 def start_capture_rosters(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
-                          available_now: bool = True, files_per_batch: int = 1) -> StreamingQuery:
+                          available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
     """Parse captures as they arrive and keep, per team-season, the best usable capture seen.
 
     A batch contributes at most one candidate per team-season (its lowest usable
