@@ -63,6 +63,19 @@ def test_counts_and_scores(spark, monkeypatch, common):
     assert all(-1e5 < x.score < 0 for x in got.values())
 
 
+@pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
+def test_attention_scores_common_words_whatever_is_held(spark, monkeypatch):
+    r = random.Random(5)
+    say = lambda: " ".join(r.choice(["red one", "blue two", "green three"]) for _ in range(30))
+    df = spark.createDataFrame([(i, say()) for i in range(100)] + [(100, "red one blue two"), (101, "one red two blue")], "doc_id long, text string").repartition(3, "doc_id")
+    scores = lambda: {x.doc_id: x.score for x in M.score_texts(df, df.where("doc_id < 100")).collect()}
+    every = scores()
+    assert every[100] > every[101] + 1  # the same common words, in an order that counts can't tell apart
+    monkeypatch.setattr(M, "COMMON_WORDS", 2)
+    few = scores()
+    assert all(abs(few[i] - s) < 1e-6 for i, s in every.items())
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR is not set")
 def test_training_helps_on_held_out_documents(spark, data_root, monkeypatch):
     total = lambda: M.document_scores(spark, f"{data_root}/sf0.001").where("held_out").agg(F.sum("score")).first()[0]

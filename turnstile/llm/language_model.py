@@ -1,15 +1,15 @@
 """Language-model scores of whole texts.
 
-A text is a sequence of lower-cased words and an end. A word's probability mixes three models: its share of all words
-counted in the training texts, its share of the words so far in its own text, and the product over its subwords
+A text is a sequence of lower-cased words and an end. The probability of each mixes three models: its share of all
+words counted in the training texts, its share of the words so far in its own text, and the product over its subwords
 of what a causal self-attention model expects. The last predicts a subword's class, and counts over the whole corpus
-say how common the subword is in its class. Its weight is the estimated chance that the next word is a new one, and it
-learns from words so rare that they were new when they came.
+say how common the subword is in its class. The weights of the three are those that suit training texts best
+when a word's own occurrence isn't counted.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,16 +25,12 @@ from turnstile.llm.subwords import SubwordEncoder, tokenizer_json
 from turnstile.llm.words import NOT_SPACE, add_text_columns, split_words, text_blocks
 from turnstile.sources.tables import read_table
 
-#: Texts that the attention model is trained on. All training texts are counted.
+#: Texts that the attention model's training starts with, before it goes on with all, and that the weights are set on.
 SAMPLE_TEXTS = 600
 #: Classes of subwords: the commonest have one each, the others share what is left.
 CLASSES, SHARED = 384, 64
 #: Most words whose counts every task holds; those of rarer words are joined.
 COMMON_WORDS = 1 << 20
-#: Weight of the words so far in a text.
-RECENT = 0.05
-#: Occurrences up to which a word says what new words look like.
-NEW = 2
 #: Words that a task counts before it hands the counts on.
 COUNTED_WORDS = 1 << 20
 
@@ -72,12 +68,12 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def _subword_counts(json, size: int):
-    """Events counted over a table of distinct words."""
+    """Events counted over a table of distinct words with their counts."""
     def run(batches):
         encoder, total = SubwordEncoder(json.value, lower=True, punctuation=False), np.zeros(size)
         for batch in batches:
-            ids, at, _ = encoder.encode(batch.column("word"))
-            total += np.bincount(word_events(ids, at), minlength=size)
+            ids, at, first = encoder.encode(batch.column("word"))
+            total += np.bincount(word_events(ids, at), np.repeat(batch.column("n").to_numpy(), np.diff(at[first])), size)
         some = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some].astype(np.int64))], ["event", "n"])
     return run
@@ -90,9 +86,22 @@ def word_events(ids: np.ndarray, at: np.ndarray) -> np.ndarray:
     return events
 
 
+def text_events(encoder: SubwordEncoder, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Events of whole texts, each with its end; where texts begin; which events are subwords; where words begin among those."""
+    ids, at, first = encoder.encode(texts)
+    lengths = np.diff(at[first]) + 1
+    events = np.full(lengths.sum(), end, np.int64)
+    subwords = np.arange(len(ids)) + np.repeat(np.arange(len(texts)), lengths - 1)
+    events[subwords] = word_events(ids, at)
+    return events, np.concatenate(([0], np.cumsum(lengths))), subwords, at
+
+
 @dataclass
 class LanguageModel:
-    """All that a task needs to score texts. The last event is the end of a text."""
+    """All that a task needs to score texts. The last event is the end of a text.
+
+    ``weights``: of the corpus counts, the words so far in a text, and the attention model.
+    """
 
     json: str
     network: attention.Attention
@@ -100,46 +109,76 @@ class LanguageModel:
     within: np.ndarray
     codes: np.ndarray
     counts: np.ndarray
-    known: float
+    weights: np.ndarray
     total: float
     ends: float
 
-    def word_scores(self, encoder: SubwordEncoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each word's count, whether it is held, and the log10 probability that the attention model gives new words.
-
-        The network reads all subwords, but its output layer is needed for words that may be new only: what it
-        expects of others is far below their share of the corpus, and is taken as none.
-        """
-        ids, at, first = encoder.encode(texts)
-        keys, end = np.array(encoder.keys, np.uint64), len(self.class_of) - 1
-        place = np.minimum(np.searchsorted(self.codes, keys), max(len(self.codes) - 1, 0))
-        held = self.codes[place] == keys if len(self.codes) else np.zeros(len(keys), bool)
-        count = np.where(held, self.counts[place], 0.0) if len(self.codes) else np.zeros(len(keys))
-        new = (~held | (count <= NEW))[encoder.which]
-        lengths = np.diff(at[first]) + 1
-        begin = np.concatenate(([0], np.cumsum(lengths)))
-        events, wanted = np.full(begin[-1], end, np.int64), np.zeros(begin[-1] + 1, bool)
-        where_ids = np.arange(len(ids)) + np.repeat(np.arange(len(texts)), lengths - 1)
-        events[where_ids] = word_events(ids, at)
-        wanted[where_ids] = np.repeat(new, np.diff(at))
-        log = np.zeros(len(events))
+    def held_counts(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Counts of words by fingerprint, and which of them are held."""
+        if not len(self.codes):
+            return np.zeros(len(keys)), np.zeros(len(keys), bool)
+        place = np.minimum(np.searchsorted(self.codes, keys), len(self.codes) - 1)
+        held = self.codes[place] == keys
+        return np.where(held, self.counts[place], 0.0), held
+
+    def expected(self, encoder: SubwordEncoder, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Probabilities that the attention model gives each word, and the end of each text."""
+        end = len(self.class_of) - 1
+        events, begin, subwords, at = text_events(encoder, texts, end)
+        log = self.within[events]
         inputs, targets, where = attention.windows(self.class_of[events], begin, self.class_of[end])
-        mask = wanted[where]
-        some = np.flatnonzero(mask.any(1))
-        for lo in range(0, len(some), 256):
-            rows = some[lo:lo + 256]
-            log[where[rows][mask[rows]]] = self.network.log_probabilities(inputs[rows], targets[rows], mask[rows])
-        sums = np.concatenate(([0.0], np.cumsum(((log + self.within[events]) / np.log(10))[where_ids])))
-        return count[encoder.which], held[encoder.which], np.where(new, np.where(np.diff(at) > 0, sums[at[1:]] - sums[at[:-1]], -6.0), -np.inf)
-
-    def uncounted(self, log: np.ndarray, recent: np.ndarray) -> np.ndarray:
+        for lo in range(0, len(inputs), 1024):
+            own = where[lo:lo + 1024]
+            log[own[own >= 0]] += self.network.log_probabilities(inputs[lo:lo + 1024], targets[lo:lo + 1024], own >= 0)
+        sums = np.concatenate(([0.0], np.cumsum(log[subwords])))
+        words = np.where(np.diff(at) > 0, sums[at[1:]] - sums[at[:-1]], -14.0)
+        return np.exp(np.maximum(words, -600)), np.exp(log[begin[1:] - 1])
+
+    def uncounted(self, expected: np.ndarray, recent: np.ndarray | float) -> np.ndarray:
         """Part of the probability of words that doesn't come from their counts."""
-        return RECENT * recent + (1 - RECENT) * (1 - self.known) * 10.0 ** np.maximum(log, -290)
+        return self.weights[1] * recent + self.weights[2] * expected
 
     @property
     def counted(self) -> float:
         """What each occurrence in the training texts adds to a word's probability."""
-        return (1 - RECENT) * self.known / self.total
+        return self.weights[0] / self.total
+
+
+def best_weights(shares: np.ndarray, rounds: int = 50) -> np.ndarray:
+    """Weights of several models (rows) under which the given probabilities are largest together; none is zero."""
+    weights = np.full(len(shares), 1 / len(shares))
+    for _ in range(rounds if shares.size else 0):
+        mixed = weights[:, None] * shares
+        weights = np.maximum((mixed / np.maximum(mixed.sum(0), 1e-300)).mean(1), 1e-4)
+        weights /= weights.sum()
+    return weights
+
+
+def _trained(model):
+    """Sums of the attention model's parameters over all steps of a task, and the number of steps at -1."""
+    def run(batches):
+        m = model.value
+        encoder, training, end = SubwordEncoder(m.json, lower=True, punctuation=False), attention.Training(m.network), len(m.class_of) - 1
+        for batch in batches:
+            for part in text_blocks(batch, "text"):
+                events, begin, _, _ = text_events(encoder, part.column("text"), end)
+                training.learn(m.class_of[events], begin, m.class_of[end])
+        if training.adam.steps:
+            total = np.concatenate([[training.adam.steps], *[t.ravel() for t in training.total]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(-1, len(total) - 1)), pa.array(total)], ["at", "total"])
+    return run
+
+
+def trained_on_all(texts: DataFrame, model: LanguageModel) -> attention.Attention:
+    """The attention model after every task went on with its training on its own texts: the mean over all steps."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
+    sums = texts.mapInArrow(_trained(shared), "at long, total double").groupBy("at").agg(F.sum("total").alias("total")).toArrow()
+    if not sums.num_rows:
+        return model.network
+    total = sums.column("total").to_numpy()[np.argsort(sums.column("at").to_numpy())]
+    old = model.network.parameters()
+    new = np.split((total[1:] / total[0]).astype(np.float32), np.cumsum([p.size for p in old])[:-1])
+    return attention.Attention(*[n.reshape(p.shape) for n, p in zip(new, old, strict=True)])
 
 
 def recent_share(which: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -169,7 +208,7 @@ def fit(texts: DataFrame, counts: DataFrame, tokenizer: str, tokenizer_dir: str
     codes = common.column("code").to_numpy().view(np.uint64)
     order = np.argsort(codes)
 
-    events = counts.where(F.col("n") <= NEW).select("word").mapInArrow(_subword_counts(spark.sparkContext.broadcast(json), size), "event long, n long").groupBy("event").agg(F.sum("n")).toArrow()
+    events = counts.select("word", "n").mapInArrow(_subword_counts(spark.sparkContext.broadcast(json), size), "event long, n long").groupBy("event").agg(F.sum("n")).toArrow()
     ends = texts.count()
     seen = np.zeros(size)
     seen[events.column(0).to_numpy()] = events.column(1).to_numpy()
@@ -184,21 +223,19 @@ def fit(texts: DataFrame, counts: DataFrame, tokenizer: str, tokenizer_dir: str
 
     rows = texts.select("text", F.xxhash64("text").alias("at")).orderBy("at").limit(SAMPLE_TEXTS)
     sample = pa.array([r.text for r in rows.collect()], pa.string())
-    ids, at, first = encoder.encode(sample)
-    lengths = np.diff(at[first]) + 1
-    stream = np.full(lengths.sum(), size - 1)
-    stream[np.arange(len(ids)) + np.repeat(np.arange(len(sample)), lengths - 1)] = word_events(ids, at)
-    codes, held_counts = codes[order], common.column("n").to_numpy()[order].astype(float)
-    place = np.searchsorted(codes, np.array(encoder.keys, np.uint64))
-    place = np.minimum(place, max(len(codes) - 1, 0))
-    frequent = (codes[place] == np.array(encoder.keys, np.uint64)) & (held_counts[place] > NEW) if len(codes) else np.zeros(len(place), bool)
-    counted = np.zeros(len(stream), bool)
-    counted[np.arange(len(ids)) + np.repeat(np.arange(len(sample)), lengths - 1)] = np.repeat(~frequent[encoder.which], np.diff(at))
-    network = attention.train(class_of[stream], np.concatenate(([0], np.cumsum(lengths))), counted, CLASSES, class_of[-1])
-    total = float((n * words).sum() + ends)
-    once = float(words[n == 1].sum())
-    known = 1 - (once + 1) / (total + 2)
-    return LanguageModel(json, network, class_of, within, codes, held_counts, known, max(total, 1), float(ends)), least
+    stream, begin, _, _ = text_events(encoder, sample, size - 1)
+    network = attention.train(class_of[stream], begin, CLASSES, class_of[-1])
+    total = max(float((n * words).sum() + ends), 1)
+    model = LanguageModel(json, network, class_of, within, codes[order], common.column("n").to_numpy()[order].astype(float), np.ones(3) / 3, total, float(ends))
+    model = replace(model, network=trained_on_all(texts, model))
+
+    expected, expected_ends = model.expected(encoder, sample)
+    own = counts.join(F.broadcast(spark.createDataFrame([(k,) for k in np.array(encoder.keys, np.uint64).view(np.int64).tolist()], "code long")), "code").select("code", "n").toArrow()
+    true = dict(zip(own.column("code").to_numpy().view(np.uint64).tolist(), own.column("n").to_pylist(), strict=True))
+    count = np.array([true[k] for k in encoder.keys], float)[encoder.which] if len(encoder.keys) else np.zeros(0)
+    others = np.concatenate((count, np.full(len(sample), float(ends)))) - 1
+    recent = np.concatenate((recent_share(encoder.which, encoder.words.first), np.zeros(len(sample))))
+    return replace(model, weights=best_weights(np.stack((others / max(total - 1, 1), recent, np.concatenate((expected, expected_ends)))))), least
 
 
 PARTS = T.StructType([
@@ -213,16 +250,17 @@ def _score(model):
 
     def compute(texts: pa.Array) -> list:
         nonlocal number
-        count, common, log = m.word_scores(encoder, texts)
+        expected, expected_ends = m.expected(encoder, texts)
         first, which = encoder.words.first, encoder.which
-        rest = m.uncounted(log, recent_share(which, first))
+        count, common = (x[which] for x in m.held_counts(np.array(encoder.keys, np.uint64)))
+        rest = m.uncounted(expected, recent_share(which, first))
         add = lambda x: np.diff(np.concatenate(([0.0], np.cumsum(x)))[first])
         rare = np.flatnonzero(~common)
         bounds = pa.array(np.searchsorted(rare, first), pa.int32())
         rows = number + np.arange(len(texts))
         number += len(texts)
         return [rows, np.diff(first), add(common).astype(np.int64), add(np.log10(count + 1)),
-                add(np.where(common, np.log10(m.counted * count + rest), 0)) + np.log10(max(m.counted * m.ends, 1e-300)),
+                add(np.where(common, np.log10(m.counted * count + rest), 0)) + np.log10(m.counted * m.ends + m.uncounted(expected_ends, 0.0)),
                 pa.ListArray.from_arrays(bounds, pa.array(encoder.words.codes[rare].view(np.int64))), pa.ListArray.from_arrays(bounds, pa.array(rest[rare]))]
     return compute
 
