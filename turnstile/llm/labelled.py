@@ -30,19 +30,20 @@ def training_features(docs: DataFrame, labels: DataFrame, label: str, most: int,
     """Labels, features and where each document's begin, for at most ``most`` labelled documents.
 
     The documents are those whose ids have the smallest hashes. A document with several labels has
-    the commoner one, and is left out if they balance. Repeated rows of ``docs`` count, up to twice ``most`` in all.
+    the commoner one, and is left out if they balance. Repeated rows of ``docs`` count once. Where ids have several texts,
+    at most twice ``most`` texts are taken, whatever their labels.
     """
     chosen = (labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull())
               .groupBy("doc_id").agg((2 * F.avg(label) - 1).alias("y")).where("y <> 0")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("y", "text")
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct().select("y", "text", F.xxhash64("doc_id", "text").alias("at"))
 
     def compute(texts):
         found, first = features(texts)
         return [pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(found, pa.int32()))]
 
-    table = add_text_columns(rows, "text", [T.StructField("features", T.ArrayType(T.IntegerType()))], lambda: compute, keep=["y"])
-    got = table.orderBy("y", F.xxhash64("features")).limit(2 * most).toArrow().combine_chunks()
+    table = add_text_columns(rows, "text", [T.StructField("features", T.ArrayType(T.IntegerType()))], lambda: compute, keep=["y", "at"])
+    got = table.orderBy("at").limit(2 * most).toArrow().combine_chunks()
     lists = got.column("features").combine_chunks() if isinstance(got.column("features"), pa.ChunkedArray) else got.column("features")
     return (np.sign(got.column("y").to_numpy()), lists.flatten().to_numpy().astype(np.int64),
             np.concatenate(([0], np.cumsum(lists.value_lengths().to_numpy()))))
