@@ -1,4 +1,4 @@
-"""Streaming jobs over a landing folder, with a stop, a restart and a compaction."""
+"""Streaming jobs over a landing folder, with a stop, and a restart."""
 
 import datetime as dt
 import os
@@ -7,6 +7,7 @@ import tempfile
 from conftest import rows_of
 
 from turnstile.operators.stats import current_stats
+from turnstile.sources.tables import read_versioned
 from turnstile.streaming import feeds
 
 T0 = dt.datetime(2024, 4, 1)
@@ -18,7 +19,7 @@ def _deliver(spark, rows, landing):
     spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
 
 
-def test_stats_upsert_survives_restart_and_compaction(spark):
+def test_stats_upsert_survives_restart(spark):
     base = tempfile.mkdtemp(prefix="stream-")
     landing, table, ckpt = (os.path.join(base, p) for p in ("landing", "table", "ckpt"))
     first = [("A", "2020-21", 1, 100, 10, T0), ("A", "2020-21", 2, 50, 5, T0), ("A", "2020-21", None, 9, 9, T0)]
@@ -27,12 +28,11 @@ def test_stats_upsert_survives_restart_and_compaction(spark):
             ("B", "2019-20", 3, 70, 7, T0)]
     _deliver(spark, first, landing)
     feeds.start_stats_upsert(spark, landing, table, ckpt).awaitTermination()
-    feeds.compact(spark, table, current_stats)
     _deliver(spark, late, landing)
     feeds.start_stats_upsert(spark, landing, table, ckpt).awaitTermination()
     # a replayed run with nothing new changes nothing
     feeds.start_stats_upsert(spark, landing, table, ckpt).awaitTermination()
-    got = feeds.read_current_stats(spark, table)
+    got = read_versioned(spark, table)
     want = current_stats(spark.createDataFrame(first + late, SCHEMA))
     assert rows_of(got) == rows_of(want)
     assert {(r.player_id, r.minutes) for r in got.collect()} == {(1, 120), (2, 50), (3, 70)}
@@ -50,7 +50,7 @@ def _page(names):
 def test_capture_stream_prefers_the_lowest_usable_attempt(spark):
     from turnstile.plans.rosters import rosters_from_captures
     base = tempfile.mkdtemp(prefix="capstream-")
-    landing, state, ckpt, table = (os.path.join(base, p) for p in ("landing", "state", "ckpt", "table"))
+    landing, state, ckpt = (os.path.join(base, p) for p in ("landing", "state", "ckpt"))
     later = [(1, "A", "2020-21", 3, "u", T0, _page(["Third Try"])),
              (2, "B", "2020-21", 1, "u", T0, None)]
     earlier = [(3, "A", "2020-21", 2, "u", T0 + dt.timedelta(days=1), _page(["Second Try", "Other"])),
@@ -58,12 +58,11 @@ def test_capture_stream_prefers_the_lowest_usable_attempt(spark):
                (5, "B", "2020-21", 2, "u", T0 + dt.timedelta(days=2), _page(["Bo"]))]
     spark.createDataFrame(later, CAPTURES).coalesce(1).write.mode("append").parquet(landing)
     feeds.start_capture_rosters(spark, landing, state, ckpt).awaitTermination()
-    first = feeds.publish_rosters(spark, state, table)
+    first = feeds.read_rosters(spark, state)
     assert [r.player_name for r in first.collect()] == ["Third Try"]
-    feeds.compact(spark, state, feeds.merge_candidates)
     spark.createDataFrame(earlier, CAPTURES).coalesce(1).write.mode("append").parquet(landing)
     feeds.start_capture_rosters(spark, landing, state, ckpt).awaitTermination()
-    final = feeds.publish_rosters(spark, state, table)
+    final = feeds.read_rosters(spark, state)
     batch = rosters_from_captures(spark.createDataFrame(later + earlier, CAPTURES))
     assert rows_of(final) == rows_of(batch)
     assert sorted(r.player_name for r in final.collect()) == ["Bo", "Other", "Second Try"]

@@ -1,6 +1,6 @@
 """Tiny file-system calls through Spark's Hadoop configuration.
 
-Pointer files and folder checks must work on whatever file system the
+Marker files and folder listings must work on whatever file system the
 cluster shares (HDFS, object stores, local disk), so they go through the
 Hadoop ``FileSystem`` of the session rather than Python's ``open``.
 """
@@ -16,49 +16,21 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on the file system that holds it."""
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
-    """Write a small file in one go, replacing it in one rename."""
-    jvm = spark.sparkContext._jvm
+    """Write a new small file; a path that exists already is an error."""
     fs, p = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(p, False)
     try:
         out.write(bytearray(data))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
-
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file, replacing it in one rename."""
-    write_bytes(spark, path, text.encode("utf-8"))
 
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """Contents of a small text file, or None if it does not exist."""
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file in one step: readers either see it whole or not at all."""
     fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
+    if not fs.createNewFile(p):
+        raise FileExistsError(path)
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:

@@ -2,8 +2,8 @@
 
 Input tables are read with an explicit schema so a drifting file fails fast
 instead of changing types downstream. Writes never overwrite a path that a
-running plan still reads: a replacement goes to a new version folder and a
-small pointer file names the current one.
+running plan still reads: a replacement goes to a new version folder, and a
+new empty marker file, whose name holds the version, makes it current.
 """
 
 from __future__ import annotations
@@ -100,10 +100,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
+# Quotes are doubled inside quoted fields, and white space and line breaks belong to the value, so that every
+# text comes back as it was written. Null and the empty text are both an empty field, read as null.
+CSV_OPTIONS = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False, "nullValue": "", "emptyValue": "", "encoding": "UTF-8"}
+
+
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              header: bool = True) -> DataFrame:
-    """Read a CSV with a header; a fixed schema is used when given, else types are inferred."""
-    reader = spark.read.option("header", header)
+    """Read a CSV file or folder; a fixed schema is used when given, else types are inferred.
+
+    With a schema, a header with other names or a value of another type is an error.
+    """
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", True).option("header", header)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", False).option("mode", "FAILFAST")
     else:
@@ -111,6 +120,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write a new folder of CSV files with a header each; :func:`read_csv` gives every value back."""
+    df.write.options(**CSV_OPTIONS).option("quoteAll", True).csv(path)
+
+
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for written tables and stream checkpoints.
 
@@ -156,13 +170,31 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
 
 # ---- versioned tables ------------------------------------------------------
 
-_POINTER = "_CURRENT"
+# An empty file "_CURRENT.<number>.<version>" makes a version current; the highest number counts.
+_MARKER = "_CURRENT."
+
+
+def _last_marker(spark: SparkSession, table_dir: str) -> tuple[int, str | None]:
+    names = [n for n in fs.list_names(spark, table_dir) if n.startswith(_MARKER)]
+    if not names:
+        return 0, None
+    number, version = names[-1][len(_MARKER):].split(".", 1)
+    return int(number), version
 
 
 def current_version(spark: SparkSession, table_dir: str) -> str | None:
     """Name of the version a table currently points to, or None if it was never written."""
-    text = fs.read_text(spark, f"{table_dir}/{_POINTER}")
-    return text.strip() if text else None
+    return _last_marker(spark, table_dir)[1]
+
+
+def make_current(spark: SparkSession, table_dir: str, version: str) -> None:
+    """Point a table to one of its versions.
+
+    One new file does it and none is removed, so a job that dies at any moment leaves
+    either the earlier version current or the new one.
+    """
+    number = _last_marker(spark, table_dir)[0] + 1
+    fs.create_marker(spark, f"{table_dir}/{_MARKER}{number:012d}.{version}")
 
 
 def read_versioned(spark: SparkSession, table_dir: str,
@@ -175,23 +207,48 @@ def read_versioned(spark: SparkSession, table_dir: str,
     return reader.parquet(f"{table_dir}/{v}")
 
 
-def replace_table(df: DataFrame, table_dir: str, version: str | None = None,
-                  partition_by: list[str] | None = None) -> str:
+def new_version() -> str:
+    """A version name that was never used."""
+    return f"v-{uuid.uuid4().hex[:12]}"
+
+
+def replace_table(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> str:
     """Create or replace a table: write a new version, then repoint the table to it.
 
     Readers of the old version are never disturbed, so a table can be replaced
     by a query that reads it. Returns the version name.
     """
     spark = df.sparkSession
-    version = version or f"v-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("overwrite")
+    version = new_version()
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{table_dir}/{version}")
-    fs.write_text(spark, f"{table_dir}/{_POINTER}", version)
+    make_current(spark, table_dir, version)
+    return version
+
+
+def replace_table_set(spark: SparkSession, set_dir: str, tables: dict[str, DataFrame]) -> str:
+    """Replace several tables together: all are written first, then one step makes the whole set current.
+
+    A run that stops halfway leaves the earlier set as it was. Returns the version name.
+    """
+    version = new_version()
+    for name, df in tables.items():
+        df.write.parquet(f"{set_dir}/{version}/{name}")
+    make_current(spark, set_dir, version)
     return version
 
 
+def read_table_set(spark: SparkSession, set_dir: str) -> dict[str, DataFrame]:
+    """The tables of the current set, by name; empty if no set was ever completed."""
+    version = current_version(spark, set_dir)
+    if version is None:
+        return {}
+    names = fs.list_names(spark, f"{set_dir}/{version}")
+    return {name: spark.read.parquet(f"{set_dir}/{version}/{name}") for name in names}
+
+
 def rewrite_table(spark: SparkSession, table_dir: str, transform,
                   schema: T.StructType | None = None) -> DataFrame:
     """Replace a table with ``transform(current)``, reading the old version while writing the new."""

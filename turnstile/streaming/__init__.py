@@ -1,7 +1,5 @@
 """Structured Streaming jobs: feeds that arrive over time, with restarts.
 
-Each job reads a landing folder as a file stream with a fixed schema,
-checkpoints its progress, and writes per-micro-batch results that are
-idempotent under replay (a batch id always rewrites the same folder with
-the same rows), so a restart after a failure never loses or doubles a row.
+Each job reads a landing folder as a file stream with a fixed schema, checkpoints its progress, and merges every
+micro-batch into a plain table. Merging the same batch again changes nothing, so a restart never loses or doubles a row.
 """

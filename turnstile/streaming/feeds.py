@@ -1,26 +1,22 @@
-"""Streaming upserts of the stats feed, roster sizes from the roster feed,
-and rosters from roster page captures.
-
-Merge-on-read tables: each micro-batch writes a folder ``log/batch_id=N``
-holding only that batch's contribution (already reduced per key). Readers
-merge the log with the same rule the batch jobs use, which is associative
-and idempotent (latest report wins; largest count; lowest usable attempt).
-So a late or replayed batch can never move a key backwards, and nothing is
-dropped for lateness.
+"""Feeds read as streams: current season totals, roster sizes, and rosters from page captures.
+
+Every micro-batch is reduced per key and merged into a plain table, which is then replaced as a whole. The merge
+rules are those of the batch jobs (latest report wins; largest size; lowest usable attempt). Applying a batch twice,
+or late, changes nothing that is already better, so restarts and late rows are harmless.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from turnstile.operators.stats import current_stats
 from turnstile.plans.rosters import capture_pages, roster_rows
-from turnstile.sources import fs
 from turnstile.sources.tables import SCHEMAS, nullable_schema, read_versioned, replace_table
 
-LOG = "log"
 #: New files that one micro-batch takes at most, so a backlog is read by many tasks at once.
 FILES_PER_BATCH = 1000
 
@@ -31,91 +27,35 @@ def _file_stream(spark: SparkSession, source_dir: str, table: str, files_per_bat
             .parquet(source_dir))
 
 
-def _log_writer(table_dir: str):
+def _merge_into(table_dir: str, reduce: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+    """A batch writer that replaces the table with ``reduce`` of its rows and the batch's rows."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table_dir}/{LOG}/batch_id={batch_id}")
+        stored = read_versioned(batch.sparkSession, table_dir)
+        replace_table(reduce(batch if stored is None else stored.unionByName(batch)), table_dir)
     return write
 
 
-COMPACTED = "_COMPACTED"
-
-
-def _batch_ids(spark: SparkSession, table_dir: str) -> list[int]:
-    names = fs.list_names(spark, f"{table_dir}/{LOG}")
-    return sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch_id="))
-
-
-def _read_log(spark: SparkSession, table_dir: str, upto: int | None = None) -> DataFrame:
-    """The snapshot (if any) plus every batch after the compaction mark, up to ``upto``.
-
-    Merge rules are associative and idempotent, so snapshot rows and batch rows
-    can be reduced together; folded batches are never read again.
-    """
-    mark = fs.read_text(spark, f"{table_dir}/{COMPACTED}")
-    low = int(mark) if mark else -1
-    ids = [b for b in _batch_ids(spark, table_dir) if b > low and (upto is None or b <= upto)]
-    parts = []
-    if ids:
-        paths = [f"{table_dir}/{LOG}/batch_id={b}" for b in ids]
-        parts.append(spark.read.option("basePath", f"{table_dir}/{LOG}").parquet(*paths).drop("batch_id"))
-    if low >= 0:
-        parts.append(read_versioned(spark, f"{table_dir}/snapshot"))
-    if not parts:
-        raise FileNotFoundError(f"nothing written yet under {table_dir}")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def compact(spark: SparkSession, table_dir: str, merge) -> int:
-    """Fold every batch written so far into a new snapshot version; returns the last batch folded.
-
-    ``merge`` is the table's reduce rule (``current_stats``, ``merge_sizes`` or
-    ``merge_candidates``). Later reads start from the snapshot and skip the
-    folded batches, so read cost stops growing with the number of micro-batches.
-    No file is removed.
-    """
-    ids = _batch_ids(spark, table_dir)
-    mark = fs.read_text(spark, f"{table_dir}/{COMPACTED}")
-    done = int(mark) if mark else -1
-    if not ids or ids[-1] <= done:
-        return done
-    upto = ids[-1]
-    replace_table(merge(_read_log(spark, table_dir, upto)), f"{table_dir}/snapshot")
-    fs.write_text(spark, f"{table_dir}/{COMPACTED}", str(upto))
-    return upto
-
-
 def _run(stream_writer, checkpoint_dir: str, available_now: bool) -> StreamingQuery:
     w = stream_writer.option("checkpointLocation", checkpoint_dir)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="30 seconds")
     return w.start()
 
 
-# ---- stats feed: upsert of season totals ----------------------------------------------
-
 def start_stats_upsert(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                        available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
-    """Upsert the stats feed into the current stats table, batch by batch."""
+    """Keep the table of current season totals: the latest report per (team, season, player_id)."""
     stream = _file_stream(spark, source_dir, "player_stats", files_per_batch)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        _log_writer(table_dir)(current_stats(batch), batch_id)
-
-    return _run(stream.writeStream.foreachBatch(upsert), checkpoint_dir, available_now)
+    return _run(stream.writeStream.foreachBatch(_merge_into(table_dir, current_stats)), checkpoint_dir, available_now)
 
 
-def read_current_stats(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current stats table: latest report per (team, season, player_id) over every batch."""
-    return current_stats(_read_log(spark, table_dir))
-
+def largest_sizes(sizes: DataFrame) -> DataFrame:
+    """Latest size per team-season (sizes only grow, so the largest is the latest)."""
+    return sizes.groupBy("team", "season").agg(F.max("roster_size").alias("roster_size"))
 
-# ---- roster feed: team-season sizes -------------------------------------------------------
 
 def start_roster_sizes(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                        available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
-    """Distinct known players per team-season, updated as (late) feed rows arrive.
+    """Keep the number of distinct known players per team-season as (late) feed rows arrive.
 
     Membership is deduplicated in the state store (no watermark: a late load
     for an old season still counts), and the per team-season count is emitted
@@ -126,63 +66,32 @@ def start_roster_sizes(spark: SparkSession, source_dir: str, table_dir: str, che
              .select("team", "season", "player_id")
              .dropDuplicates(["team", "season", "player_id"])
              .groupBy("team", "season").agg(F.count(F.lit(1)).alias("roster_size")))
-    return _run(sizes.writeStream.outputMode("update").foreachBatch(_log_writer(table_dir)),
+    return _run(sizes.writeStream.outputMode("update").foreachBatch(_merge_into(table_dir, largest_sizes)),
                 checkpoint_dir, available_now)
 
 
-def merge_sizes(log: DataFrame) -> DataFrame:
-    """Latest size per team-season (sizes only grow, so the largest is the latest)."""
-    return log.groupBy("team", "season").agg(F.max("roster_size").alias("roster_size"))
-
+def lowest_attempts(candidates: DataFrame) -> DataFrame:
+    """The usable page of each team-season: lowest attempt, then earliest fetch, then page_id."""
+    return candidates.groupBy("team", "season").agg(F.min("page").alias("page"))
 
-def read_roster_sizes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current roster size per team-season from the stream log."""
-    return merge_sizes(_read_log(spark, table_dir))
 
-
-# ---- roster page captures: rosters ---------------------------------------------------------
-
-def start_capture_rosters(spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str,
+def start_capture_rosters(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
                           available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
-    """Parse captures as they arrive and keep, per team-season, the best usable capture seen.
+    """Parse captures as they arrive and keep the usable page of each team-season with its roster table.
 
-    A batch contributes at most one candidate per team-season (its lowest usable
-    attempt with the chosen roster table); a lower attempt arriving later wins
-    when the log is merged.
+    A lower attempt that arrives later replaces the stored one.
     """
     stream = _file_stream(spark, source_dir, "captures", files_per_batch)
+    merge = _merge_into(table_dir, lowest_attempts)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         pages = capture_pages(batch).where(F.col("usable"))
-        best = pages.groupBy("team", "season").agg(
-            F.min(F.struct("attempt", "fetched_at", "page_id", "roster")).alias("c"))
-        _log_writer(state_dir)(best, batch_id)
+        merge(pages.select("team", "season", F.struct("attempt", "fetched_at", "page_id", "roster").alias("page")), batch_id)
 
     return _run(stream.writeStream.foreachBatch(step), checkpoint_dir, available_now)
 
 
-def merge_candidates(log: DataFrame) -> DataFrame:
-    """Lowest usable attempt per team-season over all candidates."""
-    return log.groupBy("team", "season").agg(F.min("c").alias("c"))
-
-
-def chosen_from_log(spark: SparkSession, state_dir: str) -> DataFrame:
-    """The chosen roster table of each team-season from the capture log."""
-    best = merge_candidates(_read_log(spark, state_dir))
-    return best.select("team", "season", F.col("c.roster").alias("roster"))
-
-
-def publish(spark: SparkSession, log_dir: str, merge, table_dir: str) -> DataFrame:
-    """Write the merged log as a new version of a plain table; returns the published table.
-
-    ``merge`` is the table's reduce rule (``current_stats`` or ``merge_sizes``).
-    Readers of the published table see whole versions only.
-    """
-    replace_table(merge(_read_log(spark, log_dir)), table_dir)
-    return read_versioned(spark, table_dir)
-
-
-def publish_rosters(spark: SparkSession, state_dir: str, table_dir: str) -> DataFrame:
-    """Write the rosters table from the merged candidates; returns the published table."""
-    replace_table(roster_rows(chosen_from_log(spark, state_dir)), table_dir)
-    return read_versioned(spark, table_dir)
+def read_rosters(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Roster rows of the pages that :func:`start_capture_rosters` keeps."""
+    pages = read_versioned(spark, table_dir)
+    return roster_rows(pages.select("team", "season", F.col("page.roster").alias("roster")))
