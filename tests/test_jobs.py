@@ -124,25 +124,36 @@ def test_trend_curves_cover_every_series(spark, league_dir):
     assert len(r) == 80 and r[0].x == 2019.0 and r[-1].x == 2022.0 if r[0].idx == 0 else True
 
 
-def test_build_all_tables_twice_gives_the_same_tables(spark, league_dir):
-    from turnstile.plans.tables_job import TABLES, build_all_tables, read_built
+def test_building_the_league_twice_gives_the_same_tables(spark, league_dir):
+    from turnstile.plans.tables_job import read_league, refresh_league_tables
     out = tempfile.mkdtemp(prefix="built-")
-    build_all_tables(spark, league_dir, out)
-    first = {t: rows_of(read_built(spark, out, t)) for t in TABLES}
-    build_all_tables(spark, league_dir, out)
-    second = {t: rows_of(read_built(spark, out, t)) for t in TABLES}
-    assert first == second
-    assert len(first["fact"]) == 12 and len(first["teams"]) == 3
-    assert len(first["roster_feed"]) + len(first["quarantine"]) == 31
-    assert [r[-1] for r in first["quarantine"]] == ["repeat"]
-    assert read_built(spark, out, "roster_feed").columns[:3] == ["team", "season", "player_id"]
+    report = rows_of(refresh_league_tables(spark, league_dir, out))
+    first = {t: rows_of(df) for t, df in read_league(spark, out).items()}
+    assert rows_of(refresh_league_tables(spark, league_dir, out)) == report
+    league = read_league(spark, out)
+    assert first == {t: rows_of(df) for t, df in league.items()}
+    assert report == [("current_stats", 30, 4, 1), ("player_tenures", 20, 4, 1), ("roster_feed", 30, 4, 1), ("roster_quarantine", 1, 1, 0),
+                      ("rosters", 28, 3, 0), ("team_season_fact", 12, 4, 1), ("teams", 3, 3, 0)]
+    assert [r[-1] for r in first["roster_quarantine"]] == ["repeat"] and len(first["failed_captures"]) == 33 - 10
+    assert league["roster_feed"].columns[:3] == ["team", "season", "player_id"]
+    for name, job in (("teams", directory.build_team_dimension), ("rosters", rosters.build_rosters), ("team_season_fact", fact.build_team_season_fact),
+                      ("current_stats", fact.merge_stat_corrections), ("player_tenures", fact.build_player_tenures)):
+        assert first[name] == rows_of(job(spark, league_dir)), name
+
+
+def test_empty_tables_count_zero(spark):
+    from turnstile.plans.tables_job import LEAGUE_TABLES, table_counts
+    empty = spark.createDataFrame([], "team string")
+    some = spark.createDataFrame([("A",), ("a",), (None,), ("A",)], "team string")
+    got = rows_of(table_counts({n: empty for n in LEAGUE_TABLES} | {"rosters": some}))
+    assert ("rosters", 4, 2, 2) in got and got.count(("rosters", 4, 2, 2)) == 1 and {r[1:] for r in got if r[0] != "rosters"} == {(0, 0, 0)}
 
 
 def test_reports_from_stored_tables_equal_direct_reports(spark, league_dir):
-    from turnstile.plans.tables_job import REPORT_JOBS, TENURE_REPORT_JOBS, build_all_tables, build_report_tables
+    from turnstile.plans.tables_job import REPORT_JOBS, TENURE_REPORT_JOBS, build_league, build_report_tables
     from turnstile.sources.tables import read_versioned
     out = tempfile.mkdtemp(prefix="built-")
-    build_all_tables(spark, league_dir, out)
+    build_league(spark, league_dir, out)
     build_report_tables(spark, league_dir, out)
     for name in ("retention_by_era", "roster_size_by_team", "outcome_scatter_points", "experience_vs_win",
                  "conference_season_report", "retention_season_team_grid"):
@@ -156,10 +167,9 @@ def test_reports_from_stored_tables_equal_direct_reports(spark, league_dir):
 
 
 def test_table_job_command_line(spark, league_dir, capsys):
-    from turnstile.plans.tables_job import main
-    from turnstile.sources.tables import read_versioned
+    from turnstile.plans.tables_job import main, read_league
     out = tempfile.mkdtemp(prefix="cli-")
     main(["--tables", league_dir, "--out", out])
     printed = capsys.readouterr().out
-    assert "fact:" in printed and "report retention_by_era: written" in printed
-    assert read_versioned(spark, f"{out}/fact").count() == 12
+    assert "team_season_fact: 12 rows" in printed and "report retention_by_era: written" in printed
+    assert read_league(spark, out)["team_season_fact"].count() == 12

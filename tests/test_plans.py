@@ -70,7 +70,9 @@ JOB_NAMES = {
                 "retention_change_by_team", "tenure_histogram", "tenure_mean", "tenure_median",
                 "approx_tenure_quantiles", "approx_players_by_conference_season", "outcome_scatter_points",
                 "experience_vs_win", "minutes_returning_vs_win", "points_returning_vs_win",
-                "conference_season_report", "era_comparison_by_conference", "season_domain"],
+                "conference_season_report", "era_comparison_by_conference", "season_domain",
+                "tenure_survival_by_era", "team_report_cards", "retention_matrix_cells"],
+    "raw_rosters": ["stack_raw_roster_tables", "roster_position_mix"],
     "curves": ["retention_trend_curves", "roster_size_trend_curve"],
     "model": ["win_model_stratified_split"],
     "movement": ["transfer_flows", "roster_class_mix", "transfer_share_by_era"],

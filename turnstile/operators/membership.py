@@ -120,6 +120,28 @@ def player_tenures(m: DataFrame) -> DataFrame:
     return m.groupBy(PLAYER, TEAM).agg(F.count(F.lit(1)).alias("num_seasons"))
 
 
+def stays(m: DataFrame) -> DataFrame:
+    """Member rows with their place in the player's current stay, an unbroken run of the team's seasons.
+
+    ``year`` counts the stay's seasons from 1; coming back after a season away starts again. ``began_first`` tells
+    whether the stay began in the team's first season. ``next_start`` is the start year of the team's next season
+    and ``departed`` whether the player is missing from it; both are null in the team's last season.
+    """
+    w = Window.partitionBy(TEAM).orderBy("season_start", SEASON)
+    seasons = m.select(TEAM, SEASON, "season_start").distinct().select(
+        TEAM, SEASON, F.row_number().over(w).alias("place"), F.lead("season_start").over(w).alias("next_start"),
+        F.lead(SEASON).over(w).isNotNull().alias("has_next"))
+    by_player = Window.partitionBy(PLAYER, TEAM).orderBy("place")
+    placed = (m.join(seasons, [TEAM, SEASON])
+              .withColumn("run", F.col("place") - F.row_number().over(by_player))
+              .withColumn("following", F.lead("place").over(by_player)))
+    year = F.row_number().over(Window.partitionBy(PLAYER, TEAM, "run").orderBy("place"))
+    back = F.coalesce(F.col("following") == F.col("place") + 1, F.lit(False))
+    return (placed.withColumn("year", year)
+            .select(TEAM, SEASON, PLAYER, "season_start", "year", (F.col("place") == F.col("year")).alias("began_first"), "next_start",
+                    F.when(F.col("has_next"), ~back).alias("departed")))
+
+
 def player_seasons(m: DataFrame) -> DataFrame:
     """One row per (player, season) with the running experience and the number of teams."""
     per_season = (m.groupBy(PLAYER, SEASON, "season_start")

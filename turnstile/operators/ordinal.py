@@ -53,6 +53,20 @@ def attach_by_position(left: DataFrame, left_order: list, right: DataFrame, righ
     return lpos.join(rpos, name, "left")
 
 
+def rank_within(df: DataFrame, groups: list[str], value: str, keys: list[str], name: str = "rank") -> DataFrame:
+    """Add 1 plus the number of rows of the same group with a greater value; equal values share a rank.
+
+    Groups may hold any number of rows: positions come from :func:`add_ordinal`, so a group spreads over many tasks.
+    ``keys`` identify a row. Rows with a null value have a null rank.
+    """
+    placed = add_ordinal(df.where(F.col(value).isNotNull()), [*groups, F.desc(value), *keys], "__pos")
+    starts = placed.groupBy(*groups).agg(F.min("__pos").alias("__start"))
+    ties = placed.groupBy(*groups, value).agg(F.min("__pos").alias("__first"))
+    ranked = (placed.join(ties, [*groups, value]).join(starts, groups)
+              .select(*df.columns, (F.col("__first") - F.col("__start") + 1).alias(name)))
+    return ranked.unionByName(df.where(F.col(value).isNull()).withColumn(name, F.lit(None).cast("bigint")))
+
+
 def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> list[float | None]:
     """Exact quantiles of a column with linear interpolation between order statistics.
 

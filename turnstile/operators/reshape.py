@@ -29,6 +29,11 @@ def metric_maps(df: DataFrame, index: str, column: str, value: str) -> DataFrame
     return df.where(F.col(column).isNotNull()).groupBy(index).agg(F.map_from_entries(cells).alias(value))
 
 
+def map_cells(wide: DataFrame, index: str, column: str, value: str) -> DataFrame:
+    """Long form of a matrix from :func:`metric_maps`: one row per cell, nulls kept, however many columns it has."""
+    return wide.select(index, F.explode(value).alias(column, "__cell")).withColumnRenamed("__cell", value)
+
+
 def unpivot_metric(wide: DataFrame, index: str, key_name: str, value_name: str) -> DataFrame:
     """Long form of a wide matrix: one row per (index, column), nulls kept."""
     cols = [c for c in wide.columns if c != index]

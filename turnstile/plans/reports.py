@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from turnstile.functions.columns import label_era, percent_fixed, percent_trimmed, round_metric, row_label
-from turnstile.operators.membership import members
-from turnstile.operators.ordinal import add_ordinal
-from turnstile.operators.reshape import metric_maps
+from turnstile.operators.membership import members, stays
+from turnstile.operators.ordinal import add_ordinal, rank_within
+from turnstile.operators.reshape import map_cells, metric_maps
 from turnstile.plans.directory import team_dimension
 from turnstile.plans.fact import (
     TEAM_SEASON_FACT_SQL,
@@ -23,7 +23,7 @@ from turnstile.plans.fact import (
     fact_source,
     fact_with_conference,
 )
-from turnstile.sources.tables import read_table
+from turnstile.sources.tables import read_table, written
 
 ERA_CUTOFF = 2021
 MEASURES = ["roster_size", "retention", "experience", "min_returning", "pts_returning", "win_pct"]
@@ -151,6 +151,12 @@ def retention_matrix_wide(spark: SparkSession, tables_dir: str,
     return metric_maps(fact_source(spark, tables_dir, fact), "season", "team", "retention").orderBy("season")
 
 
+def retention_matrix_cells(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
+    """The wide retention matrix melted to one row per season and team that it holds, for charts that need long data."""
+    return map_cells(retention_matrix_wide(spark, tables_dir, fact), "season", "team", "retention")
+
+
 def top_retention_teams_by_conference(spark: SparkSession, tables_dir: str, k: int = 5,
         fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """The k studied teams with the highest mean retention in each conference."""
@@ -228,6 +234,25 @@ def tenure_median(spark: SparkSession, tables_dir: str,
     return out.select("scope", "name", F.col("median_tenure").cast("double").alias("median_tenure"))
 
 
+def tenure_survival_by_era(spark: SparkSession, tables_dir: str, cutoff: int = ERA_CUTOFF) -> DataFrame:
+    """How likely a player is to stay with a team for one more season, and for all seasons up to it.
+
+    A stay's season is at risk if the team plays another one, whose start year decides the era; stays still running
+    at the end of the data therefore don't count as departures. Stays that began in the team's first season are left
+    out, as their true start is unknown. ``survival`` is the running product of 1 - departed / at_risk.
+    """
+    m = members(read_table(spark, tables_dir, "roster_entries"))
+    risk = (stays(m).where(F.col("departed").isNotNull() & ~F.col("began_first"))
+            .withColumn("era", F.when(F.col("next_start") < cutoff, "pre").otherwise("post"))
+            .groupBy("team", "era", "year").agg(F.count(F.lit(1)).alias("at_risk"), F.sum(F.col("departed").cast("bigint")).alias("departed")))
+    per = scoped(risk.join(conference_source(spark, tables_dir), "team", "left"),
+                 [F.sum("at_risk").alias("at_risk"), F.sum("departed").alias("departed")],
+                 levels=("national", "conference"), extra=["era", "year"])
+    years = Window.partitionBy("scope", "name", "era").orderBy("year")
+    return per.select("scope", F.col("name").alias("conference"), "era", "year", "at_risk", "departed",
+                      F.product(1 - F.col("departed") / F.col("at_risk")).over(years).alias("survival"))
+
+
 def approx_tenure_quantiles(spark: SparkSession, tables_dir: str,
         fact: DataFrame | None = None, teams: DataFrame | None = None,
         tenures: DataFrame | None = None) -> DataFrame:
@@ -362,6 +387,26 @@ def era_comparison_by_conference(spark: SparkSession, tables_dir: str, cutoff: i
     return g.select("scope", F.col("name").alias("conference"), "era", "team_seasons", *MEASURES)
 
 
+def team_report_cards(spark: SparkSession, tables_dir: str,
+        fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
+    """Every measure of every team-season beside its conference's and the nation's mean, with its national rank.
+
+    Six rows per team-season; a missing value keeps its row but has no rank. Means are unweighted over teams that
+    have a value in that season. Teams outside the dimension form one group.
+    """
+    f = fact_with_conference(spark, tables_dir, fact, teams)
+    cells = f.select("team", "season", "conference", F.explode(F.array(*[
+        F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in MEASURES])).alias("m"))
+    cells = written(cells.select("team", "season", "m.measure", "conference", "m.value"), "measures")
+    nation = cells.groupBy("season", "measure").agg(F.avg("value").alias("national_mean"), F.count("value").alias("teams"))
+    # a struct is never null itself, so teams without a conference meet their group's mean
+    group = F.struct("conference").alias("group")
+    conference = cells.groupBy("season", "measure", group).agg(F.avg("value").alias("conference_mean"))
+    ranked = rank_within(cells, ["season", "measure"], "value", ["team"])
+    return (ranked.select("*", group).join(conference, ["season", "measure", "group"]).join(nation, ["season", "measure"])
+            .select("team", "season", "measure", "conference", "value", "national_mean", "conference_mean", "rank", "teams"))
+
+
 def season_domain(spark: SparkSession, tables_dir: str,
         fact: DataFrame | None = None, teams: DataFrame | None = None) -> DataFrame:
     """Sorted season choices with the default and the trimmed windows the reports use."""

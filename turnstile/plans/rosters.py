@@ -87,10 +87,15 @@ def season_labels(first: int = FIRST_SEASON, last: int = LAST_SEASON):
     return F.transform(F.sequence(F.lit(first), F.lit(last)), lambda y: season_label(y))
 
 
+def team_seasons(teams: DataFrame, first: int = FIRST_SEASON, last: int = LAST_SEASON) -> DataFrame:
+    """Every team with every season label, and the team's other columns."""
+    return teams.withColumn("season", F.explode(season_labels(first, last)))
+
+
 def roster_url_manifest(teams: DataFrame, overrides: DataFrame, first: int = FIRST_SEASON,
                         last: int = LAST_SEASON, path: str = ROSTER_PATH) -> DataFrame:
     """One roster URL per team and season: the team's template if it has one, else site + path + season."""
-    grid = teams.select("team", "website", F.explode(season_labels(first, last)).alias("season"))
+    grid = team_seasons(teams.select("team", "website"), first, last)
     o = overrides.select("team", "template", "prefix", "season_style")
     joined = grid.join(o, "team", "left")
     custom = fill_template("template", format_season("season", "season_style"), "prefix")
@@ -142,12 +147,12 @@ def report_failed_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def failed_captures(manifest: DataFrame, pages: DataFrame) -> DataFrame:
-    """Rows of the manifest without a usable page among the parsed captures, and how often they were tried."""
+    """Rows of the manifest (team, season, maybe url) without a usable page among the parsed captures, and how often they were tried."""
     status = pages.groupBy("team", "season").agg(F.count(F.lit(1)).alias("attempts"),
                                                  F.max(F.col("usable").cast("int")).alias("ok"))
     return (manifest.join(status, ["team", "season"], "left")
             .where(F.coalesce(F.col("ok"), F.lit(0)) == 0)
-            .select("team", "season", "url",
+            .select("team", "season", *[c for c in manifest.columns if c == "url"],
                     F.coalesce("attempts", F.lit(0)).cast("bigint").alias("attempts")))
 
 

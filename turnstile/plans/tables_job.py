@@ -1,9 +1,9 @@
 """Build and store every core table in one run: the job to schedule.
 
-Each table is written as a new version beside the previous one and then
-made current, so readers are never disturbed and a rerun replaces the
-measures without adding rows or columns. Large outputs are partitioned by
-season so season filters prune files.
+The core tables are written as one new set beside the previous one and then
+made current in a single step, so readers never see tables of two runs mixed,
+and a rerun replaces the measures without adding rows or columns. Large tables
+are partitioned by season so season filters prune files.
 
     python -m turnstile.plans.tables_job --tables <input folder> --out <output folder>
 
@@ -18,18 +18,24 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from turnstile.operators.membership import members, player_tenures
 from turnstile.plans import curves, directory, fact, model, reports, rosters
-from turnstile.sources.tables import current_version, new_folder, read_table, read_versioned, replace_table, written
-
-TABLES = ["teams", "rosters", "failed_captures", "roster_feed", "quarantine",
-          "current_stats", "fact", "tenures"]
+from turnstile.sources.tables import (
+    new_folder,
+    read_table,
+    read_table_set,
+    read_versioned,
+    replace_table,
+    replace_table_set,
+    written,
+)
 
 
 def _store(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None, partition_by: list[str] | None = None) -> DataFrame:
     """Replace one table under ``out_dir`` (by default a new folder of the work dir); returns the stored table."""
     out_dir = out_dir or new_folder(spark, "tables")
     replace_table(df, f"{out_dir}/{name}", partition_by=partition_by)
-    return read_built(spark, out_dir, name)
+    return _in_column_order(read_versioned(spark, f"{out_dir}/{name}"), name)
 
 
 def store_teams(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -54,8 +60,8 @@ def store_roster_feed(spark: SparkSession, tables_dir: str, out_dir: str | None
     out_dir = out_dir or new_folder(spark, "tables")
     tagged = written(fact.validate_roster_feed(spark, tables_dir), "tagged-feed")
     fact.write_validated_feed(tagged, f"{out_dir}/roster_feed", f"{out_dir}/quarantine")
-    clean = read_built(spark, out_dir, "roster_feed").withColumn("problem", F.lit(None).cast("string"))
-    return clean.unionByName(read_built(spark, out_dir, "quarantine"))
+    clean = read_versioned(spark, f"{out_dir}/roster_feed").withColumn("problem", F.lit(None).cast("string"))
+    return read_versioned(spark, f"{out_dir}/quarantine").unionByName(clean)
 
 
 def store_current_stats(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -81,23 +87,64 @@ def store_win_model(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return read_versioned(spark, f"{out_dir}/predictions")
 
 
-def build_all_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the core tables under ``out_dir``; returns table name -> version written."""
-    for store in (store_teams, store_rosters, store_roster_feed, store_current_stats, store_fact, store_tenures):
-        store(spark, tables_dir, out_dir)
-    return {name: current_version(spark, f"{out_dir}/{name}") for name in TABLES}
-
-
 # Column order of the tables stored partitioned by season (partition columns read back last).
 COLUMN_ORDER = {"rosters": rosters.ROSTER_COLUMNS, "roster_feed": fact.FEED_COLUMNS}
 
+#: The league's tables; ``failed_captures`` beside them lists team-seasons to fetch again.
+LEAGUE_TABLES = ["teams", "rosters", "roster_feed", "roster_quarantine", "current_stats", "team_season_fact", "player_tenures"]
 
-def read_built(spark: SparkSession, out_dir: str, name: str):
-    """The current version of one table written by :func:`build_all_tables`."""
-    df = read_versioned(spark, f"{out_dir}/{name}")
+
+def _in_column_order(df: DataFrame, name: str) -> DataFrame:
     return df.select(*COLUMN_ORDER[name]) if name in COLUMN_ORDER else df
 
 
+def build_league(spark: SparkSession, tables_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Build the league's tables from raw pages and feeds and replace the set under ``out_dir``; returns the stored tables.
+
+    Pages are parsed once and the feed is tagged once. A run that stops halfway leaves the earlier set in use.
+    """
+    teams = written(directory.build_team_dimension(spark, tables_dir), "teams")
+    pages = written(rosters.capture_pages(read_table(spark, tables_dir, "captures")), "parsed-captures")
+    tagged = written(fact.validate_roster_feed(spark, tables_dir), "tagged-feed")
+    tenures = player_tenures(members(read_table(spark, tables_dir, "roster_entries")))
+    replace_table_set(spark, out_dir, {
+        "teams": teams,
+        "rosters": rosters.roster_rows(rosters.chosen_captures(pages)),
+        "failed_captures": rosters.failed_captures(rosters.team_seasons(teams), pages),
+        "roster_feed": tagged.where(F.col("problem").isNull()).drop("problem"),
+        "roster_quarantine": tagged.where(F.col("problem").isNotNull()),
+        "current_stats": fact.merge_stat_corrections(spark, tables_dir),
+        "team_season_fact": fact.build_team_season_fact(spark, tables_dir),
+        "player_tenures": tenures.join(teams.select("team", "conference"), "team", "left").select("player_id", "team", "conference", "num_seasons"),
+    }, partition_by={name: ["season"] for name in COLUMN_ORDER})
+    return read_league(spark, out_dir)
+
+
+def read_league(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
+    """The tables that the last complete run of :func:`build_league` stored, by name."""
+    return {name: _in_column_order(df, name) for name, df in read_table_set(spark, out_dir).items()}
+
+
+def table_counts(league: dict[str, DataFrame]) -> DataFrame:
+    """Rows of each stored table, its teams, and how many of those the team dimension doesn't know; zeros for an empty table."""
+    spark = league["teams"].sparkSession
+    per_team = None
+    for name in LEAGUE_TABLES:
+        part = league[name].groupBy("team").agg(F.count(F.lit(1)).alias("n")).withColumn("table_name", F.lit(name))
+        per_team = part if per_team is None else per_team.unionByName(part)
+    known = league["teams"].select("team", F.lit(True).alias("known")).distinct()
+    counts = per_team.join(known, "team", "left").groupBy("table_name").agg(
+        F.sum("n").alias("rows"), F.count("team").alias("teams"),
+        F.count(F.when(F.col("team").isNotNull() & F.col("known").isNull(), True)).alias("unknown_teams"))
+    names = spark.createDataFrame([(n,) for n in LEAGUE_TABLES], "table_name string")
+    return names.join(counts, "table_name", "left").na.fill(0)
+
+
+def refresh_league_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the whole league database and report what each stored table holds."""
+    return table_counts(build_league(spark, tables_dir, out_dir or new_folder(spark, "league")))
+
+
 # Reports written from the stored fact and team tables. The wide matrix (one column per
 # team) is a display shape and is not stored; its long form is.
 REPORT_JOBS = {
@@ -118,6 +165,7 @@ REPORT_JOBS = {
     "conference_season_report": reports.conference_season_report,
     "era_comparison_by_conference": reports.era_comparison_by_conference,
     "season_domain": reports.season_domain,
+    "team_report_cards": reports.team_report_cards,
     "retention_trend_curves": curves.retention_trend_curves,
     "roster_size_trend_curve": curves.roster_size_trend_curve,
     "win_model_stratified_split": model.win_model_stratified_split,
@@ -140,9 +188,8 @@ def build_report_tables(spark: SparkSession, tables_dir: str, out_dir: str) -> l
     Reports then read small stored tables instead of recomputing membership
     measures from the feeds and re-parsing directory pages for each report.
     """
-    stored_fact = read_built(spark, out_dir, "fact")
-    stored_teams = read_built(spark, out_dir, "teams")
-    stored_tenures = read_built(spark, out_dir, "tenures")
+    league = read_league(spark, out_dir)
+    stored_fact, stored_teams, stored_tenures = league["team_season_fact"], league["teams"], league["player_tenures"]
     for name, job in REPORT_JOBS.items():
         replace_table(job(spark, tables_dir, fact=stored_fact, teams=stored_teams), f"{out_dir}/reports/{name}")
     for name, job in TENURE_REPORT_JOBS.items():
@@ -159,8 +206,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", required=True, help="folder for the versioned output tables")
     args = p.parse_args(argv)
     spark = build_session("turnstile-tables")
-    for name, version in build_all_tables(spark, args.tables, args.out).items():
-        print(f"{name}: {version}")
+    for r in refresh_league_tables(spark, args.tables, args.out).collect():
+        print(f"{r.table_name}: {r.rows} rows, {r.teams} teams, {r.unknown_teams} of them not in the directory")
     for name in build_report_tables(spark, args.tables, args.out):
         print(f"report {name}: written")
 

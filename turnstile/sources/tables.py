@@ -228,14 +228,15 @@ def replace_table(df: DataFrame, table_dir: str, partition_by: list[str] | None
     return version
 
 
-def replace_table_set(spark: SparkSession, set_dir: str, tables: dict[str, DataFrame]) -> str:
+def replace_table_set(spark: SparkSession, set_dir: str, tables: dict[str, DataFrame],
+                      partition_by: dict[str, list[str]] | None = None) -> str:
     """Replace several tables together: all are written first, then one step makes the whole set current.
 
     A run that stops halfway leaves the earlier set as it was. Returns the version name.
     """
     version = new_version()
     for name, df in tables.items():
-        df.write.parquet(f"{set_dir}/{version}/{name}")
+        df.write.partitionBy(*(partition_by or {}).get(name, [])).parquet(f"{set_dir}/{version}/{name}")
     make_current(spark, set_dir, version)
     return version
 
