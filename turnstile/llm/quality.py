@@ -100,24 +100,37 @@ def dual_coordinate_descent(y: np.ndarray, features: np.ndarray, values: np.ndar
     return w, bias
 
 
-def fit(y: np.ndarray, features: np.ndarray, first: np.ndarray, cost: float = 1.0) -> LinearModel:
-    """Fit on four fifths of the rows and calibrate on the rest; a constant where a class is missing."""
+def _margin_model(y: np.ndarray, features: np.ndarray, first: np.ndarray, cost: float) -> LinearModel:
+    """The hinge-loss model of all given rows, without calibration."""
+    ratio = log_count_ratio(y, features, first)
+    norm = np.maximum(np.sqrt(row_sums(ratio[features] ** 2, first)), 1e-9)
+    balance = np.where(y > 0, len(y) / (2 * np.sum(y > 0)), len(y) / (2 * np.sum(y < 0)))
+    w, bias = dual_coordinate_descent(y, features, ratio[features] / np.repeat(norm, np.diff(first)), first, cost * balance)
+    return LinearModel(w * ratio, ratio ** 2, bias, 1.0, 0.0)
+
+
+def _rows(rows: np.ndarray, features: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Features of the chosen rows, and where each row's begin."""
+    return features[np.repeat(rows, np.diff(first))], np.concatenate(([0], np.cumsum(np.diff(first)[rows])))
+
+
+def fit(y: np.ndarray, features: np.ndarray, first: np.ndarray, cost: float = 1.0, folds: int = 4) -> LinearModel:
+    """Fit on all rows; a constant where a class is missing.
+
+    Scores are calibrated on margins that each fold of the rows gets from a model of the other folds.
+    """
     if not ((y > 0).any() and (y < 0).any()):
         share = (np.sum(y > 0) + 1) / (len(y) + 2)
         return LinearModel(np.zeros(SIZE), np.zeros(SIZE), 0.0, 0.0, float(np.log(share / (1 - share))))
-    aside = np.random.default_rng(1).random(len(y)) < 0.2
-    if len(set(y[aside])) < 2 or len(set(y[~aside])) < 2:
-        aside = np.zeros(len(y), bool)
-    use = np.repeat(~aside, np.diff(first))
-    own_first = np.concatenate(([0], np.cumsum(np.diff(first)[~aside])))
-    ratio = log_count_ratio(y[~aside], features[use], own_first)
-    norm = np.maximum(np.sqrt(row_sums(ratio[features] ** 2, first)), 1e-9)
-    values = ratio[features] / np.repeat(norm, np.diff(first))
-    balance = np.where(y > 0, len(y) / (2 * np.sum(y > 0)), len(y) / (2 * np.sum(y < 0)))
-    w, bias = dual_coordinate_descent(y[~aside], features[use], values[use], own_first, cost * balance[~aside])
-    model = LinearModel(w * ratio, ratio ** 2, bias, 1.0, 0.0)
-    rows = aside if aside.any() else ~aside
-    model.slope, model.offset = calibrate(model.margins(features, first)[rows], y[rows])
+    model = _margin_model(y, features, first, cost)
+    fold, margins = np.zeros(len(y), np.int64), model.margins(features, first)
+    for label in (-1, 1):  # every fold has its share of both classes
+        fold[y == label] = np.random.default_rng(1).permutation(np.sum(y == label)) % folds
+    for k in range(folds):
+        aside = fold == k
+        if aside.any() and len(set(y[~aside])) == 2:
+            margins[aside] = _margin_model(y[~aside], *_rows(~aside, features, first), cost).margins(*_rows(aside, features, first))
+    model.slope, model.offset = calibrate(margins, y)
     return model
 
 
