@@ -24,6 +24,12 @@ def test_best_two_fit_fills_bins():
     assert P.best_two_fit([], 10) == []
 
 
+def test_documents_that_never_fit_together_do_not_pile_up():
+    fills = [2100] * 2000
+    assert len(P.released(fills, 4096, 1_000_000)) == 2000 - 1_000_000 // 2100
+    assert P.released([4096, 100, 4090, 3000], 4096, 5000) == [0, 2] and P.released([], 10, 5) == []
+
+
 @pytest.mark.parametrize("round_tokens", [P.ROUND_TOKENS, 500])
 def test_pieces_hold_the_tokenizers_ids(spark, monkeypatch, round_tokens):
     from tokenizers import Tokenizer

@@ -23,6 +23,7 @@ from turnstile.llm.components import stored
 from turnstile.llm.labelled import remainder
 from turnstile.llm.subwords import SubwordEncoder, tokenizer_json
 from turnstile.llm.words import NOT_SPACE, add_text_columns, split_words, text_blocks
+from turnstile.operators.pages import ensure_workers_can_import
 from turnstile.sources.tables import read_table
 
 #: Texts that the attention model's training starts with, before it goes on with all, and that the weights are set on.
@@ -64,6 +65,7 @@ def _counts(batches):
 
 def count_words(texts: DataFrame) -> DataFrame:
     """Number of occurrences of every word: (code, word, n)."""
+    ensure_workers_can_import(texts.sparkSession)
     return texts.select("text").mapInArrow(_counts, "code long, word string, n long").groupBy("code").agg(F.first("word").alias("word"), F.sum("n").alias("n"))
 
 

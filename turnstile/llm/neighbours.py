@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from turnstile.llm.components import stored
 from turnstile.llm.words import column
+from turnstile.operators.pages import ensure_workers_can_import
 from turnstile.sources.tables import read_table
 
 #: Tables, and axes that a query looks into in each.
@@ -125,6 +126,7 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 20, vec_id: str = "vec
     similar length with neighbours at large angles; a query for which the tables hold fewer than k vectors is
     compared with all of them.
     """
+    ensure_workers_can_import(vectors.sparkSession)
     own = column(vectors, vector).cast("array<double>")
     valid = vectors.select(column(vectors, vec_id).cast("long").alias("vec_id"), own.alias("vector"), F.coalesce(queries, F.lit(False)).alias("is_query")).where(
         F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0)).distinct()

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from turnstile.llm.subwords import SubwordEncoder, tokenizer_json
-from turnstile.llm.words import BLOCK_BYTES, column, text_blocks
+from turnstile.llm.words import column, text_blocks
+from turnstile.operators.pages import ensure_workers_can_import
 from turnstile.sources.tables import read_table
 
 #: Tokens that a task gathers before it packs them.
@@ -76,6 +77,21 @@ def best_pair(count: np.ndarray, room: int) -> tuple[int, int]:
     return int(a[k]), int(a[at[k]])
 
 
+def released(fills: list[int], size: int, most_left: int) -> list[int]:
+    """Indices of the bins to write now: those that are nearly full, and the fullest others until ``most_left`` tokens remain.
+
+    Without the second rule, documents that never fit together would pile up in memory.
+    """
+    order = sorted(range(len(fills)), key=lambda i: -fills[i])
+    left, out = sum(fills), []
+    for i in order:
+        if fills[i] < 0.98 * size and left <= most_left:
+            break
+        out.append(i)
+        left -= fills[i]
+    return out
+
+
 PIECE = [
     T.StructField("piece", T.IntegerType()), T.StructField("start", T.LongType()), T.StructField("length", T.LongType()),
     T.StructField("ids", T.BinaryType()), T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]
@@ -91,6 +107,7 @@ def pack_documents(docs: DataFrame, text: str = "text", keep: list[str] | None =
     32-bit little-endian numbers), ``sequence_id`` and ``offset``, its place there. Repeated rows are packed
     as often as they occur. The tokenizer must split as :class:`SubwordEncoder` says.
     """
+    ensure_workers_can_import(docs.sparkSession)
     names = {f.name.lower() for f in PIECE}
     keep = [c for c in (docs.columns if keep is None else keep) if c.lower() not in names and (keep is not None or c != text)]
     source = docs.select(*[column(docs, c) for c in keep], column(docs, text).cast("string").alias("__text"))
@@ -106,7 +123,7 @@ def pack_documents(docs: DataFrame, text: str = "text", keep: list[str] | None =
         def packed(last: bool):
             nonlocal number, rows, pieces, held
             bins = best_two_fit([len(p[4]) for p in pieces], size)
-            full = [b for b in bins if last or sum(len(pieces[i][4]) for i in b) >= 0.98 * size]
+            full = bins if last else [bins[k] for k in released([sum(len(pieces[i][4]) for i in b) for b in bins], size, ROUND_TOKENS // 2)]
             for lo in range(0, len(full), 256):
                 placed = []
                 for b in full[lo:lo + 256]:
@@ -130,7 +147,7 @@ def pack_documents(docs: DataFrame, text: str = "text", keep: list[str] | None =
             held = sum(len(p[4]) for p in pieces)
 
         for batch in batches:
-            for part in text_blocks(batch, "__text", 4 * BLOCK_BYTES):
+            for part in text_blocks(batch, "__text"):
                 ids, at, first = encoder.encode(part.column("__text"))
                 bounds = at[first]
                 rows.append(pa.Table.from_batches([part]).select(keep))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from turnstile.llm.words import NOT_SPACE, split_words, text_bytes
 
 #: Words whose ids a task remembers; beyond it, it starts to remember anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from turnstile.operators.pages import ensure_workers_can_import
+
 BLOCK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -154,6 +156,7 @@ def add_text_columns(df: DataFrame, text: str, fields: list[T.StructField],
     to one list or array for each of ``fields``. The columns in ``keep`` (default: all)
     are passed on; one that has the name of a new column is replaced by it.
     """
+    ensure_workers_can_import(df.sparkSession)
     keep = [c for c in (df.columns if keep is None else keep) if c.lower() not in {f.name.lower() for f in fields}]
     source = df.select(*[column(df, c) for c in keep], column(df, text).cast("string").alias("__text"))
     schema = T.StructType([*(source.schema[c] for c in keep), *fields])
