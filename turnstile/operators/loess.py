@@ -1,17 +1,17 @@
 """Local quadratic regression (LOESS) trend curves as a Spark job.
 
-For each series, a grid of evaluation points x0 spans its range. Every
-point row is expanded over the series' grid (a fixed number of grid points,
-so the rows grow linearly with the points), distances are ranked per
-(series, x0) to find the bandwidth h = q-th smallest distance with
-q = floor(span * n), tricube weights (1 - (d/h)^3)^3 apply for d < h, and
-the weighted least-squares quadratic in (x - x0) is solved from eight
+The points of a series are gathered into one array, and a grid of evaluation
+points x0 spans its range. For each x0 the bandwidth h is the q-th smallest
+distance with q = floor(span * n), tricube weights (1 - (d/h)^3)^3 apply for
+d < h, and the weighted least-squares quadratic in (x - x0) is solved from eight
 weighted sums in closed form. Its value at x0 is the fitted value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -21,40 +21,33 @@ def _det3(a, b, c, d, e, f, g, h, i) -> Column:
 
 def loess(points: DataFrame, keys: list[str], x: str = "x", y: str = "y",
           span: float = 0.75, grid: int = 80) -> DataFrame:
-    """Smoothed curve per series: keys, idx (0..grid-1), x (the grid value), fitted."""
-    pts = (points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-           .select(*keys, F.col(x).cast("double").alias("px"), F.col(y).cast("double").alias("py")))
-    # Series size and range come from a window over the series, and every point row
-    # is expanded over the grid positions: no join, so a single (constant-key)
-    # series never turns into a cross product.
-    series = Window.partitionBy(*keys)
-    stats = (pts.withColumn("n", F.count(F.lit(1)).over(series))
-             .withColumn("lo", F.min("px").over(series))
-             .withColumn("hi", F.max("px").over(series)))
+    """Smoothed curve per series: keys, idx (0..grid-1), x (the grid value), fitted.
+
+    The only rows are the points and the curve's own; a series should fit in one row, as yearly ones do.
+    """
+    xs, ys = F.col(x).cast("double"), F.col(y).cast("double")
+    series = (points.where(xs.isNotNull() & ys.isNotNull()).groupBy(*keys)
+              .agg(F.collect_list(F.struct(xs.alias("x"), ys.alias("y"))).alias("points"), F.min(xs).alias("lo"), F.max(xs).alias("hi")))
     step = (F.col("hi") - F.col("lo")) / F.lit(max(grid - 1, 1))
-    expanded = stats.select(*keys, "n", "px", "py", "lo", "hi",
-                            F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("idx"))
-    pairs = (expanded
-             .select(*keys, "n", F.col("idx").cast("int").alias("idx"), "px", "py",
-                     F.when(F.col("idx") == grid - 1, F.col("hi"))
-                     .otherwise(F.col("lo") + F.col("idx") * step).alias("x0"))
-             .withColumn("d", F.abs(F.col("px") - F.col("x0"))))
-    q = F.floor(F.col("n") * F.lit(span))
-    part = Window.partitionBy(*keys, "idx")
-    ranked = pairs.withColumn("r", F.row_number().over(part.orderBy("d")))
-    with_h = ranked.withColumn("h", F.max(F.when(F.col("r") == q, F.col("d"))).over(part))
-    w = F.when((q >= 1) & (F.col("d") < F.col("h")),
-               F.pow(F.lit(1.0) - F.pow(F.col("d") / F.col("h"), 3), 3)).otherwise(F.lit(0.0))
-    u = F.col("px") - F.col("x0")
-    weighted = with_h.select(*keys, "idx", "x0", "px", "py", w.alias("w"), u.alias("u"))
-    wu = F.col("w") * F.col("u")
-    sums = weighted.groupBy(*keys, "idx", "x0").agg(
-        F.sum("w").alias("s0"), F.sum(wu).alias("s1"), F.sum(wu * F.col("u")).alias("s2"),
-        F.sum(wu * F.col("u") * F.col("u")).alias("s3"),
-        F.sum(wu * F.col("u") * F.col("u") * F.col("u")).alias("s4"),
-        F.sum(F.col("w") * F.col("py")).alias("t0"), F.sum(wu * F.col("py")).alias("t1"),
-        F.sum(wu * F.col("u") * F.col("py")).alias("t2"),
-        F.size(F.collect_set(F.when(F.col("w") > 0, F.col("px")))).alias("nd"))
+    at = series.select(*keys, "points", "lo", "hi", F.explode(F.sequence(F.lit(0), F.lit(grid - 1))).alias("idx")).select(
+        *keys, "idx", "points", F.when(F.col("idx") == grid - 1, F.col("hi")).otherwise(F.col("lo") + F.col("idx") * step).alias("x0"))
+    q = F.floor(F.size("points") * F.lit(span)).cast("int")
+    distances = F.array_sort(F.transform("points", lambda p: F.abs(p["x"] - F.col("x0"))))
+    near = at.withColumn("h", F.when(q >= 1, F.get(distances, q - 1)))
+
+    def weighted(p: Column) -> Column:
+        u = p["x"] - F.col("x0")
+        w = F.when(F.abs(u) < F.col("h"), F.pow(F.lit(1.0) - F.pow(F.abs(u) / F.col("h"), 3), 3)).otherwise(F.lit(0.0))
+        return F.struct(w.alias("w"), u.alias("u"), p["y"].alias("y"))
+
+    def total(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate(F.transform("terms", term), F.lit(0.0), lambda a, b: a + b)
+
+    terms = near.withColumn("terms", F.transform("points", weighted))
+    sums = terms.select(
+        *keys, "idx", "x0", *[total(lambda p: p["w"] * F.pow(p["u"], F.lit(k))).alias(f"s{k}") for k in range(5)],
+        *[total(lambda p: p["w"] * p["y"] * F.pow(p["u"], F.lit(k))).alias(f"t{k}") for k in range(3)],
+        F.size(F.array_distinct(F.transform(F.filter("terms", lambda p: p["w"] > 0), lambda p: p["u"]))).alias("nd"))
     s0, s1, s2, s3, s4 = (F.col(c) for c in ("s0", "s1", "s2", "s3", "s4"))
     t0, t1, t2 = (F.col(c) for c in ("t0", "t1", "t2"))
     quad = F.try_divide(_det3(t0, s1, s2, t1, s2, s3, t2, s3, s4), _det3(s0, s1, s2, s1, s2, s3, s2, s3, s4))

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from turnstile.operators.membership import PLAYER, SEASON, TEAM
 
+#: Parts that the stats rows of one team-season are dealt over when they meet its next season.
+SPREAD = 16
+
 
 def current_stats(player_stats: DataFrame) -> DataFrame:
     """One current row per (team, season, player_id); rows without a player are left out.
@@ -31,15 +34,16 @@ def returning_shares(m: DataFrame, links: DataFrame, stats: DataFrame) -> DataFr
 
     ``m``: member rows; ``links``: team-seasons with ``previous_season``;
     ``stats``: current stats rows. Stats of the previous season are re-keyed to
-    the season that follows it and left-joined to the current members on the
-    full (team, season, player) key, so the join key never concentrates a team.
+    the season that follows it, for which each team's rows are dealt over SPREAD parts, and left-joined to the
+    current members on the full (team, season, player) key, so no join key ever concentrates a team.
     Null without a previous season or when its total is null or 0; 0 when nobody returns.
     """
     nxt = links.where(F.col("previous_season").isNotNull()).select(
-        TEAM, F.col("previous_season").alias("stat_season"), F.col(SEASON).alias("next_season"))
-    prev_stats = (stats.join(nxt, (stats[TEAM] == nxt[TEAM]) & (stats[SEASON] == nxt["stat_season"]))
-                  .select(stats[TEAM].alias(TEAM), F.col("next_season").alias(SEASON),
-                          stats[PLAYER].alias(PLAYER), "minutes", "points"))
+        TEAM, F.col("previous_season").alias(SEASON), F.col(SEASON).alias("next_season"),
+        F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    part = F.pmod(F.xxhash64(PLAYER), F.lit(SPREAD)).cast("int")
+    prev_stats = (stats.withColumn("part", part).join(nxt, [TEAM, SEASON, "part"])
+                  .select(TEAM, F.col("next_season").alias(SEASON), PLAYER, "minutes", "points"))
     flagged = prev_stats.join(m.select(TEAM, SEASON, PLAYER, F.lit(True).alias("back")),
                               [TEAM, SEASON, PLAYER], "left")
     sums = flagged.groupBy(TEAM, SEASON).agg(

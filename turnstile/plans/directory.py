@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from turnstile.functions.columns import drop_last_word, normalize_site
 from turnstile.operators.ordinal import attach_by_position
 from turnstile.operators.pages import nth_block_link, parse_pages
-from turnstile.sources.tables import read_table
+from turnstile.sources.tables import read_table, written
 
 # The seven conferences the study covers, as the directory spells them.
 STUDIED_CONFERENCES = [
@@ -51,11 +51,10 @@ def directory_rows(listing_pages: DataFrame) -> DataFrame:
     'disabled'; stale pages after it never contribute (all pages if none is last).
     Columns: listing, page_no, page_id, row_idx, the directory columns, relative_link.
     """
-    # The last page comes from page numbers and link classes alone, as one small row per listing,
-    # so the parsed tables of a listing are never gathered.
-    marks = parse_pages(listing_pages, ["listing", "page_no"], tables=False, class_of="a#dirTable_next")
-    last = marks.where(F.col("id_class").contains("disabled")).groupBy("listing").agg(F.min("page_no").alias("last_page"))
-    parsed = parse_pages(listing_pages, ["page_id", "listing", "page_no"], row_links=True)
+    # Each page is parsed once and written. The last page comes from page numbers and link classes alone, as one
+    # small row per listing, so the parsed tables of a listing are never gathered.
+    parsed = written(parse_pages(listing_pages, ["page_id", "listing", "page_no"], row_links=True, class_of="a#dirTable_next"), "listings")
+    last = parsed.where(F.col("id_class").contains("disabled")).groupBy("listing").agg(F.min("page_no").alias("last_page"))
     pages = (parsed.join(last, "listing", "left")
              .where(F.col("last_page").isNull() | (F.col("page_no") <= F.col("last_page")))
              .select("page_id", "listing", "page_no", F.get("tables", 0).alias("t"))
