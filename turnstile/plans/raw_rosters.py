@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from turnstile.functions.columns import name_key
 from turnstile.operators.harmonize import FIELD_RULES, field_value
+from turnstile.plans.directory import studied_teams
 from turnstile.plans.rosters import capture_pages, chosen_captures
 from turnstile.sources.tables import read_table, written
 
@@ -65,6 +66,31 @@ def position_mix(chosen: DataFrame) -> DataFrame:
         F.count(F.when(F.col("kind").isNull(), True)).alias("unknown"))
 
 
+def home_state(hometown: Column) -> Column:
+    """'Yordale, OK / Central High' gives OK: two letters after the last comma before any slash; else null."""
+    state = F.upper(F.trim(F.regexp_extract(F.substring_index(hometown, "/", 1), ",([^,]*)$", 1)))
+    return F.when(state.rlike("^[A-Z]{2}$"), state)
+
+
+def home_states(chosen: DataFrame, team_states: DataFrame) -> DataFrame:
+    """Where each team-season's members come from, beside the team's own state (``team_states``: team, team_state).
+
+    A member is a distinct normalised name; of its rows, the first on the page with a readable state counts.
+    """
+    headers, cells = F.col("headers"), F.col("cells")
+    _, name_in, name_out = FIELD_RULES[0]
+    rows = body_rows(chosen).select("team", "season", "row_idx", name_key(field_value(headers, cells, name_in, name_out)).alias("player"),
+                                    home_state(field_value(headers, cells, ["hometown"], [])).alias("state"))
+    first = F.min(F.when(F.col("state").isNotNull(), F.struct("row_idx", "state")))["state"]
+    members = rows.where(F.col("player").isNotNull()).groupBy("team", "season", "player").agg(first.alias("state"))
+    states = members.groupBy("team", "season", "state").agg(F.count(F.lit(1)).alias("n")).join(team_states, "team", "left")
+    located = F.coalesce(F.sum(F.when(F.col("state").isNotNull(), F.col("n"))), F.lit(0))
+    home = F.coalesce(F.sum(F.when(F.col("state") == F.col("team_state"), F.col("n"))), F.lit(0))
+    out = states.groupBy("team", "season", "team_state").agg(F.sum("n").alias("players"), located.alias("located"), F.count("state").alias("home_states"), home.alias("home"))
+    return out.withColumn("in_state", F.when(F.col("team_state").isNotNull(), F.col("home"))).withColumn(
+        "in_state_share", F.col("in_state") / F.nullif("located", F.lit(0))).drop("home")
+
+
 # ---- jobs over a folder of tables ------------------------------------------------
 
 def stack_raw_roster_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,3 +102,9 @@ def stack_raw_roster_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 def roster_position_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Guards, forwards and centers on each team-season's captured roster."""
     return position_mix(chosen_captures(capture_pages(read_table(spark, tables_dir, "captures"))))
+
+
+def home_state_recruiting(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much each team recruits in its own state, from the hometowns on its captured roster."""
+    teams = studied_teams(read_table(spark, tables_dir, "listing_pages")).select("team", F.upper("state").alias("team_state"))
+    return home_states(chosen_captures(capture_pages(read_table(spark, tables_dir, "captures"))), teams)
