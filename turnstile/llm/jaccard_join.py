@@ -178,6 +178,7 @@ def linked_sets(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> tuple
     blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = (groups.join(blocks, "group").join(sets.select("set_id", "doc_id", "copies"), "set_id")
                .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")))
+    members = stored(members, "members")  # its size is then known: while it is small, texts without a candidate stay where they are
     texts = docs.select(F.col("doc_id").alias("__id"), "text")
     units = (members.join(texts, F.col("doc_id").eqNullSafe(F.col("__id")))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
