@@ -72,6 +72,7 @@ JOB_NAMES = {
                 "experience_vs_win", "minutes_returning_vs_win", "points_returning_vs_win",
                 "conference_season_report", "era_comparison_by_conference", "season_domain",
                 "tenure_survival_by_era", "team_report_cards", "retention_matrix_cells"],
+    "dashboard": ["build_dashboard_points", "reports_for_chosen_seasons"],
     "raw_rosters": ["stack_raw_roster_tables", "roster_position_mix"],
     "curves": ["retention_trend_curves", "roster_size_trend_curve"],
     "model": ["win_model_stratified_split"],

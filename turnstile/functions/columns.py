@@ -124,6 +124,12 @@ def round_metric(c: ColumnOrName, digits: int) -> Column:
     return F.bround(_c(c), digits)
 
 
+def trimmed_number(c: ColumnOrName, digits: int) -> Column:
+    """12.5 -> '12.5', 13.0 -> '13': at most ``digits`` (one or more) decimals, half to even, without trailing zeros."""
+    text = F.bround(_c(c).cast("double"), digits).cast(f"decimal(30,{digits})").cast("string")
+    return F.regexp_replace(text, r"\.?0+$", "")
+
+
 def percent_trimmed(c: ColumnOrName) -> Column:
     """0.5 -> '50%', 0.5701 -> '57.01%', 1 -> '100%': four decimals of the fraction, no trailing zeros."""
     c = _c(c)

@@ -335,11 +335,16 @@ def in_seasons(f: DataFrame, seasons: list[str] | None) -> DataFrame:
     return f if seasons is None else f.where(F.col("season").isin(seasons))
 
 
+def inner_season_bounds(f: DataFrame) -> Column:
+    """Start years (lo, hi) of the first and last season present, as a scalar for use in a filter."""
+    return f.agg(F.struct(F.min("season_start").alias("lo"), F.max("season_start").alias("hi"))).scalar()
+
+
 def _inner_seasons(f: DataFrame, seasons: list[str] | None = None) -> DataFrame:
     """Fact rows of the given seasons, by default all but the first and last season present (by start year)."""
     if seasons is not None:
         return in_seasons(f, seasons)
-    bounds = f.agg(F.struct(F.min("season_start").alias("lo"), F.max("season_start").alias("hi"))).scalar()
+    bounds = inner_season_bounds(f)
     return f.where((F.col("season_start") > bounds["lo"]) & (F.col("season_start") < bounds["hi"]))
 
 
