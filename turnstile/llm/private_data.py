@@ -1,7 +1,9 @@
 """Personal data and secrets replaced by surrogates of the same kind, in Spark expressions only.
 
-Found are e-mail addresses, phone, card and social security numbers, IP addresses, account numbers, access
-keys, assigned secrets (``password=...``) and full names with a known given name. A surrogate is derived from a
+Found are e-mail addresses, phone numbers (international, and national ones of common forms), card numbers with a
+valid check digit, social security numbers, IP addresses, account numbers, access keys, assigned secrets
+(``password=...``) and full names with a known given name. Where a text has a full name, its given name and surname
+are also replaced where they stand alone; other forms of a name, such as Russian cases, stay. A surrogate is derived from a
 secret key and the entity, so every mention of an entity gets the same one wherever it stands, and it looks
 alike: digits, letters, script and separators stay in place, card numbers keep a valid check digit, and
 given names keep their gender. All surrogates are checked against each other and against the real
@@ -19,29 +21,56 @@ from pyspark.sql import functions as F
 from turnstile.llm.words import column
 from turnstile.sources.tables import new_folder, read_table
 
-#: Given names by script and gender. A name is replaced by another of its group.
-GIVEN_NAMES = [
-    ["Alice", "Barbara", "Caroline", "Deborah", "Elizabeth", "Helen", "Margaret", "Patricia", "Rebecca", "Susan"],
-    ["Andrew", "Charles", "Daniel", "Edward", "George", "Michael", "Patrick", "Robert", "Steven", "William"],
-    ["Анна", "Елена", "Ирина", "Мария", "Наталья", "Ольга", "Светлана", "Татьяна"],
-    ["Александр", "Андрей", "Дмитрий", "Иван", "Михаил", "Николай", "Павел", "Сергей"],
-]
+#: Given names by language (English, German, French, Spanish, Russian) and gender, women first. A name is replaced by
+#: another of its group. Names that are also everyday words, such as Grace or Mark, are left out.
+GIVEN_NAMES = [line.split() for line in (
+    "Alice Amanda Amy Ashley Barbara Betty Caroline Carol Cynthia Deborah Donna Dorothy Elizabeth Emily Emma Helen Jennifer Jessica "
+    "Karen Kathleen Kimberly Linda Lisa Margaret Mary Melissa Michelle Nancy Olivia Patricia Rebecca Sandra Sarah Sharon Stephanie Susan",
+    "Andrew Anthony Brian Charles Christopher Daniel David Donald Edward Eric George Gregory James Jason Jeffrey John Joseph Joshua "
+    "Kenneth Kevin Larry Matthew Michael Nicholas Patrick Paul Peter Richard Robert Ronald Ryan Steven Thomas Timothy Tyler William",
+    "Andrea Anke Birgit Claudia Greta Heike Ingrid Katrin Monika Petra Sabine Silke Susanne Ulrike Ursula Ute",
+    "Andreas Bernd Dieter Florian Hans Heinz Holger Jürgen Jens Klaus Lukas Manfred Matthias Stefan Uwe Wolfgang",
+    "Amélie Brigitte Camille Cécile Chloé Élodie Françoise Hélène Isabelle Juliette Monique Nathalie Sophie Sylvie Valérie Véronique",
+    "Antoine Benoît Christophe Étienne François Guillaume Henri Jacques Jean Julien Laurent Michel Nicolas Olivier Philippe Pierre",
+    "Ana Beatriz Carmen Cristina Dolores Elena Isabel Juana Laura Lucía María Marta Mercedes Paula Raquel Teresa",
+    "Alejandro Antonio Carlos Diego Fernando Francisco Javier Jorge José Juan Luis Manuel Miguel Pablo Pedro Rafael",
+    "Анна Валентина Галина Дарья Екатерина Елена Ирина Людмила Мария Наталья Ольга Светлана Татьяна Юлия",
+    "Александр Алексей Андрей Владимир Дмитрий Евгений Иван Игорь Максим Михаил Николай Павел Сергей Юрий",
+)]
 _ASSIGNED = r"(?:password|passwd|pwd|secret|token|api[_-]?key)\s{0,3}[=:]\s{0,3}[\"']?"
+#: International calling codes, without leading zeros.
+_COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[2-9]\d{2})"
+_LATIN_NAME, _CYRILLIC_NAME = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{2,}", "[А-ЯЁ][а-яё]{2,}"
+_SURNAME = f"(?:(?:Mc|O'|D')?{_LATIN_NAME}(?:-{_LATIN_NAME})?|{_CYRILLIC_NAME}(?:-{_CYRILLIC_NAME})?)"
+
+
+def _any_of(names: list[str]) -> str:
+    """A pattern for one of many names, by first letter, so that most words are ruled out at once."""
+    return "(?:" + "|".join(f"{first}(?:{'|'.join(n[1:] for n in names if n[0] == first)})" for first in sorted({n[0] for n in names})) + ")"
+
+
+PERSON = r"(?<![\p{L}\p{N}])" + _any_of([n for group in GIVEN_NAMES for n in group]) + f" {_SURNAME}"
 _PATTERNS = [
     r"[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     r"\d{1,3}(?:\.\d{1,3}){3}(?![\d.]\d)",
     r"\d{3}-\d{2}-\d{4}(?!\d)",
     r"[3-6]\d{3}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\d)",
     r"\+?(?:\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\d)",
-    r"\+\d{10,13}(?!\d)",
+    # +44 20 7946 0958, +33 1 23 45 67 89; then national forms: 01 23 45 67 89, 020 7946 0958, 030 901820, 8 (495) 123-45-67
+    r"\+(?=(?:[ .()/-]{0,2}\d){9})" + _COUNTRY + r"(?:[ .-]?\(\d{1,5}\))?(?:[ ./-]?\d){6,11}(?!\d)",
+    r"0[1-9](?:[ .-]\d{2}){4}(?!\d)",
+    r"(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}[ /-])(?:\d{3,4}[ -]\d{3,4}|\d{5,8})(?!\d)",
+    r"8 ?\(?\d{3}\)? ?\d{3}-\d{2}-\d{2}(?!\d)",
     r"(?i:" + _ASSIGNED + r")[A-Za-z0-9_+/=-]{8,}",
     r"(?:AKIA|ASIA)[0-9A-Z]{16}(?![0-9A-Za-z])",
     r"(?:gh[pousr]_|sk-|xox[abp]-)[A-Za-z0-9-]{16,}",
     r"[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![0-9A-Za-z])",
-    r"(?:" + "|".join(n for group in GIVEN_NAMES for n in group) + r") (?:[A-Z][a-zà-ÿ]{2,}|[А-Я][а-яё]{2,})",
+    PERSON,
 ]
 ENTITY = r"(?<![\p{L}\p{N}])(?:" + "|".join(_PATTERNS) + ")"
 
+#: Attempts to find a surrogate as long as its entity.
+SAME_LENGTH = 8
 #: Characters that stand in for each other, by kind of entity.
 _CODE = ["0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"]
 _HEX = ["0123456789", "abcdef"]
@@ -49,11 +78,26 @@ _NAME = ["aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзк
 
 
 def kind_of(entity: Column) -> Column:
-    """Kind of a found entity, from its form."""
+    """Kind of a found entity, from its form; ``other`` for what only looks like a card number."""
+    digits = F.regexp_replace(entity, r"\D", "")
+    valid = _check_digit(F.substring(digits, F.lit(1), F.length(digits) - 1)) == F.substring(digits, -1, 1)
     return (F.when(entity.rlike("(?i)^" + _ASSIGNED), "secret").when(entity.contains("@"), "email")
             .when(entity.rlike(r"^\d{1,3}(\.\d{1,3}){3}$"), "ip").when(entity.rlike(r"^\d{3}-\d{2}-\d{4}$"), "ssn")
-            .when(entity.rlike(r"^[3-6](\D?\d){12,18}$"), "card").when(entity.rlike(r"^[+(\d]"), "phone")
-            .when(entity.rlike(r"^\p{L}+ \p{L}+$"), "name").otherwise("key"))
+            .when(entity.rlike(r"^[3-6](\D?\d){12,18}$"), F.when(valid, "card").otherwise("other")).when(entity.rlike(r"^[+(\d]"), "phone")
+            .when(entity.isin([n for group in GIVEN_NAMES for n in group]), "given")
+            .when(entity.rlike(rf"^(?:\p{{L}}+ )?{_SURNAME}$"), "name").otherwise("key"))
+
+
+def people_in(text: Column) -> Column:
+    """Given names and surnames of the full names in a text, as alternatives of a pattern; null if there are none."""
+    found = F.regexp_extract_all(text, F.lit(PERSON), 0)
+    return F.when(F.size(found) > 0, F.array_join(F.array_distinct(F.flatten(F.transform(found, lambda n: F.split(n, " ")))), "|"))
+
+
+def entity_pattern(people: Column) -> Column:
+    """The pattern of all entities of a text, its ``people`` included where only a part of their name stands."""
+    return F.when(people.isNull(), F.lit(ENTITY)).otherwise(F.concat(
+        F.lit(ENTITY + r"|(?<![\p{L}\p{N}])(?=\p{Lu})(?:"), people, F.lit(r")(?![\p{L}\p{N}])")))
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -67,7 +111,8 @@ def parts_of(entity: Column) -> Column:
         kind, mention = x["kind"], x["mention"]
         head = (F.when(kind == "secret", F.regexp_extract(mention, "(?i)^" + _ASSIGNED, 0))
                 .when(kind == "key", F.regexp_extract(mention, r"^(?:A[KS]IA|gh[a-z]_|sk-|xox[a-z]-|[A-Z]{2}(?=\d{2}))", 0))
-                .when(kind == "phone", F.regexp_extract(mention, r"^(.*?)(?=\(?(?:\d\D*){10}$)", 1))
+                .when(kind == "phone", F.regexp_extract(mention, r"^(?:\+" + _COUNTRY + r"[ .-]?(?:\(0\) ?)?|\(?0|.*?(?=\(?(?:\d\D*){10}$))", 0))
+                .when(kind.isin("given", "other"), mention)
                 .when(kind == "name", F.regexp_extract(mention, r"^\p{L}+ ", 0)).otherwise(""))
         tail = F.when(kind == "email", F.regexp_extract(mention, r"\.[A-Za-z]+$", 0)).otherwise("")
         return F.struct(kind.alias("kind"), mention.alias("mention"), head.alias("head"), tail.alias("tail"))
@@ -87,14 +132,18 @@ def identity(part: Column) -> Column:
 
 
 def surrogate(kind: Column, entity: Column, attempt: Column, key: str) -> Column:
-    """The stand-in for an entity's identity, of the same length: each character replaced by one of its class."""
+    """The stand-in for an entity's identity, of the same length: each character replaced by one of its class.
+
+    Short names and addresses have few stand-ins of their length. After ``SAME_LENGTH`` attempts they grow.
+    """
     secret = F.concat_ws("|", F.lit(key), kind, attempt.cast("string"), entity)
     stream = F.concat(F.sha2(secret, 256), F.sha2(F.concat(secret, F.lit("|more")), 256))
-    return let(F.struct(kind.alias("kind"), entity.alias("entity"), stream.alias("stream")), _drawn)
+    return let(F.struct(kind.alias("kind"), entity.alias("entity"), stream.alias("stream"),
+                        F.greatest(attempt - SAME_LENGTH, F.lit(0)).alias("longer")), _drawn)
 
 
 def _drawn(x: Column) -> Column:
-    """A surrogate from (kind, entity, stream), the stream being random hexadecimal digits."""
+    """A surrogate from (kind, entity, stream, longer), the stream being random hexadecimal digits."""
     kind, entity = x["kind"], x["entity"]
     number = lambda i: F.conv(F.substring(x["stream"], 2 * (i % 64) + 1, F.lit(2)), 16, 10).cast("int")
 
@@ -107,14 +156,18 @@ def _drawn(x: Column) -> Column:
         return F.array_join(F.transform(F.split(entity, ""), one), "")
 
     ip = F.array_join(F.transform(F.split(entity, r"\."), lambda n, i: (
-        F.when(F.length(n) == 3, 100 + number(i) % 156).when(F.length(n) == 2, 10 + number(i) % 90).otherwise(1 + number(i) % 9)).cast("string")), ".")
+        F.when(x["longer"] > 0, 1 + number(i) % 254).when(F.length(n) == 3, 100 + number(i) % 156).when(F.length(n) == 2, 10 + number(i) % 90).otherwise(1 + number(i) % 9)).cast("string")), ".")
     phone = let(scrambled(_CODE[:1]), lambda d: F.concat(
         (2 + number(F.lit(40)) % 8).cast("string"), F.substring(d, 2, 2), (2 + number(F.lit(41)) % 8).cast("string"), F.substring(d, 5, 99)))
     card = let(scrambled(_CODE[:1]), lambda d: let(
         F.concat(F.substring(entity, 1, 1), F.substring(d, F.lit(2), F.length(entity) - 2)), lambda p: F.concat(p, _check_digit(p))))
     # a name keeps its ending, which in some languages says the gender
-    name = F.concat(F.substring(scrambled(_NAME), F.lit(1), F.length(entity) - 2), F.substring(entity, -2, 2))
+    more = F.substring(x["stream"], F.lit(90), x["longer"])
+    more = F.when(entity.rlike("[а-яё]"), F.translate(more, "0123456789abcdef", "абвгдежзиклмнопр")).otherwise(
+        F.translate(more, "0123456789", "ghiklmnopr"))
+    name = F.concat(F.substring(scrambled(_NAME), F.lit(1), F.length(entity) - 2), more, F.substring(entity, -2, 2))
     return (F.when(kind == "ip", ip).when(kind == "phone", phone).when(kind == "card", card).when(kind == "name", name)
+            .when(kind == "email", F.concat(scrambled(_CODE), more))
             .when(entity.rlike("^[0-9a-f]+$"), scrambled(_HEX)).otherwise(scrambled(_CODE)))
 
 
@@ -145,8 +198,10 @@ def written(part: Column, stand_in: Column, given: Column) -> Column:
         F.split(body, ""), F.struct(F.lit(1).alias("at"), F.lit("").alias("out")),
         lambda s, c: F.struct(F.when(c.rlike(r"\d"), s["at"] + 1).otherwise(s["at"]).alias("at"),
                               F.concat(s["out"], F.when(c.rlike(r"\d"), F.substring(stand_in, s["at"], F.lit(1))).otherwise(c)).alias("out")))["out"]
-    head = F.when(part["kind"] == "name", F.concat(F.element_at(given, F.trim(part["head"])), F.lit(" "))).otherwise(part["head"])
-    return F.concat(head, F.when(part["kind"].isin("phone", "card"), placed).otherwise(cased), part["tail"])
+    first = F.trim(part["head"])
+    head = F.when(part["kind"].isin("name", "given") & (first != ""),
+                  F.replace(part["head"], first, F.coalesce(F.try_element_at(given, first), first))).otherwise(part["head"])
+    return F.concat(head, F.when(body == "", "").when(part["kind"].isin("phone", "card"), placed).otherwise(cased), part["tail"])
 
 
 def clashing(entities: DataFrame) -> DataFrame:
@@ -186,9 +241,11 @@ def replace_private_data(docs: DataFrame, key: str, text: str = "text", counts:
     Only the few redrawn ones are joined back, by checksum of the texts that mention them.
     """
     spark = docs.sparkSession
-    found = docs.select(column(docs, text).alias("text")).withColumn("found", F.regexp_extract_all("text", F.lit(ENTITY), 0)).where(F.size("found") > 0)
+    found = (docs.select(column(docs, text).alias("text")).withColumn("people", people_in(F.col("text")))
+             .withColumn("found", F.regexp_extract_all("text", entity_pattern(F.col("people")), 0)).where(F.size("found") > 0))
     mentions = (found.select(F.md5("text").alias("of"), F.explode(F.array_distinct("found")).alias("mention"))
-                .select("of", parts_of(F.col("mention")).alias("part")).select("of", "part.kind", identity(F.col("part")).alias("entity")))
+                .select("of", parts_of(F.col("mention")).alias("part"))
+                .where(~F.col("part.kind").isin("given", "other")).select("of", "part.kind", identity(F.col("part")).alias("entity")))
     path = new_folder(spark, "mentions")
     mentions.write.parquet(path)
     mentions = spark.read.parquet(path)
@@ -207,14 +264,15 @@ def replace_private_data(docs: DataFrame, key: str, text: str = "text", counts:
             F.coalesce(F.try_element_at("__redrawn", F.concat_ws("|", part["kind"], entity)),
                        surrogate(part["kind"], entity, F.lit(0), key)), lambda stand_in: written(part, stand_in, given))))
 
-    joined = (docs.withColumns({"__found": F.regexp_extract_all(source, F.lit(ENTITY), 0)})
+    joined = (docs.withColumn("__people", people_in(source))
+              .withColumn("__found", F.regexp_extract_all(source, entity_pattern(F.col("__people")), 0))
               .withColumn("__of", F.when(F.size("__found") > 0, F.md5(source))).join(fixes, "__of", "left"))
-    between = F.split(column(joined, text), ENTITY, -1)
+    between = F.split(column(joined, text), entity_pattern(F.col("__people")), -1)
     new = F.when(F.size("__found") > 0, F.array_join(F.flatten(F.zip_with(
         between, F.transform("__found", replaced), lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")).otherwise(column(joined, text))
     out = [(new if c == text else column(joined, c)).alias(c) for c in docs.columns if counts is None or c.lower() != counts.lower()]
     if counts:
-        out.append(F.greatest(F.size("__found"), F.lit(0)).alias(counts))
+        out.append(F.greatest(F.size(F.filter("__found", lambda m: kind_of(m) != "other")), F.lit(0)).alias(counts))
     return joined.select(*out)
 
 
