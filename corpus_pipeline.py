@@ -2,6 +2,9 @@
 
 Every stage is a function of (spark, docs, tables folder). All but the last return documents with the columns that
 they came with, so stages can be left out or run again on their own.
+
+Documents with a null or empty text are scored like any other by the first stage; the next three keep them as they are, and
+packing gives them one token. Of repeated rows with words, one passes the near-duplicates stage.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def replace_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """With surrogates for personal data and secrets; text lengths are counted anew."""
     clean = private_data.replace_private_data(docs, spark.conf.get("turnstile.surrogates.key", "not a secret"))
-    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
+    return clean.withColumn("n_chars", F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars")) if "n_chars" in docs.columns else clean
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
