@@ -9,14 +9,17 @@ batch are searched side by side, one array step for all.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from turnstile.llm.words import Words, add_text_columns, column, split_words
-from turnstile.sources.tables import read_table
+from turnstile.sources.tables import read_table, written
 
 #: Most bytes of benchmark text in one search table, which every executor holds.
 PART_BYTES = 16 << 20
@@ -131,32 +134,45 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", ite
     fewer. ``out`` holds ``n_words``; ``spans``, word positions where hit stretches start and end,
     in turn; and ``items``, the ids (as strings) of the benchmark texts concerned. A column
     named ``out`` is replaced. Null and empty texts have no words and no passages; null or empty
-    benchmark texts match nothing; rows repeat as in the input. The benchmark is cut into parts of
-    about ``PART_BYTES``, and each document is searched for one part after another in the same task.
+    benchmark texts match nothing; rows repeat as in the input. A benchmark of more than about ``PART_BYTES``
+    is cut into parts. Each has a job of its own that stores its matches, so tasks hold one part at a time.
     """
     spark = docs.sparkSession
     tests = benchmark.select(column(benchmark, item).cast("string").alias("item"),
                              column(benchmark, item_text).alias("text")).where("text is not null").distinct()
     parts = 1 + (tests.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
-    found = docs
-    for k in range(parts):
-        rows = tests.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == k).collect()
+    fields = [T.StructField(f"__{f.name}", f.dataType) for f in FOUND]
+
+    def search(df: DataFrame, part: int, text: str, keep: list[str]) -> tuple[DataFrame, Broadcast]:
+        rows = tests.where(F.pmod(F.xxhash64("text"), F.lit(parts)) == part).collect()
         tables = spark.sparkContext.broadcast(pattern_tables([r.text for r in rows], window))
         names = [r.item if r.item is not None else "null" for r in rows]
-        fields = [T.StructField(f"__{f.name}_{k}", f.dataType) for f in FOUND]
-        found = add_text_columns(found, text, fields, lambda tables=tables, names=names: _search_part(tables, names))
+        return add_text_columns(df, text, fields, lambda: _search_part(tables, names), keep), tables
+
+    if parts == 1:
+        found, _ = search(docs, 0, text, docs.columns)
+    else:
+        matches = []
+        texts = docs.select(column(docs, text).cast("string").alias("text")).withColumn("__of", F.md5("text"))
+        for part in range(parts):
+            hits, tables = search(texts, part, "text", ["__of"])
+            matches.append(written(hits.where(F.size("__spans") > 0).dropDuplicates(["__of"]), "benchmark-matches"))
+            tables.unpersist()
+        matches = reduce(DataFrame.unionByName, matches).groupBy("__of").agg(
+            _merged(F.collect_list("__spans")).alias("__spans"), F.flatten(F.collect_list("__items")).alias("__items"))
+        counted = add_text_columns(docs, text, fields[:1], lambda: lambda texts: [split_words(texts).counts])
+        found = counted.withColumn("__of", F.md5(column(counted, text).cast("string"))).join(matches, "__of", "left")
+    none = F.array()
     return found.select(
         *[column(found, c) for c in docs.columns if c.lower() != out.lower()],
-        F.struct(F.col("__n_words_0").alias("n_words"), _merged([F.col(f"__spans_{k}") for k in range(parts)]).alias("spans"),
-                 F.array_distinct(F.flatten(F.array(*[F.col(f"__items_{k}") for k in range(parts)]))).alias("items")).alias(out))
+        F.struct(F.col("__n_words").alias("n_words"), F.coalesce("__spans", none.cast("array<bigint>")).alias("spans"),
+                 F.array_distinct(F.coalesce("__items", none.cast("array<string>"))).alias("items")).alias(out))
 
 
-def _merged(parts: list) -> F.Column:
+def _merged(parts: F.Column) -> F.Column:
     """Union of stretches from several parts, again as alternating starts and ends."""
-    if len(parts) == 1:
-        return parts[0]
-    steps = F.array_sort(F.flatten(F.array(*[
-        F.transform(p, lambda x, i: F.struct(x.alias("at"), F.when(i % 2 == 0, -1).otherwise(1).alias("end"))) for p in parts])))
+    steps = F.array_sort(F.flatten(F.transform(parts, lambda p: F.transform(
+        p, lambda x, i: F.struct(x.alias("at"), F.when(i % 2 == 0, -1).otherwise(1).alias("end"))))))
     state = F.aggregate(
         steps, F.struct(F.lit(0).alias("open"), F.array().cast("array<bigint>").alias("spans")),
         lambda s, x: F.struct((s["open"] - x["end"]).alias("open"),
