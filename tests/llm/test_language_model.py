@@ -82,3 +82,10 @@ def test_training_helps_on_held_out_documents(spark, data_root, monkeypatch):
     trained, fit = total(), A.train
     monkeypatch.setattr(A, "train", lambda *a, **k: fit(*a, **k, steps=0))
     assert total() < trained < 0
+
+
+def test_sample_holds_each_text_once(spark):
+    texts = spark.createDataFrame([(t,) for t in ["copy"] * 500 + [f"text {i}" for i in range(40)] + [""]], "text string").repartition(7)
+    some, every = M.sample_texts(texts, 10), M.sample_texts(texts, 100)
+    assert len(set(some)) == 10 and some == every[:10] and sorted(every) == sorted({"", "copy", *(f"text {i}" for i in range(40))})
+    assert M.sample_texts(texts.limit(0), 10) == []

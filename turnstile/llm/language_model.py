@@ -194,6 +194,14 @@ def recent_share(which: np.ndarray, first: np.ndarray) -> np.ndarray:
     return seen / np.maximum(np.arange(len(key)) - first[:-1][owner], 1)
 
 
+def sample_texts(texts: DataFrame, n: int) -> list[str]:
+    """``n`` different texts (all, if there are fewer), by hash. Only hashes are compared, so no other text leaves its task."""
+    hashed = texts.select("text", F.xxhash64("text").alias("at"))
+    last = hashed.select("at").distinct().orderBy("at").limit(n).agg(F.max("at")).first()[0]
+    rows = hashed.where(F.col("at") <= F.lit(last)).distinct().collect()
+    return [r.text for r in sorted(rows, key=lambda r: (r["at"], r.text))]
+
+
 def fit(texts: DataFrame, counts: DataFrame, tokenizer: str, tokenizer_dir: str | None) -> tuple[LanguageModel, int]:
     """The model, and the number of occurrences from which a word's count is held by every task."""
     spark = texts.sparkSession
@@ -223,8 +231,7 @@ def fit(texts: DataFrame, counts: DataFrame, tokenizer: str, tokenizer_dir: str
     weight = seen + 0.05
     within = np.log(weight / np.bincount(class_of, weight, CLASSES)[class_of])
 
-    rows = texts.select("text", F.xxhash64("text").alias("at")).orderBy("at").limit(SAMPLE_TEXTS)
-    sample = pa.array([r.text for r in rows.collect()], pa.string())
+    sample = pa.array(sample_texts(texts, SAMPLE_TEXTS), pa.string())
     stream, begin, _, _ = text_events(encoder, sample, size - 1)
     network = attention.train(class_of[stream], begin, CLASSES, class_of[-1])
     total = max(float((n * words).sum() + ends), 1)
