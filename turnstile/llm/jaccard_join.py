@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from turnstile.llm.components import connected_components, stored
+from turnstile.llm.components import candidates, connected_components, stored
 from turnstile.llm.minhash import signatures
 from turnstile.llm.words import add_text_columns, mix, shingles, split_words
 from turnstile.sources.tables import read_table
@@ -178,8 +178,9 @@ def linked_sets(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> tuple
     blocks = groups.groupBy("group").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     members = (groups.join(blocks, "group").join(sets.select("set_id", "doc_id", "copies"), "set_id")
                .withColumn("block", F.pmod(F.xxhash64("set_id"), "blocks").cast("int")))
-    members = stored(members, "members")  # its size is then known: while it is small, texts without a candidate stay where they are
+    members = stored(members, "members")
     texts = docs.select(F.col("doc_id").alias("__id"), "text")
+    texts = candidates(texts, F.col("__id"), members.select("doc_id"))
     units = (members.join(texts, F.col("doc_id").eqNullSafe(F.col("__id")))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .select("group", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "set_id", "copies", "block", "text"))
