@@ -215,21 +215,23 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> D
 def keep_one_of_each(docs: DataFrame, threshold: float = 0.8, size: int = 5) -> DataFrame:
     """The documents without near-duplicates: of each class, one with the least doc_id stays; columns as before.
 
-    What goes is found among ids alone, so whole documents meet only the short list of those to drop.
+    What goes is found among ids alone. Documents that aren't concerned pass without being moved.
     """
     rows, linked = linked_sets(docs, threshold, size)
     classed = rows.join(linked.select("set_id", "component", "class_id"), "set_id")
     dropped = stored(classed.where("not (doc_id <=> class_id)").select(F.col("doc_id").alias("__id"), F.col("set_id").alias("__set")).distinct(), "dropped")
-    named = add_text_columns(docs, "text", [T.StructField("__set_id", T.LongType())],
+    # Where several rows have the least id of a class, one of them stays.
+    again = classed.where("doc_id <=> class_id").groupBy("component").agg(
+        F.count("*").alias("n"), F.min("doc_id").alias("__id"), F.collect_set("set_id").alias("sets")).where("n > 1")
+    again = stored(again.select("component", "__id", F.explode("sets").alias("__set")), "repeated")
+    concerned = stored(dropped.select("__id").union(again.select("__id")), "concerned")
+    named = add_text_columns(candidates(docs, F.col("doc_id"), concerned), "text", [T.StructField("__set_id", T.LongType())],
                              lambda: lambda texts: [set_ids(*shingle_sets(texts, size))])
     kept = named.join(dropped, F.col("__set_id").eqNullSafe(F.col("__set")) & F.col("doc_id").eqNullSafe(F.col("__id")), "left_anti")
-    # Where several rows have the least id of a class, one of them stays.
-    again = classed.where("doc_id <=> class_id").groupBy("component").agg(F.count("*").alias("n"), F.collect_set("set_id").alias("sets")).where("n > 1")
-    again = stored(again.select("component", F.explode("sets").alias("__set")), "repeated")
-    if again.isEmpty():
-        return kept.select(docs.columns)
-    joined = kept.join(again, F.col("__set_id") == F.col("__set"), "left")
-    return joined.where("component is null").unionByName(joined.where("component is not null").dropDuplicates(["component"])).select(docs.columns)
+    if not again.isEmpty():
+        joined = kept.join(again.select("component", "__set"), F.col("__set_id") == F.col("__set"), "left")
+        kept = joined.where("component is null").unionByName(joined.where("component is not null").dropDuplicates(["component"]))
+    return candidates(docs, F.col("doc_id"), concerned, "left_anti").union(kept.select(docs.columns))
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
